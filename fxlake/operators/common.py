@@ -12,18 +12,18 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   payload: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    Written as ``max(struct(order..., payload...))`` so the reduction is a
-    hash aggregate with a map-side partial step: a hot key is pre-reduced in
-    every task before the shuffle instead of being sorted whole in one task.
-    All ``order`` columns are compared descending (greatest wins); negate a
-    column to get ascending. Ties on the full tuple cannot occur when the
-    last order column is a unique id.
+    ``row_number() == 1`` over the key, which Spark plans as a partial
+    ``WindowGroupLimit`` in every map task before the shuffle: a hot key is
+    cut to one row per task before it moves, so skew does not concentrate
+    rows in one reducer. All ``order`` columns compare descending; the last
+    one should be a unique id so that ties cannot occur.
     """
-    payload = [c for c in (payload if payload is not None else df.columns)
-               if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + list(payload)])
+    from pyspark.sql import Window
+    cols = list(payload) if payload is not None else df.columns
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    ranked = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    keep = list(dict.fromkeys([*keys, *order, *cols]))
+    return ranked.select(*keep)
 
 
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

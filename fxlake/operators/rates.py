@@ -41,14 +41,20 @@ def rate_rows(rate_fact: DataFrame, provider: DataFrame, currency: DataFrame) ->
     """Rate rows whose provider and both currencies exist, with codes and effective rate.
 
     Inner joins, as the stored views do: orphan rows are dropped. Adds
-    provider_code, provider_name, provider_active, base_code, target_code and
-    effective_rate (rate / multiplier, half up to 12 places).
+    provider_code, provider_name, provider_active, base_code and target_code.
+    The effective rate (rate / multiplier, half up to 12 places) is added by
+    each report after its own reduction, so exact decimal division runs only
+    on the rows a report returns.
     """
     return (rate_fact
             .join(_provider_side(provider), "provider_id")
             .join(_currency_side(currency, "base"), "base_currency_id")
-            .join(_currency_side(currency, "target"), "target_currency_id")
-            .withColumn("effective_rate", effective_rate()))
+            .join(_currency_side(currency, "target"), "target_currency_id"))
+
+
+def _eff(df: DataFrame) -> DataFrame:
+    """Recompute effective_rate on the rows that remain (cheaper after a reduction)."""
+    return df.withColumn("effective_rate", effective_rate())
 
 
 def enrich_rates(rate_fact: DataFrame, provider: DataFrame, currency: DataFrame) -> DataFrame:
@@ -92,8 +98,8 @@ def latest_rates(rows: DataFrame, as_of, active_first: bool = False) -> DataFram
     if not active_first:
         best = best.filter("provider_active")
     days = days_between("valid_date", date_literal(_today(as_of)))
-    return best.select(*RATE_COLUMNS, days.alias("days_old"),
-                       freshness_label(days).alias("freshness"))
+    return _eff(best).select(*RATE_COLUMNS, days.alias("days_old"),
+                             freshness_label(days).alias("freshness"))
 
 
 def latest_rates_by_provider(rows: DataFrame, as_of) -> DataFrame:
@@ -102,8 +108,8 @@ def latest_rates_by_provider(rows: DataFrame, as_of) -> DataFrame:
                          ["provider_id", "base_currency_id", "target_currency_id"],
                          ["valid_date", "created", "rate_id"])
     days = days_between("valid_date", date_literal(_today(as_of)))
-    return best.select(*RATE_COLUMNS, days.alias("days_old"),
-                       freshness_label(days).alias("freshness"))
+    return _eff(best).select(*RATE_COLUMNS, days.alias("days_old"),
+                             freshness_label(days).alias("freshness"))
 
 
 def last_loaded_rates(rows: DataFrame, as_of) -> DataFrame:
@@ -115,7 +121,7 @@ def last_loaded_rates(rows: DataFrame, as_of) -> DataFrame:
     best = top_per_group(rows, ["base_currency_id", "target_currency_id"], ["created", "rate_id"])
     best = best.filter("provider_active")
     minutes = boundary_diff("minute", "created", ts_literal(as_of))
-    return best.select(*RATE_COLUMNS,
+    return _eff(best).select(*RATE_COLUMNS,
                        days_between("valid_date", date_literal(_today(as_of))).alias("days_old"),
                        minutes.alias("minutes_since"), load_age_label(minutes).alias("label"))
 
@@ -124,7 +130,7 @@ def current_rates(rows: DataFrame, as_of) -> DataFrame:
     """Rates dated exactly today from active providers; days_old counts day boundaries since load."""
     today = _today(as_of)
     cur = rows.filter((F.col("valid_date") == date_literal(today)) & F.col("provider_active"))
-    return cur.select("rate_id", "provider_code", "base_code", "target_code", "valid_date", "rate",
+    return _eff(cur).select("rate_id", "provider_code", "base_code", "target_code", "valid_date", "rate",
                       "multiplier", "effective_rate",
                       boundary_diff("day", "created", ts_literal(as_of)).cast("int").alias("days_old"))
 
@@ -134,7 +140,7 @@ def rates_by_date(rows: DataFrame, start, end, provider_code: str | None = None)
     cond = F.col("valid_date").between(date_literal(start), date_literal(end))
     if provider_code is not None:
         cond = cond & (F.col("provider_code") == F.lit(provider_code))
-    return rows.filter(cond).select(*RATE_COLUMNS)
+    return _eff(rows.filter(cond)).select(*RATE_COLUMNS)
 
 
 def rate_history(rows: DataFrame, source: str, target: str, start, end,
@@ -152,7 +158,7 @@ def rate_history(rows: DataFrame, source: str, target: str, start, end,
         cond = cond & (F.col("provider_code") == F.lit(provider_code))
     if (end_d - start_d).days > max_days or end_d < start_d:
         cond = F.lit(False)
-    return rows.filter(cond).select(*RATE_COLUMNS).orderBy("valid_date", "rate_id")
+    return _eff(rows.filter(cond)).select(*RATE_COLUMNS).orderBy("valid_date", "rate_id")
 
 
 def search_filter(rows: DataFrame, as_of, source: str | None = None, target: str | None = None,
@@ -162,6 +168,7 @@ def search_filter(rows: DataFrame, as_of, source: str | None = None, target: str
 
     Rate bounds are inclusive and apply to the effective rate.
     """
+    rows = _eff(rows)
     cond = F.lit(True)
     if source is not None:
         cond = cond & (F.col("base_code") == F.upper(F.lit(source)))
@@ -223,6 +230,7 @@ def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
     from pyspark.sql import Window
     series = ["provider_id", "base_currency_id", "target_currency_id"]
     cols = [*RATE_COLUMNS, *series]
+    rows = _eff(rows)
     if start is not None or end is not None:
         lo = date_literal(start) if start is not None else F.lit(None).cast("date")
         hi = date_literal(end) if end is not None else F.lit(None).cast("date")
