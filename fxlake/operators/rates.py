@@ -186,7 +186,8 @@ def search_filter(rows: DataFrame, as_of, source: str | None = None, target: str
     return rows.filter(cond)
 
 
-NEWEST_FIRST = [F.col("valid_date").desc(), F.col("created").desc(), F.col("rate_id").desc()]
+def newest_first() -> list[Column]:
+    return [F.col("valid_date").desc(), F.col("created").desc(), F.col("rate_id").desc()]
 
 
 def paginate(df: DataFrame, order, page: int, size: int) -> DataFrame:
@@ -214,7 +215,7 @@ def paginate(df: DataFrame, order, page: int, size: int) -> DataFrame:
 def search_rates(rows: DataFrame, as_of, page: int = 1, size: int = 100, **filters) -> DataFrame:
     """Filtered rates, newest first (valid_date, created, rate_id), one page plus the match total."""
     found = search_filter(rows, as_of, **filters)
-    return paginate(found.select(*RATE_COLUMNS, "created"), NEWEST_FIRST, page, size)
+    return paginate(found.select(*RATE_COLUMNS, "created"), newest_first(), page, size)
 
 
 def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
