@@ -254,9 +254,14 @@ def append_errors(spark: SparkSession, root: str, as_of: str | None = None) -> D
 
 # --- landed feed documents --------------------------------------------------------
 
-def _feed_batches(t: Tables, as_of: dt.datetime) -> DataFrame:
-    """One batch per document of a provider that may fetch, validated like a submitted batch."""
-    parsed = FD.with_provider_base(FD.parse_documents(t.feed_doc), t.provider_dim, t.currency_dim)
+def feed_batches(t: Tables, as_of: dt.datetime, docs: DataFrame | None = None) -> DataFrame:
+    """One batch per document of a provider that may fetch, validated like a submitted batch.
+
+    ``docs`` defaults to the whole landed table; a stream passes the
+    documents of one micro-batch.
+    """
+    docs = t.feed_doc if docs is None else docs
+    parsed = FD.with_provider_base(FD.parse_documents(docs), t.provider_dim, t.currency_dim)
     ok = FD.failure_reason().isNull()
     kept = F.filter("items", lambda i: i["keep"])
     newest = F.array_max(F.transform(kept, lambda i: i["valid_date"]))
@@ -289,7 +294,7 @@ def _recently_written(t: Tables, batches: DataFrame, as_of: dt.datetime, hours:
 def _feed_upsert(spark: SparkSession, root: str, as_of: str | None, defer: bool):
     t = Tables(spark, root)
     clock = resolve_as_of(spark, as_of)
-    b = _feed_batches(t, clock)
+    b = feed_batches(t, clock)
     if defer:
         b = b.join(_recently_written(t, b.filter("valid AND NOT late"), clock, DEFER_HOURS),
                    ["provider_id", "valid_date"], "left")
