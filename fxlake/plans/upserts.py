@@ -291,7 +291,10 @@ def _recently_written(t: Tables, batches: DataFrame, as_of: dt.datetime, hours:
         "provider_id", "valid_date", F.lit(True).alias("deferred"))
 
 
-def _feed_upsert(spark: SparkSession, root: str, as_of: str | None, defer: bool):
+def _feed_upsert(spark: SparkSession, root: str, as_of: str | None, defer: bool, stage: str | None = None):
+    """The checked document batches and their upsert. With ``stage``, the parsed and checked
+    batches are written there once and read back, so the writes that follow do not parse the
+    documents again (the lineage is cut at a table in the shared run folder)."""
     t = Tables(spark, root)
     clock = resolve_as_of(spark, as_of)
     b = feed_batches(t, clock)
@@ -301,6 +304,9 @@ def _feed_upsert(spark: SparkSession, root: str, as_of: str | None, defer: bool)
     else:
         b = b.withColumn("deferred", F.lit(None).cast("boolean"))
     b = b.withColumn("deferred", F.coalesce("deferred", F.lit(False)))
+    if stage is not None:
+        b.write.mode("overwrite").parquet(os.path.join(stage, "batches"))
+        b = spark.read.parquet(os.path.join(stage, "batches"))
     applied = b.filter(F.col("valid") & ~F.col("late") & ~F.col("deferred"))
     items = B.explode_items(applied.withColumn("items", B.first_per_code(F.col("items"))))
     items = items.join(applied.select("batch_id", F.struct("fetched_at", "batch_id").alias("_order")),
@@ -327,9 +333,10 @@ def fetch_rows(batches: DataFrame, counts: DataFrame, as_of: dt.datetime) -> Dat
 
 def _run_feeds(spark: SparkSession, root: str, as_of: str | None, defer: bool, write: bool,
                folder: str | None, job: str) -> DataFrame:
-    t, clock, b, up = _feed_upsert(spark, root, as_of, defer)
     if write:
         folder = folder or run_folder(spark, job)
+    t, clock, b, up = _feed_upsert(spark, root, as_of, defer, os.path.join(folder, "checked") if write else None)
+    if write:
         up.write(folder)
         fetch_rows(b, up.counts(), clock).write.mode("append").parquet(os.path.join(folder, "fetch_log_added"))
         errors = b.filter(~F.col("valid")).select(
@@ -411,3 +418,50 @@ def ingest_history_feeds(spark: SparkSession, root: str, as_of: str | None = Non
                       failed.cast("bigint").alias("failed_batches"),
                       F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
                       F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"), errs.alias("errors"))
+
+
+def daily_refresh_and_notify(spark: SparkSession, root: str, as_of: str | None = None,
+                             folder: str | None = None) -> DataFrame:
+    """One scheduled run: load the landed feeds, rebuild provider state from the fetch log with
+    the new fetch rows, publish the latest snapshot of the loaded table and the health dashboard.
+
+    Everything is written under ``folder``; the returned frame is the dashboard after the run,
+    one (metric, value, status, detail) row per metric, with the load's counts appended.
+    """
+    from fxlake.operators import health as H
+    from fxlake.operators import rates as R
+    folder = folder or run_folder(spark, "daily_refresh_and_notify")
+    clock = resolve_as_of(spark, as_of)
+    t = Tables(spark, root)
+    _run_feeds(spark, root, as_of, True, True, folder, "daily_refresh_and_notify")
+    store = spark.read.parquet(os.path.join(folder, "rate_fact")).drop("valid_month")
+    added_codes = os.path.join(folder, "currency_dim_added")
+    currency = t.currency_dim.select("currency_id", "code", "created")
+    if os.path.exists(added_codes):
+        currency = currency.unionByName(spark.read.parquet(added_codes).select("currency_id", "code", "created"))
+    log_cols = t.fetch_log.columns
+    new_log = spark.read.parquet(os.path.join(folder, "fetch_log_added")).withColumnRenamed("doc_id", "fetch_id")
+    log = t.fetch_log.unionByName(new_log.select(*log_cols))
+    rebuilt = H.rebuild_provider_health(log, t.provider_dim)
+    rebuilt.write.mode("overwrite").parquet(os.path.join(folder, "provider_health"))
+    provider = H.apply_rebuilt_health(t.provider_dim, spark.read.parquet(os.path.join(folder, "provider_health")))
+    provider.write.mode("overwrite").parquet(os.path.join(folder, "provider_dim"))
+    provider = spark.read.parquet(os.path.join(folder, "provider_dim"))
+    latest = R.latest_rates(R.rate_rows(store, provider, currency), clock)
+    latest.withColumn("kind", F.lit("LatestRatesUpdated")).write.mode("overwrite").parquet(
+        os.path.join(folder, "latest_snapshot"))
+    dashboard = H.health_dashboard(H.system_health(provider, currency, store, log, clock))
+    summary = spark.read.parquet(os.path.join(folder, "summary")).agg(
+        F.count(F.when(F.col("status") == "Success", 1)).alias("ok"),
+        F.count(F.when(F.col("status") == "Failed", 1)).alias("failed"),
+        F.count(F.when(F.col("status") == "Skipped", 1)).alias("skipped"),
+        F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
+    load = summary.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.coalesce(F.col(c), F.lit(0)).cast("string").alias("value"))
+        for name, c in [("DocumentsLoaded", "ok"), ("DocumentsRejected", "failed"),
+                        ("DocumentsSkippedOrDeferred", "skipped"), ("RatesInserted", "inserted"),
+                        ("RatesUpdated", "updated")]]))).select(
+        "metric", "value", F.lit("Info").alias("status"), F.lit(None).cast("string").alias("detail"))
+    out = dashboard.unionByName(load)
+    out.write.mode("overwrite").parquet(os.path.join(folder, "dashboard"))
+    return spark.read.parquet(os.path.join(folder, "dashboard"))
