@@ -131,3 +131,64 @@ def rate_value_ops(spark: SparkSession, root: str, tolerance_pct: int = 1) -> Da
         F.lit(1_000_000).alias("scaled_multiplier"),
         RM.scaled_inverse_exact("rate", "multiplier").alias("inverse_rate"),
         RM.within_pct("eff", prev, tolerance_pct).alias(f"within_{tolerance_pct}pct"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# reports return, with the as-of day fixed to 2025-11-06. The effective rate is computed in
+# integers: micro-units of the rate times 10^6, divided half up by the multiplier, scaled 10^-12.
+_RATE_ROWS_SQL = """
+rate_rows AS (
+  SELECT r.rate_id, p.code AS provider_code, p.is_active, b.code AS base_code, t.code AS target_code,
+         r.base_currency_id, r.target_currency_id, r.provider_id, r.valid_date, r.rate, r.multiplier, r.created,
+         CASE WHEN r.multiplier = 0 THEN NULL ELSE
+           CAST((2 * CAST(round(r.rate * 1000000) AS HUGEINT) * 1000000 + r.multiplier)
+                // (2 * r.multiplier) AS DECIMAL(38,0)) * CAST(0.000000000001 AS DECIMAL(38,12)) END AS effective_rate
+  FROM rate_fact r
+  JOIN provider_dim p ON p.provider_id = r.provider_id
+  JOIN currency_dim b ON b.currency_id = r.base_currency_id
+  JOIN currency_dim t ON t.currency_id = r.target_currency_id)"""
+
+_FRESHNESS_SQL = """
+  CAST(DATE '2025-11-06' - valid_date AS INTEGER) AS days_old,
+  CASE WHEN DATE '2025-11-06' - valid_date <= 0 THEN 'Current'
+       WHEN DATE '2025-11-06' - valid_date <= 1 THEN 'Recent'
+       WHEN DATE '2025-11-06' - valid_date <= 7 THEN 'Week Old' ELSE 'Outdated' END AS freshness"""
+
+LATEST_RATES_SQL = f"""
+WITH {_RATE_ROWS_SQL.strip()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY base_currency_id, target_currency_id
+                               ORDER BY valid_date DESC, created DESC, rate_id DESC) AS rn
+  FROM rate_rows)
+SELECT rate_id, provider_code, base_code, target_code, valid_date, rate, multiplier, effective_rate,
+{_FRESHNESS_SQL.strip()}
+FROM ranked WHERE rn = 1 AND is_active"""
+
+LATEST_RATES_BY_PROVIDER_SQL = f"""
+WITH {_RATE_ROWS_SQL.strip()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY provider_id, base_currency_id, target_currency_id
+                               ORDER BY valid_date DESC, created DESC, rate_id DESC) AS rn
+  FROM rate_rows WHERE is_active)
+SELECT rate_id, provider_code, base_code, target_code, valid_date, rate, multiplier, effective_rate,
+{_FRESHNESS_SQL.strip()}
+FROM ranked WHERE rn = 1"""
+
+PAIR_AVAILABILITY_SQL = f"""
+WITH {_RATE_ROWS_SQL.strip()}
+SELECT base_code, target_code, count(DISTINCT provider_code) AS providers,
+       string_agg(DISTINCT provider_code, ',' ORDER BY provider_code) AS providers_list,
+       max(valid_date) AS newest_date, count(*) AS rows
+FROM rate_rows WHERE is_active GROUP BY base_code, target_code"""
+
+ENRICH_RATES_SQL = """
+SELECT r.rate_id, coalesce(p.code, 'UNKNOWN') AS provider_code, coalesce(b.code, 'UNKNOWN') AS base_code,
+       coalesce(t.code, 'UNKNOWN') AS target_code, r.valid_date, r.rate, r.multiplier,
+       CASE WHEN r.multiplier = 0 THEN NULL ELSE
+         CAST((2 * CAST(round(r.rate * 1000000) AS HUGEINT) * 1000000 + r.multiplier)
+              // (2 * r.multiplier) AS DECIMAL(38,0)) * CAST(0.000000000001 AS DECIMAL(38,12)) END AS effective_rate,
+       coalesce(p.name, 'Unknown') AS provider_name
+FROM rate_fact r
+LEFT JOIN provider_dim p ON p.provider_id = r.provider_id
+LEFT JOIN currency_dim b ON b.currency_id = r.base_currency_id
+LEFT JOIN currency_dim t ON t.currency_id = r.target_currency_id"""
