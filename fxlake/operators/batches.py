@@ -56,7 +56,8 @@ def with_items(batches: DataFrame) -> DataFrame:
 
 def explode_items(batches: DataFrame, column: str = "items") -> DataFrame:
     """One row per item of every batch that has items."""
-    return batches.select("batch_id", "provider_id", "valid_date", F.explode(column).alias("_i")).select(
+    exploded = batches.select("batch_id", "provider_id", "valid_date", F.explode_outer(column).alias("_i"))
+    return exploded.filter(F.col("_i").isNotNull()).select(
         "batch_id", F.col("_i.pos").alias("pos"), "provider_id", "valid_date",
         F.col("_i.currency_code").alias("currency_code"), F.col("_i.rate").alias("rate"),
         F.col("_i.multiplier").alias("multiplier"))

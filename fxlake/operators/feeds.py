@@ -145,22 +145,22 @@ def parse_documents(docs: DataFrame) -> DataFrame:
                            has_container.alias("has_container"), date_ok.alias("date_ok"),
                            raw_items.alias("_raw"))
 
-    def typed(i: Column) -> Column:
-        is_cnb = lay == "cnb"
-        rate = F.when(is_cnb, _comma_decimal(i["rate_raw"])).otherwise(_plain_decimal(i["rate_raw"]))
+    def typed(i: Column, cnb: bool) -> Column:
+        rate = _comma_decimal(i["rate_raw"]) if cnb else _plain_decimal(i["rate_raw"])
         mult = _integer(i["mult_raw"])
-        vdate = F.when(is_cnb, _kurzy_date(i["date_raw"])).otherwise(_block_date(i["date_raw"]))
+        vdate = _kurzy_date(i["date_raw"]) if cnb else _block_date(i["date_raw"])
         # A number that is present but unreadable spoils the whole document,
         # except a CNB rate, which only skips its row.
-        bad = (F.when(is_cnb, F.lit(False)).otherwise(rate.isNull())
-               | mult.isNull())
+        bad = mult.isNull() if cnb else (rate.isNull() | mult.isNull())
         keep = (vdate.isNotNull() & ~_is_blank(i["code"]) & F.coalesce(rate > 0, F.lit(False))
                 & F.coalesce(mult > 0, F.lit(False)))
         return F.struct(vdate.alias("valid_date"), F.upper(i["code"]).alias("target_code"),
                         mult.alias("multiplier"), rate.alias("rate"), bad.alias("bad_number"),
                         keep.alias("keep"))
 
-    items = F.transform(F.col("_raw"), typed)
+    # The layout is chosen once per document, outside the per-item functions.
+    items = F.when(lay == "cnb", F.transform(F.col("_raw"), lambda i: typed(i, True))).otherwise(
+        F.transform(F.col("_raw"), lambda i: typed(i, False)))
     return staged.select("doc_id", "provider_code", "fetched_at", "layout", "malformed", "has_container",
                          "date_ok", items.alias("items")).select(
         "*", F.exists("items", lambda i: i["bad_number"]).alias("bad_number"))
@@ -209,8 +209,10 @@ def quotes(parsed: DataFrame, layout: str | None = None) -> DataFrame:
     good = parsed.filter(failure_reason().isNull())
     if layout is not None:
         good = good.filter(F.col("layout") == layout)
+    # The outer form keeps Spark from inferring a size(items) > 0 filter, which it would push
+    # below the parse and evaluate on the raw document a second time.
     exploded = good.select("doc_id", "provider_code", "base_code",
-                           F.posexplode("items").alias("pos", "item")).filter(F.col("item.keep"))
+                           F.posexplode_outer("items").alias("pos", "item")).filter(F.col("item.keep"))
     return exploded.select(
         "doc_id", F.col("pos").cast("int").alias("pos"), "provider_code", "base_code",
         F.col("item.target_code").alias("target_code"),
