@@ -108,52 +108,55 @@ class RateCandidates:
         return self._unpack(best, ["base_currency_id", "target_currency_id"], "best")
 
 
-def _packed(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return df.select(*keys, _cand(df).alias(name))
+LOOKUP_KEYS = ["_kb", "_kt", "_kd", "_kp"]
 
 
-def choose_latest(req: DataFrame, cands: RateCandidates, b: str, t: str, name: str) -> DataFrame:
-    """Attach struct ``name``: the latest rate of pair (b, t), honouring a pinned provider_id.
+def lookup_table(cands: RateCandidates) -> DataFrame:
+    """Every lookup a request can make, one candidate per key (base, target, date, pinned provider).
 
-    Unpinned: the newest row of the pair. Pinned: that row if it is the
-    provider's, else the provider's newest row within the lookback window.
+    Date and provider are null for undated and unpinned lookups, so one
+    null-safe equi-join on the four keys serves all four kinds of request:
+
+    * (pair, -, -): the pair's newest row up to today;
+    * (pair, -, provider): that row if it is the provider's, else the
+      provider's newest row within the lookback window (only for pairs that
+      have a newest row at all);
+    * (pair, day, -): the newest-loaded row of that day over all providers;
+    * (pair, day, provider): the newest-loaded row of that day from the provider.
+
+    The undated part is bounded by pairs times providers; the dated part by
+    the rate table. Requests keep their own rows: each key has one candidate.
     """
-    pair = _packed(cands.latest_pair(), ["base_currency_id", "target_currency_id"], "_p")
-    pp = _packed(cands.latest_pair_provider(),
-                 ["base_currency_id", "target_currency_id", "provider_id"], "_q")
-    on_pair = (F.col(b) == F.col("base_currency_id")) & (F.col(t) == F.col("target_currency_id"))
-    unpinned = req.filter(F.col("provider_id").isNull())
-    pinned = req.filter(F.col("provider_id").isNotNull())
-    a = unpinned.join(pair, on_pair, "left").drop("base_currency_id", "target_currency_id")
-    a = a.withColumnRenamed("_p", name)
-    pp = pp.withColumnRenamed("provider_id", "_pin")
-    c = (pinned.join(pair, on_pair, "left").drop("base_currency_id", "target_currency_id")
-         .join(pp, on_pair & (F.col("provider_id") == F.col("_pin")), "left")
-         .drop("base_currency_id", "target_currency_id", "_pin"))
-    c = c.withColumn(name, F.when(F.col("_p.provider_id") == F.col("provider_id"), F.col("_p"))
-                     .when(F.col("_p").isNotNull(), F.col("_q"))).drop("_p", "_q")
-    return a.unionByName(c)
-
-
-def choose_on_date(req: DataFrame, cands: RateCandidates, b: str, t: str, name: str) -> DataFrame:
-    """Attach struct ``name``: the rate of pair (b, t) dated exactly on_date (no carry-forward)."""
-    day = _packed(cands.on_day(), ["base_currency_id", "target_currency_id", "valid_date"], "_d")
-    dpp = _packed(cands.on_day_provider(),
-                  ["base_currency_id", "target_currency_id", "valid_date", "provider_id"], "_d")
-    dpp = dpp.withColumnRenamed("provider_id", "_pin")
-    on_key = ((F.col(b) == F.col("base_currency_id")) & (F.col(t) == F.col("target_currency_id"))
-              & (F.col("on_date") == F.col("valid_date")))
-    drop = ["base_currency_id", "target_currency_id", "valid_date"]
-    unpinned = req.filter(F.col("provider_id").isNull()).join(day, on_key, "left").drop(*drop)
-    pinned = (req.filter(F.col("provider_id").isNotNull())
-              .join(dpp, on_key & (F.col("provider_id") == F.col("_pin")), "left").drop(*drop, "_pin"))
-    return unpinned.unionByName(pinned).withColumnRenamed("_d", name)
-
-
-def _choose(req: DataFrame, cands: RateCandidates, b: str, t: str, name: str) -> DataFrame:
-    dated = choose_on_date(req.filter(F.col("on_date").isNotNull()), cands, b, t, name)
-    undated = choose_latest(req.filter(F.col("on_date").isNull()), cands, b, t, name)
-    return dated.unionByName(undated)
+    bt = ["base_currency_id", "target_currency_id"]
+    no_date, no_pin = F.lit(None).cast("date"), F.lit(None).cast("bigint")
+
+    def keyed(df: DataFrame, day: Column, pin: Column) -> DataFrame:
+        return df.select(F.col("base_currency_id").alias("_kb"), F.col("target_currency_id").alias("_kt"),
+                         day.alias("_kd"), pin.alias("_kp"), _cand(df).alias("_c"))
+
+    pair = cands.latest_pair()
+    own = keyed(pair, no_date, F.col("provider_id"))
+    others = cands.latest_pair_provider().join(
+        pair.select(*bt, F.col("provider_id").alias("_lp")), bt).filter(F.col("provider_id") != F.col("_lp"))
+    return (keyed(pair, no_date, no_pin).unionByName(own)
+            .unionByName(keyed(others, no_date, F.col("provider_id")))
+            .unionByName(keyed(cands.on_day(), F.col("valid_date"), no_pin))
+            .unionByName(keyed(cands.on_day_provider(), F.col("valid_date"), F.col("provider_id"))))
+
+
+def attach(req: DataFrame, table: DataFrame, b: str, t: str, name: str, day: Column | None = None) -> DataFrame:
+    """Left-join each request to its candidate for pair (b, t) as struct ``name``.
+
+    ``day`` is the lookup date (default ``on_date``; pass a null literal for
+    latest-only lookups); the pinned provider is ``provider_id``. A request
+    whose ``b`` is null looks nothing up. Hot keys (a popular pair without a
+    date) are split by adaptive skew-join handling on the request side.
+    """
+    day = F.col("on_date") if day is None else day
+    probe = req.withColumn("_day", day)
+    cond = ((F.col(b) == F.col("_kb")) & (F.col(t) == F.col("_kt"))
+            & F.col("_day").eqNullSafe(F.col("_kd")) & F.col("provider_id").eqNullSafe(F.col("_kp")))
+    return probe.join(table.withColumnRenamed("_c", name), cond, "left").drop(*LOOKUP_KEYS, "_day")
 
 
 def request_validity(today: dt.date) -> Column:
@@ -166,10 +169,10 @@ def request_validity(today: dt.date) -> Column:
 def lookup_latest_rate(requests: DataFrame, rows: DataFrame, currency: DataFrame,
                        as_of: dt.datetime) -> DataFrame:
     """For every request, the newest direct rate of its pair, optionally of its pinned provider."""
-    cands = RateCandidates(rows, as_of)
+    table = lookup_table(RateCandidates(rows, as_of))
     req = resolve_codes(requests.select("request_id", "source_code", "target_code", "provider_id"),
                         currency)
-    chosen = choose_latest(req, cands, "src_id", "tgt_id", "c")
+    chosen = attach(req, table, "src_id", "tgt_id", "c", F.lit(None).cast("date"))
     return chosen.select(
         "request_id", F.col("c").isNotNull().alias("found"), F.col("c.rate_id").alias("rate_id"),
         F.col("c.provider_code").alias("provider_code"), F.col("c.valid_date").alias("valid_date"),
@@ -185,16 +188,12 @@ def _status_and_amount(found: Column, amount: Column) -> list[Column]:
 def convert_direct(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime,
                    dated: bool) -> DataFrame:
     """Direct-only conversion of dated requests (exact date) or undated ones (latest rate)."""
-    cands = RateCandidates(rows, as_of)
+    table = lookup_table(RateCandidates(rows, as_of))
     req = resolve_codes(requests, currency)
     req = req.filter(F.col("on_date").isNotNull() if dated else F.col("on_date").isNull())
     req = req.withColumn("_invalid", request_validity(as_of.date()))
-    valid = req.filter(F.col("_invalid").isNull())
-    chooser = choose_on_date if dated else choose_latest
-    chosen = chooser(valid, cands, "src_id", "tgt_id", "c")
-    invalid = req.filter(F.col("_invalid").isNotNull()).withColumn(
-        "c", F.lit(None).cast(chosen.schema["c"].dataType))
-    allr = chosen.unionByName(invalid)
+    req = req.withColumn("_pb", F.when(F.col("_invalid").isNull(), F.col("src_id")))
+    allr = attach(req, table, "_pb", "tgt_id", "c")
     amount = F.when(F.col("c").isNotNull(), direct_amount("amount", "c.rate", "c.multiplier"))
     return allr.select(
         "request_id", *_status_and_amount(F.col("c").isNotNull(), amount),
@@ -212,21 +211,18 @@ def convert(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt
     per target: their chosen rows divide where others multiply. Results are
     half up to 6 places; the reported rate is the stored one; is_inverse
     marks a reversed-pair rate. Source equal to target finds nothing.
+
+    The request table is read once and joined twice to the same lookup
+    table (direct and reversed keys), which Spark shuffles once and reuses.
     """
-    cands = RateCandidates(rows, as_of)
+    table = lookup_table(RateCandidates(rows, as_of))
     req = resolve_codes(requests, currency).withColumn("_invalid", request_validity(as_of.date()))
-    valid = req.filter(F.col("_invalid").isNull())
-    searchable = valid.filter(F.col("src_id") != F.col("tgt_id"))
-    same = valid.filter(F.col("src_id") == F.col("tgt_id"))
-    direct = _choose(searchable, cands, "src_id", "tgt_id", "c")
-    hit = direct.filter(F.col("c").isNotNull()).withColumn("is_inverse", F.lit(False))
-    miss = direct.filter(F.col("c").isNull()).drop("c")
-    inverse = _choose(miss, cands, "tgt_id", "src_id", "c").withColumn(
-        "is_inverse", F.col("c").isNotNull())
-    ctype = hit.schema["c"].dataType
-    rest = (req.filter(F.col("_invalid").isNotNull()).unionByName(same)
-            .withColumn("c", F.lit(None).cast(ctype)).withColumn("is_inverse", F.lit(None).cast("boolean")))
-    allr = hit.unionByName(inverse).unionByName(rest)
+    searchable = F.col("_invalid").isNull() & (F.col("src_id") != F.col("tgt_id"))
+    req = (req.withColumn("_pb", F.when(searchable, F.col("src_id")))
+           .withColumn("_pt", F.when(searchable, F.col("tgt_id"))))
+    allr = attach(attach(req, table, "_pb", "_pt", "_cd"), table, "_pt", "_pb", "_ci")
+    allr = allr.withColumn("c", F.coalesce("_cd", "_ci")).withColumn(
+        "is_inverse", F.col("_cd").isNull() & F.col("_ci").isNotNull())
     flipped = F.col("c.provider_code").isin(list(inverted_providers)) if inverted_providers else F.lit(False)
     divide = F.col("is_inverse") != flipped      # exactly one of the two flips the direction
     amount = F.when(F.col("c").isNull(), F.lit(None)).when(
