@@ -98,17 +98,23 @@ class Upsert:
     def __init__(self, spark: SparkSession, t: Tables, items: DataFrame, codes: DataFrame,
                  as_of: dt.datetime):
         self.spark, self.t, self.as_of = spark, t, as_of
+        self.items = items
         self.currency = _registered(t, codes, as_of)
         self.writes = U.keyed_writes(items, t.provider_dim, self.currency)
         self.stored = U.known_rows(t.rate_fact, t.provider_dim, t.currency_dim)
         self._merged = None
         self._written = None
         self._counts = None
+        self._months = None
 
     def touched_months(self) -> list[str]:
-        """Months the writes fall in. Bounded by the calendar, so collecting them is safe."""
-        rows = self.writes.select(U.month_of().alias("m")).distinct().collect()
-        return sorted(r["m"] for r in rows)
+        """Months the writes fall in, found once per run. Bounded by the calendar, so
+        collecting them to the driver is safe at any table size."""
+        if self._months is None:
+            # The items' dates are enough: a month with no surviving write only passes through.
+            rows = self.items.select(U.month_of().alias("m")).distinct().collect()
+            self._months = sorted(r["m"] for r in rows)
+        return self._months
 
     def merged(self) -> DataFrame:
         if self._merged is None:
