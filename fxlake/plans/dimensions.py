@@ -189,3 +189,16 @@ def apply_retention(spark: SparkSession, root: str, as_of: str | None = None, ou
         spark.read.parquet(os.path.join(folder, "archive", f"{n}.parquet")).select(
             F.lit(n).alias("table_name"), F.col(ids[n]).cast("bigint").alias("row_id"),
             F.lit(True).alias("expired")) for n in marked])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the searches.
+SEARCH_CURRENCIES_SQL = """
+SELECT currency_id, code FROM currency_dim WHERE contains(code, upper('u'))"""
+
+SEARCH_USERS_SQL = """
+SELECT user_id, email, first_name || ' ' || last_name AS full_name, role FROM app_account
+WHERE role = 'Consumer'
+  AND (contains(lower(email), lower('NOV')) OR contains(lower(first_name), lower('NOV'))
+       OR contains(lower(last_name), lower('NOV'))
+       OR contains(lower(first_name || ' ' || last_name), lower('NOV')))
+ORDER BY email"""

@@ -135,3 +135,109 @@ def group_monitoring(spark: SparkSession, root: str, as_of: str | None = None, n
              by_health.withColumn("by", F.lit("health"))]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("by", "group_key", "members", F.size("members").cast("bigint").alias("count"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names)
+# stating what the log reports return, with the as-of instant fixed to 2025-11-06 12:00 UTC;
+# stored instants are read in UTC whatever the session time zone.
+# date_diff counts unit boundaries crossed, as the reports do.
+_AS_OF_SQL = "TIMESTAMP '2025-11-06 12:00:00'"
+FILTER_ERRORS_SQL = f"""
+SELECT e.error_id, e.logged_at, e.severity, e.source, e.message, a.email,
+       date_diff('minute', timezone('UTC', e.logged_at), {_AS_OF_SQL}) AS minutes_ago
+FROM error_log e LEFT JOIN app_account a ON a.user_id = e.user_id
+WHERE timezone('UTC', e.logged_at) <= {_AS_OF_SQL}
+  AND date_diff('minute', timezone('UTC', e.logged_at), {_AS_OF_SQL}) <= 1440
+ORDER BY e.logged_at DESC, e.error_id DESC"""
+
+FILTER_FETCH_LOGS_SQL = """
+SELECT fetch_id, provider_id, fetch_started, status, error_message FROM fetch_log
+WHERE status = 'Failed'
+  AND timezone('UTC', fetch_started) BETWEEN TIMESTAMP '2025-10-01 00:00:00'
+                                           AND TIMESTAMP '2025-10-31 23:59:59.999999'
+ORDER BY fetch_started DESC, fetch_id DESC"""
+
+ERROR_GROUPS_SQL = f"""
+SELECT source, message, count(*) AS count, min(logged_at) AS first_seen, max(logged_at) AS last_seen
+FROM error_log
+WHERE timezone('UTC', logged_at) BETWEEN {_AS_OF_SQL} - INTERVAL 24 HOUR AND {_AS_OF_SQL}
+GROUP BY source, message
+ORDER BY last_seen DESC, source, message
+LIMIT 50"""
+
+RECENT_FETCH_ACTIVITY_SQL = """
+SELECT f.fetch_id, p.code AS provider_code, f.fetch_started, f.status, a.email, f.duration_ms
+FROM fetch_log f
+JOIN provider_dim p ON p.provider_id = f.provider_id
+LEFT JOIN app_account a ON a.user_id = f.requested_by
+WHERE f.status = 'Failed'
+ORDER BY f.fetch_started DESC, f.fetch_id DESC
+LIMIT 50"""
+
+FETCH_DURATIONS_SQL = f"""
+SELECT fetch_id,
+       date_diff('millisecond', timezone('UTC', fetch_started), timezone('UTC', fetch_completed)) AS ms,
+       date_diff('minute', timezone('UTC', fetch_started), {_AS_OF_SQL}) AS minutes,
+       date_diff('hour', timezone('UTC', fetch_started), {_AS_OF_SQL}) AS hours,
+       date_diff('day', timezone('UTC', fetch_started), {_AS_OF_SQL}) AS days
+FROM fetch_log"""
+
+# Provider reports. avg_ms is the mean of the stored Success durations, nulls skipped.
+PROVIDER_STATUS_SQL = """
+WITH s AS (
+  SELECT provider_id, consecutive_failures, is_active,
+         CASE WHEN consecutive_failures >= 5 THEN 'Quarantined'
+              WHEN NOT is_active THEN 'Inactive'
+              WHEN last_successful_fetch IS NULL AND requires_authentication
+                   AND coalesce(trim(api_key_reference), '') = '' THEN 'Pending'
+              ELSE 'Active' END AS status
+  FROM provider_dim)
+SELECT provider_id, status, status = 'Active' AND consecutive_failures = 0 AS healthy,
+       is_active AND consecutive_failures < 5 AS may_fetch
+FROM s"""
+
+_PROVIDER_HEALTH_SQL = f"""
+provider_health AS (
+  SELECT p.provider_id,
+         count(f.fetch_id) AS total,
+         count(f.fetch_id) FILTER (WHERE f.status = 'Success') AS successful,
+         count(f.fetch_id) FILTER (WHERE f.status = 'Failed') AS failed,
+         CAST(trunc(sum(f.duration_ms) FILTER (WHERE f.status = 'Success')
+                    / count(f.duration_ms) FILTER (WHERE f.status = 'Success')) AS BIGINT) AS avg_ms,
+         date_diff('hour', timezone('UTC', any_value(p.last_successful_fetch)), {_AS_OF_SQL}) AS hours_since_success,
+         date_diff('hour', timezone('UTC', any_value(p.last_failed_fetch)), {_AS_OF_SQL}) AS hours_since_failure,
+         CASE WHEN NOT any_value(p.is_active) THEN 'Disabled'
+              WHEN any_value(p.consecutive_failures) >= 5 THEN 'Critical'
+              WHEN any_value(p.consecutive_failures) >= 3 THEN 'Degraded'
+              WHEN any_value(p.last_successful_fetch) IS NULL THEN 'Never Fetched'
+              WHEN date_diff('hour', timezone('UTC', any_value(p.last_successful_fetch)), {_AS_OF_SQL}) > 24 THEN 'Stale'
+              WHEN date_diff('hour', timezone('UTC', any_value(p.last_successful_fetch)), {_AS_OF_SQL}) > 2 THEN 'Warning'
+              ELSE 'Healthy' END AS status
+  FROM provider_dim p
+  LEFT JOIN fetch_log f ON f.provider_id = p.provider_id
+        AND timezone('UTC', f.fetch_started) >= {_AS_OF_SQL} - INTERVAL 30 DAY
+  GROUP BY p.provider_id)"""
+
+PROVIDER_HEALTH_SQL = f"""
+WITH {_PROVIDER_HEALTH_SQL.strip()}
+SELECT * FROM provider_health"""
+
+SYSTEM_HEALTH_SQL = f"""
+WITH {_PROVIDER_HEALTH_SQL.strip()},
+m AS (
+  SELECT (SELECT count(*) FROM provider_dim) AS total_providers,
+         (SELECT count(*) FROM provider_dim WHERE is_active) AS active_providers,
+         (SELECT count(*) FROM provider_health WHERE status = 'Critical') AS quarantined,
+         (SELECT count(*) FROM currency_dim) AS total_currencies,
+         (SELECT count(*) FROM rate_fact) AS total_rates,
+         (SELECT max(valid_date) FROM rate_fact) AS latest_date,
+         (SELECT min(valid_date) FROM rate_fact) AS oldest_date,
+         (SELECT count(*) FROM fetch_log WHERE CAST(timezone('UTC', fetch_started) AS DATE) = DATE '2025-11-06') AS fetches_today,
+         (SELECT count(*) FROM fetch_log WHERE CAST(timezone('UTC', fetch_started) AS DATE) = DATE '2025-11-06'
+                                           AND status = 'Success') AS successful_today,
+         (SELECT count(*) FROM fetch_log WHERE CAST(timezone('UTC', fetch_started) AS DATE) = DATE '2025-11-06'
+                                           AND status = 'Failed') AS failed_today)
+SELECT *, CASE WHEN quarantined > total_providers // 2 THEN 'Unhealthy'
+               WHEN quarantined > 0 OR failed_today > successful_today // 2 THEN 'Degraded'
+               ELSE 'Healthy' END AS verdict
+FROM m"""

@@ -192,3 +192,69 @@ FROM rate_fact r
 LEFT JOIN provider_dim p ON p.provider_id = r.provider_id
 LEFT JOIN currency_dim b ON b.currency_id = r.base_currency_id
 LEFT JOIN currency_dim t ON t.currency_id = r.target_currency_id"""
+
+# The same rate rows with the effective rate kept as an integer count of 10^-12 units, so
+# series arithmetic (differences, percent change rounded half up) stays exact in SQL too.
+_RATE_UNITS_SQL = """
+rate_rows AS (
+  SELECT r.rate_id, p.code AS provider_code, p.is_active, b.code AS base_code, t.code AS target_code,
+         r.base_currency_id, r.target_currency_id, r.provider_id, r.valid_date, r.rate, r.multiplier, r.created,
+         CASE WHEN r.multiplier = 0 THEN NULL ELSE
+           (2 * CAST(round(r.rate * 1000000) AS HUGEINT) * 1000000 + r.multiplier) // (2 * r.multiplier) END AS eff_units
+  FROM rate_fact r
+  JOIN provider_dim p ON p.provider_id = r.provider_id
+  JOIN currency_dim b ON b.currency_id = r.base_currency_id
+  JOIN currency_dim t ON t.currency_id = r.target_currency_id)"""
+_EFF_SQL = "CAST(eff_units AS DECIMAL(38,0)) * CAST(0.000000000001 AS DECIMAL(38,12))"
+_RATE_COLUMNS_SQL = f"rate_id, provider_code, base_code, target_code, valid_date, rate, multiplier, {_EFF_SQL} AS effective_rate"
+
+RATE_CHANGES_SQL = f"""
+WITH {_RATE_UNITS_SQL.strip()},
+series AS (
+  SELECT *, lag(eff_units) OVER (PARTITION BY provider_id, base_currency_id, target_currency_id
+                                 ORDER BY valid_date, rate_id) AS prev_units
+  FROM rate_rows)
+SELECT {_RATE_COLUMNS_SQL},
+       CAST(prev_units AS DECIMAL(38,0)) * CAST(0.000000000001 AS DECIMAL(38,12)) AS prev_effective,
+       CAST(eff_units - prev_units AS DECIMAL(38,0)) * CAST(0.000000000001 AS DECIMAL(38,12)) AS change,
+       CASE WHEN prev_units IS NULL OR prev_units = 0 THEN NULL ELSE
+         sign(eff_units - prev_units) * sign(prev_units)
+         * CAST((2 * abs(eff_units - prev_units) * 100000000 + abs(prev_units)) // (2 * abs(prev_units)) AS DECIMAL(38,0))
+         * CAST(0.000001 AS DECIMAL(38,6)) END AS change_pct
+FROM series WHERE valid_date BETWEEN DATE '2025-10-01' AND DATE '2025-11-06'"""
+
+LAST_LOADED_RATES_SQL = f"""
+WITH {_RATE_UNITS_SQL.strip()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY base_currency_id, target_currency_id
+                               ORDER BY created DESC, rate_id DESC) AS rn
+  FROM rate_rows)
+SELECT {_RATE_COLUMNS_SQL},
+       CAST(date_diff('day', valid_date, DATE '2025-11-06') AS INTEGER) AS days_old,
+       date_diff('minute', timezone('UTC', created), TIMESTAMP '2025-11-06 12:00:00') AS minutes_since,
+       CASE WHEN date_diff('minute', timezone('UTC', created), TIMESTAMP '2025-11-06 12:00:00') <= 60 THEN 'Fresh'
+            WHEN date_diff('minute', timezone('UTC', created), TIMESTAMP '2025-11-06 12:00:00') <= 1440 THEN 'Recent'
+            WHEN date_diff('minute', timezone('UTC', created), TIMESTAMP '2025-11-06 12:00:00') <= 10080 THEN 'Week Old'
+            ELSE 'Outdated' END AS label
+FROM ranked WHERE rn = 1 AND is_active"""
+
+CURRENT_RATES_SQL = f"""
+WITH {_RATE_UNITS_SQL.strip()}
+SELECT {_RATE_COLUMNS_SQL},
+       CAST(date_diff('day', timezone('UTC', created), TIMESTAMP '2025-11-06 12:00:00') AS INTEGER) AS days_old
+FROM rate_rows WHERE valid_date = DATE '2025-11-06' AND is_active"""
+
+RATES_BY_DATE_SQL = f"""
+WITH {_RATE_UNITS_SQL.strip()}
+SELECT {_RATE_COLUMNS_SQL}, 'ECB' AS run FROM rate_rows
+WHERE valid_date BETWEEN DATE '2025-10-01' AND DATE '2025-10-31' AND provider_code = 'ECB'
+UNION ALL
+SELECT {_RATE_COLUMNS_SQL}, 'all' AS run FROM rate_rows
+WHERE valid_date BETWEEN DATE '2025-10-01' AND DATE '2025-10-31'"""
+
+RATE_HISTORY_SQL = f"""
+WITH {_RATE_UNITS_SQL.strip()}
+SELECT {_RATE_COLUMNS_SQL} FROM rate_rows
+WHERE upper(base_code) = 'EUR' AND upper(target_code) = 'USD'
+  AND valid_date BETWEEN DATE '2024-11-07' AND DATE '2025-11-06'
+ORDER BY valid_date, rate_id"""
