@@ -111,7 +111,7 @@ class RateCandidates:
 LOOKUP_KEYS = ["_kb", "_kt", "_kd", "_kp"]
 
 
-def lookup_table(cands: RateCandidates) -> DataFrame:
+def lookup_table(cands: RateCandidates, dated: bool | None = None) -> DataFrame:
     """Every lookup a request can make, one candidate per key (base, target, date, pinned provider).
 
     Date and provider are null for undated and unpinned lookups, so one
@@ -126,6 +126,8 @@ def lookup_table(cands: RateCandidates) -> DataFrame:
 
     The undated part is bounded by pairs times providers; the dated part by
     the rate table. Requests keep their own rows: each key has one candidate.
+    ``dated`` False keeps only the undated keys and True only the dated ones,
+    so a job that makes one kind of lookup neither builds nor shuffles the other.
     """
     bt = ["base_currency_id", "target_currency_id"]
     no_date, no_pin = F.lit(None).cast("date"), F.lit(None).cast("bigint")
@@ -134,14 +136,21 @@ def lookup_table(cands: RateCandidates) -> DataFrame:
         return df.select(F.col("base_currency_id").alias("_kb"), F.col("target_currency_id").alias("_kt"),
                          day.alias("_kd"), pin.alias("_kp"), _cand(df).alias("_c"))
 
-    pair = cands.latest_pair()
-    own = keyed(pair, no_date, F.col("provider_id"))
-    others = cands.latest_pair_provider().join(
-        pair.select(*bt, F.col("provider_id").alias("_lp")), bt).filter(F.col("provider_id") != F.col("_lp"))
-    return (keyed(pair, no_date, no_pin).unionByName(own)
-            .unionByName(keyed(others, no_date, F.col("provider_id")))
-            .unionByName(keyed(cands.on_day(), F.col("valid_date"), no_pin))
-            .unionByName(keyed(cands.on_day_provider(), F.col("valid_date"), F.col("provider_id"))))
+    parts = []
+    if dated is not True:
+        pair = cands.latest_pair()
+        own = keyed(pair, no_date, F.col("provider_id"))
+        others = cands.latest_pair_provider().join(
+            pair.select(*bt, F.col("provider_id").alias("_lp")), bt).filter(
+            F.col("provider_id") != F.col("_lp"))
+        parts += [keyed(pair, no_date, no_pin), own, keyed(others, no_date, F.col("provider_id"))]
+    if dated is not False:
+        parts += [keyed(cands.on_day(), F.col("valid_date"), no_pin),
+                  keyed(cands.on_day_provider(), F.col("valid_date"), F.col("provider_id"))]
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table
 
 
 def attach(req: DataFrame, table: DataFrame, b: str, t: str, name: str, day: Column | None = None) -> DataFrame:
@@ -169,7 +178,7 @@ def request_validity(today: dt.date) -> Column:
 def lookup_latest_rate(requests: DataFrame, rows: DataFrame, currency: DataFrame,
                        as_of: dt.datetime) -> DataFrame:
     """For every request, the newest direct rate of its pair, optionally of its pinned provider."""
-    table = lookup_table(RateCandidates(rows, as_of))
+    table = lookup_table(RateCandidates(rows, as_of), dated=False)
     req = resolve_codes(requests.select("request_id", "source_code", "target_code", "provider_id"),
                         currency)
     chosen = attach(req, table, "src_id", "tgt_id", "c", F.lit(None).cast("date"))
@@ -188,7 +197,7 @@ def _status_and_amount(found: Column, amount: Column) -> list[Column]:
 def convert_direct(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime,
                    dated: bool) -> DataFrame:
     """Direct-only conversion of dated requests (exact date) or undated ones (latest rate)."""
-    table = lookup_table(RateCandidates(rows, as_of))
+    table = lookup_table(RateCandidates(rows, as_of), dated=dated)
     req = resolve_codes(requests, currency)
     req = req.filter(F.col("on_date").isNotNull() if dated else F.col("on_date").isNull())
     req = req.withColumn("_invalid", request_validity(as_of.date()))
