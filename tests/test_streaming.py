@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pandas as pd
 
@@ -80,9 +81,62 @@ def _ts(v):
     return None if v is None or pd.isna(v) else pd.Timestamp(v).tz_localize(None)
 
 
+def _provider_landing(spark, source: str, files: int) -> str:
+    """A table folder whose provider_event arrives as ``files`` files; other tables are linked."""
+    root = tempfile.mkdtemp(prefix="landing-")
+    for name in TABLES:
+        if name != "provider_event":
+            os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    events = spark.read.parquet(os.path.join(source, "provider_event.parquet"))
+    part = F.ntile(files).over(Window.orderBy("received_at", "event_id"))
+    events = events.withColumn("_part", part)
+    target = os.path.join(root, "provider_event.parquet")
+    # One write per arrival range, oldest first: a file stream takes files by modification time.
+    for n in range(1, files + 1):
+        events.filter(F.col("_part") == n).drop("_part").coalesce(1).write.mode("append").parquet(target)
+        time.sleep(1.1)
+    return root
+
+
+def _state(df) -> dict:
+    return {r.provider_id: (r.is_active, r.consecutive_failures, _ts(r.last_successful_fetch),
+                            _ts(r.last_failed_fetch)) for r in df.collect()}
+
+
 def test_provider_state_equals_sequential_replay(spark, odd):
-    got = {r.provider_id: (r.is_active, r.consecutive_failures, _ts(r.last_successful_fetch),
-                           _ts(r.last_failed_fetch))
-           for r in provider_state.stream_provider_state(spark, odd).collect()}
+    got = _state(provider_state.stream_provider_state(spark, odd))
+    want = _replay(pd.read_parquet(f"{odd}/provider_dim.parquet"), pd.read_parquet(f"{odd}/provider_event.parquet"))
+    assert got == want
+
+
+def test_provider_state_in_micro_batches_equals_replay(spark, odd):
+    root = _provider_landing(spark, odd, 4)
+    folder = tempfile.mkdtemp(prefix="state-")
+    run_to_end(provider_state.start_provider_state(spark, root, folder, files_per_trigger=1))
+    # Four data batches, plus any batch Spark runs without data to move the dedupe watermark.
+    assert len(provider_state.ProviderStreamState(spark, folder).committed()) >= 4
+    got = _state(provider_state.final_state(spark, root, folder))
+    late = [r.event_id for r in provider_state.all_transitions(spark, folder).filter("change = 'late'").collect()]
+    # Events arrive by received_at, so an event can reach a later batch than a newer one of its provider;
+    # it is then reported late and not applied, so the sequential replay skips it too.
+    events = pd.read_parquet(f"{odd}/provider_event.parquet")
+    want = _replay(pd.read_parquet(f"{odd}/provider_dim.parquet"), events[~events.event_id.isin(late)])
+    assert got == want
+
+
+def test_replay_with_small_chunks_equals_sequential_replay(spark, odd, monkeypatch):
+    from pyspark.sql import functions as F
+    trunc = F.date_trunc
+    # Minute chunks put many chunk boundaries inside each provider's sequence, so the carries are exercised.
+    monkeypatch.setattr(provider_state.F, "date_trunc", lambda unit, col: trunc("minute", col))
+    events = spark.read.parquet(f"{odd}/provider_event.parquet").dropDuplicates(["event_id"]).filter(
+        ((F.col("kind") == "complete") & F.col("status").isin(*provider_state.FINAL_STATUSES))
+        | F.col("kind").isin(*provider_state.CONTROL_KINDS)).select(*provider_state.EVENT_COLUMNS)
+    state = provider_state.start_state(spark.read.parquet(f"{odd}/provider_dim.parquet"))
+    applied = provider_state.first_completions(events.join(state.select("provider_id"), "provider_id"), None)
+    replayed = provider_state.replay(applied, state)
+    got = _state(provider_state.next_state(state, replayed, applied))
     want = _replay(pd.read_parquet(f"{odd}/provider_dim.parquet"), pd.read_parquet(f"{odd}/provider_event.parquet"))
     assert got == want
