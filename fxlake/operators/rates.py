@@ -218,6 +218,11 @@ def search_rates(rows: DataFrame, as_of, page: int = 1, size: int = 100, **filte
     return paginate(found.select(*RATE_COLUMNS, "created"), newest_first(), page, size)
 
 
+def page_of_all(rows: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
+    """One page of every rate row, newest first, with totals; no date bound, future rows included."""
+    return paginate(_eff(rows).select(*RATE_COLUMNS, "created"), newest_first(), page, size)
+
+
 def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
     """Previous observation's effective rate per (provider, base, target), with changes.
 

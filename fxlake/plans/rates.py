@@ -76,11 +76,9 @@ def search_rates(spark: SparkSession, root: str, as_of: str | None = None, targe
     return page_df.select(*R.RATE_COLUMNS, "total")
 
 
-def paginate_rates(spark: SparkSession, root: str, as_of: str | None = None,
-                   page: int = 3, size: int = 50) -> DataFrame:
+def paginate_rates(spark: SparkSession, root: str, page: int = 3, size: int = 50) -> DataFrame:
     """Page 3 (50 rows) of all rates newest first, with totals and paging flags."""
-    clock = resolve_as_of(spark, as_of)
-    page_df = R.search_rates(_rows(spark, root), clock, page=page, size=size)
+    page_df = R.page_of_all(_rows(spark, root), page=page, size=size)
     return page_df.select(*R.RATE_COLUMNS, "page_pos", "total", "total_pages", "has_previous",
                           "has_next")
 
@@ -258,3 +256,46 @@ SELECT {_RATE_COLUMNS_SQL} FROM rate_rows
 WHERE upper(base_code) = 'EUR' AND upper(target_code) = 'USD'
   AND valid_date BETWEEN DATE '2024-11-07' AND DATE '2025-11-06'
 ORDER BY valid_date, rate_id"""
+
+_SEARCH_ORDER_SQL = "valid_date DESC, created DESC, rate_id DESC"
+
+SEARCH_RATES_SQL = f"""
+WITH {_RATE_UNITS_SQL.strip()},
+matches AS (
+  SELECT * FROM rate_rows
+  WHERE upper(target_code) = 'USD' AND valid_date BETWEEN DATE '2025-01-01' AND DATE '2025-11-06'
+    AND eff_units BETWEEN 500000000000 AND 2000000000000)
+SELECT {_RATE_COLUMNS_SQL}, count(*) OVER () AS total
+FROM matches ORDER BY {_SEARCH_ORDER_SQL} LIMIT 100"""
+
+PAGINATE_RATES_SQL = f"""
+WITH {_RATE_UNITS_SQL.strip()},
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY {_SEARCH_ORDER_SQL}) AS n, count(*) OVER () AS total FROM rate_rows)
+SELECT {_RATE_COLUMNS_SQL}, CAST(n - 100 AS INTEGER) AS page_pos, total,
+       CAST(ceil(total / 50) AS BIGINT) AS total_pages, true AS has_previous, 3 < ceil(total / 50) AS has_next
+FROM ordered WHERE n BETWEEN 101 AND 150"""
+
+RATE_FRESHNESS_SQL = """
+SELECT rate_id, CAST(DATE '2025-11-06' - valid_date AS INTEGER) AS days_old,
+       CASE WHEN DATE '2025-11-06' - valid_date <= 0 THEN 'Current'
+            WHEN DATE '2025-11-06' - valid_date <= 1 THEN 'Recent'
+            WHEN DATE '2025-11-06' - valid_date <= 7 THEN 'Week Old' ELSE 'Outdated' END AS freshness,
+       valid_date < DATE '2025-11-06' AS expired
+FROM rate_fact"""
+
+# 100 * rate / multiplier and 100 * multiplier / rate, half up (away from zero) to 6 places, in micro-units.
+EFFECTIVE_RATES_SQL = """
+WITH r AS (SELECT rate_id, multiplier, CAST(round(rate * 1000000) AS HUGEINT) AS ru FROM rate_fact)
+SELECT rate_id,
+       CASE WHEN multiplier = 0 THEN NULL ELSE
+         CAST(sign(ru) * sign(multiplier) * ((2 * abs(ru) * 1000000 + abs(multiplier)) // (2 * abs(multiplier)))
+              AS DECIMAL(38,0)) * CAST(0.000000000001 AS DECIMAL(38,12)) END AS effective_rate,
+       CASE WHEN multiplier = 0 THEN NULL ELSE
+         CAST(sign(ru) * sign(multiplier) * ((2 * abs(ru) * 100 + abs(multiplier)) // (2 * abs(multiplier)))
+              AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(38,6)) END AS direct_100,
+       CASE WHEN ru = 0 THEN NULL ELSE
+         CAST(sign(ru) * sign(multiplier)
+              * ((2 * 100 * abs(CAST(multiplier AS HUGEINT)) * 1000000000000 + abs(ru)) // (2 * abs(ru)))
+              AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(38,6)) END AS inverse_100
+FROM r"""
