@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fxlake.operators import dimensions as D
 from fxlake.operators.common import union_all, with_one_row
 from fxlake.plans.clock import resolve_as_of
+from fxlake.plans.health import _PROVIDER_STATUS_SQL
 from fxlake.session import run_folder
 from fxlake.sources.tables import Tables, table_counts
 
@@ -202,3 +203,10 @@ WHERE role = 'Consumer'
        OR contains(lower(last_name), lower('NOV'))
        OR contains(lower(first_name || ' ' || last_name), lower('NOV')))
 ORDER BY email"""
+
+SEARCH_PROVIDERS_SQL = f"""
+SELECT p.provider_id, p.code, p.name, c.code AS base_code, {_PROVIDER_STATUS_SQL.strip()} AS status,
+       p.consecutive_failures >= 5 AS quarantined
+FROM provider_dim p LEFT JOIN currency_dim c ON c.currency_id = p.base_currency_id
+WHERE p.is_active AND (contains(lower(p.name), 'rates') OR contains(lower(p.code), 'rates')
+                       OR contains(lower(p.url), 'rates'))"""

@@ -241,3 +241,43 @@ SELECT *, CASE WHEN quarantined > total_providers // 2 THEN 'Unhealthy'
                WHEN quarantined > 0 OR failed_today > successful_today // 2 THEN 'Degraded'
                ELSE 'Healthy' END AS verdict
 FROM m"""
+
+# Provider diagnosis and fleet reports; a quarantined provider is not also advised as inactive.
+_PROVIDER_STATUS_SQL = """
+CASE WHEN consecutive_failures >= 5 THEN 'Quarantined'
+     WHEN NOT is_active THEN 'Inactive'
+     WHEN last_successful_fetch IS NULL AND requires_authentication
+          AND coalesce(trim(api_key_reference), '') = '' THEN 'Pending'
+     ELSE 'Active' END"""
+_STALE_SQL = f"timezone('UTC', last_successful_fetch) < {_AS_OF_SQL} - INTERVAL 24 HOUR"
+_LEVEL_SQL = f"""
+CASE WHEN consecutive_failures >= 5 THEN 'Critical'
+     WHEN NOT is_active THEN 'Inactive'
+     WHEN consecutive_failures >= 3 THEN 'Critical'
+     WHEN consecutive_failures > 0 OR coalesce({_STALE_SQL}, false) THEN 'Warning'
+     WHEN last_successful_fetch IS NULL THEN 'Unknown'
+     ELSE 'Healthy' END"""
+
+PROVIDER_DIAGNOSIS_SQL = f"""
+SELECT provider_id, {_LEVEL_SQL.strip()} AS level,
+       list_sort(list_filter([
+         CASE WHEN consecutive_failures >= 5 THEN 'quarantined' END,
+         CASE WHEN coalesce({_STALE_SQL}, false) THEN 'stale' END,
+         CASE WHEN consecutive_failures BETWEEN 1 AND 4 THEN 'failing' END,
+         CASE WHEN NOT is_active AND consecutive_failures < 5 THEN 'inactive' END,
+         CASE WHEN last_successful_fetch IS NULL AND requires_authentication THEN 'needs_key' END],
+         lambda x: x IS NOT NULL)) AS advice,
+       consecutive_failures >= 5 AND (last_failed_fetch IS NULL
+         OR timezone('UTC', last_failed_fetch) <= {_AS_OF_SQL} - INTERVAL 1 HOUR) AS may_recover
+FROM provider_dim"""
+
+FLEET_HEALTH_SQL = f"""
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE {_PROVIDER_STATUS_SQL.strip()} = 'Active' AND consecutive_failures = 0) AS healthy,
+       count(*) - count(*) FILTER (WHERE {_PROVIDER_STATUS_SQL.strip()} = 'Active'
+                                         AND consecutive_failures = 0) AS unhealthy,
+       count(*) FILTER (WHERE consecutive_failures >= 5) AS quarantined,
+       count(*) FILTER (WHERE last_successful_fetch IS NULL OR {_STALE_SQL}) AS stale,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE 100.0 * count(*) FILTER (WHERE {_LEVEL_SQL.strip()} = 'Healthy') / count(*) END AS score
+FROM provider_dim"""
