@@ -20,7 +20,7 @@ from fxlake.functions.rate_math import (
     load_age_label,
     ts_literal,
 )
-from fxlake.operators.common import top_per_group, with_one_row
+from fxlake.operators.common import running_by_chunks, top_per_group, with_one_row
 
 RATE_COLUMNS = ["rate_id", "provider_code", "base_code", "target_code", "valid_date", "rate",
                 "multiplier", "effective_rate"]
@@ -229,7 +229,8 @@ def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
     The series is ordered by valid_date then rate_id; "previous" is the prior
     row, not the prior calendar day. The optional date range applies after the
     series is formed. Only rows in the range plus one predecessor per series
-    (a partial aggregate) are shuffled for the window, not the whole history.
+    (a partial aggregate) are shuffled for the window, not the whole history,
+    and the window runs per (series, month).
     change = effective - previous; change_pct = change * 100 / previous,
     half up to 6 places.
     """
@@ -250,8 +251,16 @@ def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
         work = in_range
     else:
         work = rows.select(*cols, F.lit(True).alias("_keep"))
-    w = Window.partitionBy(*series).orderBy("valid_date", "rate_id")
-    prev = F.lag("effective_rate").over(w)
+    # The series is cut into months: lag runs per (series, month), and a month's first row takes
+    # the last observation of the months before it from the per-month summaries, so a series
+    # holding most of the table is spread over its months rather than one task.
+    order = ["valid_date", "rate_id"]
+    work = work.withColumn("_chunk", F.trunc("valid_date", "month"))
+    work = running_by_chunks(work, series, "_chunk", order,
+                             lasts={"_obs": F.struct(F.col("effective_rate").alias("e"))})
+    w = Window.partitionBy(*series, "_chunk").orderBy(*order)
+    prev = F.when(F.row_number().over(w) == 1, F.col("_before__obs.e")).otherwise(
+        F.lag("effective_rate").over(w))
     out = work.withColumn("prev_effective", prev).filter("_keep")
     change = (F.col("effective_rate") - F.col("prev_effective")).cast("decimal(38,12)")
     hundred = F.lit(100).cast("decimal(3,0)")
