@@ -223,6 +223,23 @@ def page_of_all(rows: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
     return paginate(_eff(rows).select(*RATE_COLUMNS, "created"), newest_first(), page, size)
 
 
+def previous_in_series(df: DataFrame, series: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the previous row of the series in (valid_date, rate_id) order.
+
+    The series is cut into months: lag runs per (series, month), and a
+    month's first row takes the last row of the months before it from the
+    per-month summaries, so a series holding most of the table is spread over
+    its months rather than one task.
+    """
+    from pyspark.sql import Window
+    order = ["valid_date", "rate_id"]
+    df = df.withColumn("_chunk", F.trunc("valid_date", "month"))
+    df = running_by_chunks(df, series, "_chunk", order, lasts={"_obs": F.struct(F.col(value).alias("v"))})
+    w = Window.partitionBy(*series, "_chunk").orderBy(*order)
+    prev = F.when(F.row_number().over(w) == 1, F.col("_before__obs.v")).otherwise(F.lag(value).over(w))
+    return df.withColumn(name, prev).drop("_chunk", "_obs", "_before__obs")
+
+
 def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
     """Previous observation's effective rate per (provider, base, target), with changes.
 
@@ -234,7 +251,6 @@ def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
     change = effective - previous; change_pct = change * 100 / previous,
     half up to 6 places.
     """
-    from pyspark.sql import Window
     series = ["provider_id", "base_currency_id", "target_currency_id"]
     cols = [*RATE_COLUMNS, *series]
     rows = _eff(rows)
@@ -251,17 +267,7 @@ def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
         work = in_range
     else:
         work = rows.select(*cols, F.lit(True).alias("_keep"))
-    # The series is cut into months: lag runs per (series, month), and a month's first row takes
-    # the last observation of the months before it from the per-month summaries, so a series
-    # holding most of the table is spread over its months rather than one task.
-    order = ["valid_date", "rate_id"]
-    work = work.withColumn("_chunk", F.trunc("valid_date", "month"))
-    work = running_by_chunks(work, series, "_chunk", order,
-                             lasts={"_obs": F.struct(F.col("effective_rate").alias("e"))})
-    w = Window.partitionBy(*series, "_chunk").orderBy(*order)
-    prev = F.when(F.row_number().over(w) == 1, F.col("_before__obs.e")).otherwise(
-        F.lag("effective_rate").over(w))
-    out = work.withColumn("prev_effective", prev).filter("_keep")
+    out = previous_in_series(work, series, "effective_rate", "prev_effective").filter("_keep")
     change = (F.col("effective_rate") - F.col("prev_effective")).cast("decimal(38,12)")
     hundred = F.lit(100).cast("decimal(3,0)")
     pct = exact_div(change.cast("decimal(29,12)") * hundred, 12, "prev_effective", 26, 12, 6)

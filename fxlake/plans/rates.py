@@ -115,14 +115,13 @@ def rate_freshness(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 def rate_value_ops(spark: SparkSession, root: str, tolerance_pct: int = 1) -> DataFrame:
     """Scaled form, scaled inverse and a tolerance check against the previous row of the series."""
-    from pyspark.sql import Window
     rf = Tables(spark, root).rate_fact
     eff = RM.effective_rate()
-    w = Window.partitionBy("provider_id", "base_currency_id", "target_currency_id").orderBy(
-        "valid_date", "rate_id")
     with_eff = rf.select("rate_id", "provider_id", "base_currency_id", "target_currency_id",
                          "valid_date", "rate", "multiplier", eff.alias("eff"))
-    prev = F.lag("eff").over(w)
+    with_eff = R.previous_in_series(with_eff, ["provider_id", "base_currency_id", "target_currency_id"],
+                                    "eff", "_prev")
+    prev = F.col("_prev")
     return with_eff.select(
         "rate_id",
         RM.scaled_form("eff").alias("scaled_rate"),
