@@ -281,3 +281,36 @@ SELECT count(*) AS total,
        CASE WHEN count(*) = 0 THEN 0.0
             ELSE 100.0 * count(*) FILTER (WHERE {_LEVEL_SQL.strip()} = 'Healthy') / count(*) END AS score
 FROM provider_dim"""
+
+# Rate counts of the last twelve months and fetch estimates from the stored provider columns;
+# attempts are whole elapsed days since the provider was created.
+PROVIDER_STATISTICS_SQL = """
+WITH counts AS (
+  SELECT provider_id, count(*) AS rates, min(valid_date) AS oldest, max(valid_date) AS newest
+  FROM rate_fact
+  WHERE valid_date BETWEEN DATE '2025-11-06' - INTERVAL 12 MONTH AND DATE '2025-11-06'
+  GROUP BY provider_id),
+base AS (
+  SELECT p.provider_id, coalesce(c.rates, 0) AS rates, c.oldest, c.newest,
+         CASE WHEN p.last_successful_fetch IS NOT NULL OR p.last_failed_fetch IS NOT NULL
+              THEN greatest(date_diff('day', timezone('UTC', p.created), TIMESTAMP '2025-11-06 12:00:00')
+                            - CASE WHEN timezone('UTC', p.created) + INTERVAL 1 DAY
+                                        * date_diff('day', timezone('UTC', p.created), TIMESTAMP '2025-11-06 12:00:00')
+                                        > TIMESTAMP '2025-11-06 12:00:00' THEN 1 ELSE 0 END, 1)
+              ELSE 0 END AS attempts,
+         p.consecutive_failures, p.last_successful_fetch, p.last_failed_fetch, p.created
+  FROM provider_dim p LEFT JOIN counts c USING (provider_id)),
+s AS (
+  SELECT *, CASE WHEN attempts > 0 THEN consecutive_failures ELSE 0 END AS failed,
+         CASE WHEN attempts > 0 THEN attempts - consecutive_failures ELSE 0 END AS successful,
+         coalesce(last_successful_fetch, created) AS first_fetch,
+         coalesce(last_successful_fetch, last_failed_fetch) AS last_fetch
+  FROM base)
+SELECT provider_id, rates, oldest, newest, CAST(attempts AS INTEGER) AS attempts,
+       CAST(successful AS INTEGER) AS successful, CAST(failed AS INTEGER) AS failed,
+       CASE WHEN attempts = 0 THEN CAST(0 AS DECIMAL(7,2))
+            ELSE CAST(round_even(CAST(successful AS DECIMAL(38,10)) * 100 / attempts, 2) AS DECIMAL(7,2)) END
+         AS success_rate,
+       CASE WHEN attempts > 1 AND last_fetch IS NOT NULL
+            THEN CAST(trunc(epoch(last_fetch - first_fetch) / (attempts - 1)) AS BIGINT) END AS interval_s
+FROM s"""
