@@ -314,3 +314,35 @@ SELECT provider_id, rates, oldest, newest, CAST(attempts AS INTEGER) AS attempts
        CASE WHEN attempts > 1 AND last_fetch IS NOT NULL
             THEN CAST(trunc(epoch(last_fetch - first_fetch) / (attempts - 1)) AS BIGINT) END AS interval_s
 FROM s"""
+
+# Failure streaks over each provider's whole completed log in one window (the job computes them
+# in day chunks). Completed rows without a completion time apply last, so the last success
+# or failure is that of the last row in order, even when its time is null.
+REBUILD_PROVIDER_HEALTH_SQL = """
+WITH done AS (
+  SELECT provider_id, fetch_id, fetch_completed, status,
+         sum(CASE WHEN status = 'Failed' THEN 1 ELSE 0 END) OVER w AS cum_failed,
+         max(CASE WHEN status = 'Success' THEN 1 END) OVER w AS any_success
+  FROM fetch_log WHERE status IN ('Success', 'PartialSuccess', 'Failed')
+  WINDOW w AS (PARTITION BY provider_id ORDER BY fetch_completed NULLS LAST, fetch_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+marked AS (
+  SELECT *, max(CASE WHEN status = 'Success' THEN cum_failed END) OVER (
+              PARTITION BY provider_id ORDER BY fetch_completed NULLS LAST, fetch_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS failed_at_success
+  FROM done),
+streaks AS (SELECT *, cum_failed - coalesce(failed_at_success, 0) AS streak FROM marked),
+per_provider AS (
+  SELECT provider_id,
+         arg_max(streak, (coalesce(fetch_completed, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id)) AS streak,
+         max(streak) AS max_streak,
+         arg_max_null(fetch_completed, (coalesce(fetch_completed, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id))
+           FILTER (WHERE status IN ('Success', 'PartialSuccess')) AS last_ok,
+         arg_max_null(fetch_completed, (coalesce(fetch_completed, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id))
+           FILTER (WHERE status = 'Failed') AS last_bad
+  FROM streaks GROUP BY provider_id)
+SELECT p.provider_id, CAST(coalesce(s.streak, 0) AS INTEGER) AS consecutive_failures,
+       CAST(coalesce(s.max_streak, 0) AS INTEGER) AS max_streak,
+       s.last_ok AS last_successful_fetch, s.last_bad AS last_failed_fetch,
+       coalesce(s.max_streak, 0) >= 10 AS disabled
+FROM provider_dim p LEFT JOIN per_provider s USING (provider_id)"""
