@@ -210,3 +210,34 @@ SELECT p.provider_id, p.code, p.name, c.code AS base_code, {_PROVIDER_STATUS_SQL
 FROM provider_dim p LEFT JOIN currency_dim c ON c.currency_id = p.base_currency_id
 WHERE p.is_active AND (contains(lower(p.name), 'rates') OR contains(lower(p.code), 'rates')
                        OR contains(lower(p.url), 'rates'))"""
+
+PROVIDER_SETTINGS_SUMMARY_SQL = """
+WITH s AS (
+  SELECT provider_id,
+         max(setting_value) FILTER (WHERE setting_key = 'Format') AS format,
+         max(setting_value) FILTER (WHERE setting_key = 'DecimalSeparator') AS decimal_separator,
+         max(setting_value) FILTER (WHERE setting_key = 'UpdateTime') AS update_time,
+         max(setting_value) FILTER (WHERE setting_key = 'TimeZone') AS time_zone,
+         count(*) AS setting_count
+  FROM provider_config GROUP BY provider_id)
+SELECT p.provider_id, c.code AS base_code, s.format, s.decimal_separator, s.update_time, s.time_zone,
+       coalesce(s.setting_count, 0) AS setting_count
+FROM provider_dim p LEFT JOIN currency_dim c ON c.currency_id = p.base_currency_id
+LEFT JOIN s ON s.provider_id = p.provider_id"""
+
+BULK_KEY_LOOKUP_SQL = """
+WITH keys AS (
+  SELECT source_code AS key FROM conversion_request WHERE source_code IS NOT NULL
+  UNION
+  SELECT target_code AS key FROM conversion_request WHERE target_code IS NOT NULL)
+SELECT k.key, c.currency_id, c.currency_id IS NOT NULL AS exists
+FROM keys k LEFT JOIN currency_dim c ON c.code = upper(k.key)"""
+
+# Name and symbol of the ten currencies the labels cover, matched on the code as stored.
+LABEL_CURRENCIES_SQL = """
+WITH labels(code, name, symbol) AS (VALUES
+  ('USD', 'United States Dollar', '$'), ('EUR', 'Euro', '€'), ('GBP', 'British Pound Sterling', '£'),
+  ('JPY', 'Japanese Yen', '¥'), ('CHF', 'Swiss Franc', 'Fr'), ('CAD', 'Canadian Dollar', '$'),
+  ('AUD', 'Australian Dollar', '$'), ('CNY', 'Chinese Yuan', '¥'), ('CZK', 'Czech Koruna', 'Kč'),
+  ('RON', 'Romanian Leu', 'lei'))
+SELECT c.currency_id, c.code, l.name, l.symbol FROM currency_dim c LEFT JOIN labels l ON l.code = c.code"""
