@@ -346,3 +346,22 @@ SELECT p.provider_id, CAST(coalesce(s.streak, 0) AS INTEGER) AS consecutive_fail
        s.last_ok AS last_successful_fetch, s.last_bad AS last_failed_fetch,
        coalesce(s.max_streak, 0) >= 10 AS disabled
 FROM provider_dim p LEFT JOIN per_provider s USING (provider_id)"""
+
+# The system metrics as eleven text rows; the success rate is half up to 2 places, '0' without fetches.
+HEALTH_DASHBOARD_SQL = f"""
+WITH m AS ({SYSTEM_HEALTH_SQL.strip()})
+SELECT metric, value, 'Info' AS status, CAST(NULL AS VARCHAR) AS detail FROM (
+  SELECT 'TotalProviders' AS metric, CAST(total_providers AS VARCHAR) AS value FROM m
+  UNION ALL SELECT 'ActiveProviders', CAST(active_providers AS VARCHAR) FROM m
+  UNION ALL SELECT 'QuarantinedProviders', CAST(quarantined AS VARCHAR) FROM m
+  UNION ALL SELECT 'TotalCurrencies', CAST(total_currencies AS VARCHAR) FROM m
+  UNION ALL SELECT 'TotalExchangeRates', CAST(total_rates AS VARCHAR) FROM m
+  UNION ALL SELECT 'LatestRateDate', coalesce(strftime(latest_date, '%Y-%m-%d'), '') FROM m
+  UNION ALL SELECT 'OldestRateDate', coalesce(strftime(oldest_date, '%Y-%m-%d'), '') FROM m
+  UNION ALL SELECT 'TotalFetchesToday', CAST(fetches_today AS VARCHAR) FROM m
+  UNION ALL SELECT 'SuccessfulFetchesToday', CAST(successful_today AS VARCHAR) FROM m
+  UNION ALL SELECT 'FailedFetchesToday', CAST(failed_today AS VARCHAR) FROM m
+  UNION ALL SELECT 'SuccessRateToday',
+    CASE WHEN fetches_today = 0 THEN '0'
+         ELSE CAST(CAST((2 * successful_today * 10000 + fetches_today) // (2 * fetches_today) AS DECIMAL(38,0))
+                   * CAST(0.01 AS DECIMAL(38,2)) AS VARCHAR) END FROM m)"""
