@@ -180,6 +180,7 @@ def money_round(amount, places: int = 2) -> Column:
 
 def money_text(amount, currency, places: int = 2) -> Column:
     """'12.30 EUR': exactly ``places`` decimals, a space and the upper-cased code."""
-    fmt = F.format_string(f"%.{places}f", _col(amount).cast(f"decimal(38,{places})"))
+    # A decimal of scale ``places`` prints in plain form with exactly that many decimals.
+    fmt = _col(amount).cast(f"decimal(38,{places})").cast("string")
     return F.when(_col(amount).isNull() | _col(currency).isNull(), F.lit(None)).otherwise(
         F.concat_ws(" ", fmt, F.upper(_col(currency))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fxlake.functions import providers as P
 from fxlake.functions import text as T
-from fxlake.functions.rate_math import date_literal, ts_literal
+from fxlake.functions.rate_math import date_literal, money_text, ts_literal
 from fxlake.operators.common import union_all, with_one_row
 
 
@@ -138,8 +138,7 @@ def money_ops(requests: DataFrame, fee_rate: str = "0.0025") -> DataFrame:
     ok = amt.isNotNull() & (amt >= 0)
     a2 = F.when(ok, F.round(amt, 2)).cast("decimal(38,2)")
     fee = F.round(F.col("amount_2") * F.lit(fee_rate).cast("decimal(10,4)"), 2).cast("decimal(38,2)")
-    text = F.when(F.col("amount_2").isNotNull() & F.col("source_code").isNotNull(), F.concat_ws(
-        " ", F.format_string("%.2f", F.col("amount_2")), F.upper("source_code")))
+    text = money_text("amount_2", "source_code")
     return (requests.withColumn("amount_2", a2)
             .select("request_id", "amount_2", (F.col("amount_2") + F.col("amount_2")).cast("decimal(38,2)").alias("doubled"),
                     fee.alias("fee"), text.alias("text"),

@@ -241,3 +241,15 @@ WITH labels(code, name, symbol) AS (VALUES
   ('AUD', 'Australian Dollar', '$'), ('CNY', 'Chinese Yuan', '¥'), ('CZK', 'Czech Koruna', 'Kč'),
   ('RON', 'Romanian Leu', 'lei'))
 SELECT c.currency_id, c.code, l.name, l.symbol FROM currency_dim c LEFT JOIN labels l ON l.code = c.code"""
+
+# Amounts rounded half away from zero to cents; negative amounts give no money values.
+MONEY_OPS_SQL = """
+WITH m AS (
+  SELECT request_id, source_code,
+         CASE WHEN amount >= 0 THEN CAST(round(amount, 2) AS DECIMAL(38,2)) END AS amount_2,
+         CASE WHEN amount < 0 THEN 'negative' END AS reason
+  FROM conversion_request)
+SELECT request_id, amount_2, amount_2 + amount_2 AS doubled,
+       CAST(round(amount_2 * 0.0025, 2) AS DECIMAL(38,2)) AS fee,
+       CAST(amount_2 AS VARCHAR) || ' ' || upper(source_code) AS text, reason
+FROM m"""

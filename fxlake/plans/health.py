@@ -365,3 +365,16 @@ SELECT metric, value, 'Info' AS status, CAST(NULL AS VARCHAR) AS detail FROM (
     CASE WHEN fetches_today = 0 THEN '0'
          ELSE CAST(CAST((2 * successful_today * 10000 + fetches_today) // (2 * fetches_today) AS DECIMAL(38,0))
                    * CAST(0.01 AS DECIMAL(38,2)) AS VARCHAR) END FROM m)"""
+
+# Report text of the error groups; span is d.hh:mm:ss in whole seconds.
+FORMAT_REPORTS_SQL = f"""
+WITH g AS ({ERROR_GROUPS_SQL.strip()}),
+s AS (SELECT *, CAST(floor(epoch(last_seen - first_seen)) AS BIGINT) AS secs FROM g)
+SELECT source, message, strftime(timezone('UTC', first_seen), '%Y-%m-%d') AS first_day,
+       CAST(secs // 86400 AS VARCHAR) || '.' || lpad(CAST(secs % 86400 // 3600 AS VARCHAR), 2, '0') || ':'
+         || lpad(CAST(secs % 3600 // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(secs % 60 AS VARCHAR), 2, '0') AS span,
+       message || ' (Count: ' || CAST(count AS VARCHAR) || ')' AS label,
+       CASE WHEN contains(lower(source), 'critical') OR contains(lower(source), 'fatal') THEN 'Critical'
+            WHEN contains(lower(source), 'error') THEN 'Error'
+            WHEN contains(lower(source), 'warning') THEN 'Warning' ELSE 'Info' END AS guessed
+FROM s"""
