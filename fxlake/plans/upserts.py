@@ -471,3 +471,33 @@ def daily_refresh_and_notify(spark: SparkSession, root: str, as_of: str | None =
     out = dashboard.unionByName(load)
     out.write.mode("overwrite").parquet(os.path.join(folder, "dashboard"))
     return spark.read.parquet(os.path.join(folder, "dashboard"))
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the batch items: one
+# row per element of a non-empty JSON array, bad values null, an absent multiplier 1.
+_ITEMS_SQL = """
+arrays AS (
+  SELECT batch_id, provider_id, valid_date, CAST(rates_json AS JSON) AS j FROM rate_batch
+  WHERE json_valid(rates_json) AND json_type(CAST(rates_json AS JSON)) = 'ARRAY'
+    AND json_array_length(CAST(rates_json AS JSON)) > 0),
+elements AS (
+  SELECT batch_id, provider_id, valid_date, i AS pos, json_extract(j, CAST(i AS BIGINT)) AS el
+  FROM arrays, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS t(i)),
+items AS (
+  SELECT batch_id, CAST(pos AS INTEGER) AS pos, provider_id, valid_date,
+         json_extract_string(el, '$.currencyCode') AS currency_code,
+         CASE WHEN json_type(json_extract(el, '$.rate')) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+              THEN TRY_CAST(json_extract_string(el, '$.rate') AS DECIMAL(19,6)) END AS rate,
+         CASE WHEN json_extract(el, '$.multiplier') IS NULL OR json_type(json_extract(el, '$.multiplier')) = 'NULL' THEN 1
+              WHEN json_type(json_extract(el, '$.multiplier')) IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract_string(el, '$.multiplier') AS INTEGER) END AS multiplier
+  FROM elements)"""
+
+PARSE_RATE_BATCHES_SQL = f"""
+WITH {_ITEMS_SQL.strip()}
+SELECT batch_id, pos, provider_id, valid_date, currency_code, rate, multiplier FROM items"""
+
+DEDUPE_QUOTES_SQL = f"""
+WITH {_ITEMS_SQL.strip()}
+SELECT batch_id, pos, currency_code, rate, multiplier FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, currency_code ORDER BY pos) AS n FROM items)
+WHERE n = 1"""
