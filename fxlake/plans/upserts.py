@@ -501,3 +501,30 @@ WITH {_ITEMS_SQL.strip()}
 SELECT batch_id, pos, currency_code, rate, multiplier FROM (
   SELECT *, row_number() OVER (PARTITION BY batch_id, currency_code ORDER BY pos) AS n FROM items)
 WHERE n = 1"""
+
+# Whole-batch verdicts: failing items count once each, batch-level failures once each.
+VALIDATE_RATE_BATCHES_SQL = f"""
+WITH {_ITEMS_SQL.strip()},
+item_fields AS (
+  SELECT batch_id, pos, list_filter([
+           CASE WHEN currency_code IS NULL OR NOT regexp_full_match(currency_code, '[A-Z]{{3}}')
+                THEN 'CurrencyCode' END,
+           CASE WHEN rate IS NULL OR rate <= 0 THEN 'Rate' END,
+           CASE WHEN multiplier <= 0 THEN 'Multiplier' END], lambda x: x IS NOT NULL) AS f
+  FROM items),
+per_batch AS (
+  SELECT batch_id, count(*) FILTER (WHERE len(f) > 0) AS failing_items,
+         list_distinct(flatten(list(f))) AS item_fields, count(*) AS n_items
+  FROM item_fields GROUP BY batch_id),
+checked AS (
+  SELECT b.batch_id,
+         list_filter([
+           CASE WHEN b.provider_id NOT IN (SELECT provider_id FROM provider_dim) THEN 'ProviderId' END,
+           CASE WHEN p.n_items IS NULL THEN 'Rates' END,
+           CASE WHEN b.valid_date > DATE '2025-11-06' THEN 'ValidDate' END], lambda x: x IS NOT NULL) AS batch_fields,
+         coalesce(p.failing_items, 0) AS failing_items, coalesce(p.item_fields, []) AS item_fields
+  FROM rate_batch b LEFT JOIN per_batch p USING (batch_id))
+SELECT batch_id, failing_items + len(batch_fields) = 0 AS valid,
+       list_sort(list_distinct(list_concat(batch_fields, item_fields))) AS fields,
+       CAST(failing_items + len(batch_fields) AS INTEGER) AS errors
+FROM checked"""
