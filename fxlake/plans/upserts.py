@@ -26,7 +26,7 @@ from fxlake.operators import batches as B
 from fxlake.operators import feeds as FD
 from fxlake.operators import upsert as U
 from fxlake.functions.providers import DISABLE_STREAK, QUARANTINE_STREAK
-from fxlake.operators.common import with_one_row
+from fxlake.operators.common import top_per_group, with_one_row
 from fxlake.plans.clock import resolve_as_of
 from fxlake.plans.health import rebuild_provider_health
 from fxlake.session import run_folder
@@ -134,7 +134,10 @@ class Upsert:
         else:
             untouched = self.stored.filter(~U.month_of().isin(months)).withColumn("final_action", F.lit("none"))
             final = self.merged().filter("final")
-        rows = untouched.select(*U.STORED, "final_action").unionByName(final.select(*U.STORED, "final_action"))
+        # Untouched months are neither merged nor rewritten; a natural key stored more than once
+        # there still reads as its newest row (created, then rate_id), as merged keys do.
+        untouched = top_per_group(untouched.select(*U.STORED, "final_action"), U.KEY, ["created", "rate_id"])
+        rows = untouched.unionByName(final.select(*U.STORED, "final_action"))
         out = U.by_codes(rows, self.t.provider_dim, self.currency)
         return out.select(*U.OUTPUT, F.col("final_action").alias("action"))
 
@@ -528,3 +531,44 @@ SELECT batch_id, failing_items + len(batch_fields) = 0 AS valid,
        list_sort(list_distinct(list_concat(batch_fields, item_fields))) AS fields,
        CAST(failing_items + len(batch_fields) AS INTEGER) AS errors
 FROM checked"""
+
+# The rate table after the batch upsert, by codes: accepted batches (valid, not late), first item
+# per code, the later batch winning a shared key, over the stored table reduced to one row per key.
+UPSERT_RATES_SQL = f"""
+WITH verdicts AS ({VALIDATE_RATE_BATCHES_SQL.strip()}),
+{_ITEMS_SQL.strip()},
+quotes AS (
+  SELECT i.*, p.code AS provider_code, b.code AS base_code,
+         row_number() OVER (PARTITION BY i.batch_id, i.currency_code ORDER BY i.pos) AS n
+  FROM items i
+  JOIN verdicts v ON v.batch_id = i.batch_id AND v.valid
+  JOIN provider_dim p ON p.provider_id = i.provider_id
+  JOIN currency_dim b ON b.currency_id = p.base_currency_id
+  WHERE i.valid_date >= DATE '2025-11-06' - 90),
+incoming AS (
+  SELECT * FROM (
+    SELECT provider_code, base_code, currency_code AS target_code, valid_date, multiplier, rate,
+           row_number() OVER (PARTITION BY provider_code, base_code, currency_code, valid_date
+                              ORDER BY batch_id DESC) AS w
+    FROM quotes WHERE n = 1 AND currency_code <> base_code) WHERE w = 1),
+stored AS (
+  SELECT * FROM (
+    SELECT p.code AS provider_code, b.code AS base_code, t.code AS target_code, r.valid_date, r.multiplier,
+           r.rate, r.created, r.modified,
+           row_number() OVER (PARTITION BY p.code, b.code, t.code, r.valid_date
+                              ORDER BY r.created DESC, r.rate_id DESC) AS k
+    FROM rate_fact r
+    JOIN provider_dim p ON p.provider_id = r.provider_id
+    JOIN currency_dim b ON b.currency_id = r.base_currency_id
+    JOIN currency_dim t ON t.currency_id = r.target_currency_id) WHERE k = 1)
+SELECT coalesce(i.provider_code, s.provider_code) AS provider_code, coalesce(i.base_code, s.base_code) AS base_code,
+       coalesce(i.target_code, s.target_code) AS target_code, coalesce(i.valid_date, s.valid_date) AS valid_date,
+       CASE WHEN i.rate IS NOT NULL OR i.provider_code IS NOT NULL THEN i.multiplier ELSE s.multiplier END AS multiplier,
+       CASE WHEN i.provider_code IS NOT NULL THEN i.rate ELSE s.rate END AS rate,
+       CASE WHEN s.provider_code IS NOT NULL THEN s.created ELSE TIMESTAMPTZ '2025-11-06 12:00:00+00' END AS created,
+       CASE WHEN i.provider_code IS NULL THEN s.modified ELSE
+         (CASE WHEN s.provider_code IS NOT NULL THEN TIMESTAMPTZ '2025-11-06 12:00:00+00' END) END AS modified,
+       CASE WHEN i.provider_code IS NULL THEN 'none' WHEN s.provider_code IS NULL THEN 'insert' ELSE 'update' END AS action
+FROM incoming i FULL OUTER JOIN stored s
+  ON i.provider_code = s.provider_code AND i.base_code = s.base_code AND i.target_code = s.target_code
+ AND i.valid_date = s.valid_date"""
