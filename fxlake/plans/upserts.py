@@ -572,3 +572,55 @@ SELECT coalesce(i.provider_code, s.provider_code) AS provider_code, coalesce(i.b
 FROM incoming i FULL OUTER JOIN stored s
   ON i.provider_code = s.provider_code AND i.base_code = s.base_code AND i.target_code = s.target_code
  AND i.valid_date = s.valid_date"""
+
+# Per-batch counts of the upsert: a key is an insert for the first batch that writes it when the
+# stored table lacks it, every other write an update; counts are 0 unless the batch succeeded.
+UPSERT_SUMMARY_SQL = f"""
+WITH verdicts AS ({VALIDATE_RATE_BATCHES_SQL.strip()}),
+{_ITEMS_SQL.strip()},
+quotes AS (
+  SELECT i.*, p.code AS provider_code, b.code AS base_code,
+         row_number() OVER (PARTITION BY i.batch_id, i.currency_code ORDER BY i.pos) AS n
+  FROM items i
+  JOIN verdicts v ON v.batch_id = i.batch_id AND v.valid
+  JOIN provider_dim p ON p.provider_id = i.provider_id
+  JOIN currency_dim b ON b.currency_id = p.base_currency_id
+  WHERE i.valid_date >= DATE '2025-11-06' - 90),
+writes AS (
+  SELECT batch_id, provider_code, base_code, currency_code AS target_code, valid_date,
+         row_number() OVER (PARTITION BY provider_code, base_code, currency_code, valid_date ORDER BY batch_id) AS nth
+  FROM quotes WHERE n = 1 AND currency_code <> base_code),
+stored AS (
+  SELECT DISTINCT p.code AS provider_code, b.code AS base_code, t.code AS target_code, r.valid_date
+  FROM rate_fact r
+  JOIN provider_dim p ON p.provider_id = r.provider_id
+  JOIN currency_dim b ON b.currency_id = r.base_currency_id
+  JOIN currency_dim t ON t.currency_id = r.target_currency_id),
+counts AS (
+  SELECT w.batch_id,
+         count(*) FILTER (WHERE w.nth = 1 AND s.provider_code IS NULL) AS inserted,
+         count(*) FILTER (WHERE w.nth > 1 OR s.provider_code IS NOT NULL) AS updated
+  FROM writes w LEFT JOIN stored s
+    ON s.provider_code = w.provider_code AND s.base_code = w.base_code AND s.target_code = w.target_code
+   AND s.valid_date = w.valid_date
+  GROUP BY w.batch_id),
+batches AS (
+  SELECT b.batch_id, v.valid, b.valid_date < DATE '2025-11-06' - 90 AS late,
+         CASE WHEN json_valid(b.rates_json) AND json_type(CAST(b.rates_json AS JSON)) = 'ARRAY'
+              THEN json_array_length(CAST(b.rates_json AS JSON)) ELSE 0 END AS items
+  FROM rate_batch b JOIN verdicts v USING (batch_id)),
+summary AS (
+  SELECT b.batch_id, CASE WHEN b.late THEN 'Skipped' WHEN NOT b.valid THEN 'Failed' ELSE 'Success' END AS status,
+         b.items, coalesce(c.inserted, 0) AS inserted, coalesce(c.updated, 0) AS updated
+  FROM batches b LEFT JOIN counts c USING (batch_id))
+SELECT batch_id, status,
+       CAST(CASE WHEN status = 'Success' THEN items ELSE 0 END AS INTEGER) AS total,
+       CAST(CASE WHEN status = 'Success' THEN inserted ELSE 0 END AS INTEGER) AS inserted,
+       CAST(CASE WHEN status = 'Success' THEN updated ELSE 0 END AS INTEGER) AS updated,
+       CAST(CASE WHEN status = 'Success' THEN inserted + updated ELSE 0 END AS INTEGER) AS processed,
+       CAST(CASE WHEN status = 'Success' THEN items - inserted - updated ELSE 0 END AS INTEGER) AS skipped,
+       0 AS unchanged
+FROM summary"""
+
+# The bulk load reports the same per-batch summary.
+BULK_UPSERT_RATE_BATCHES_SQL = UPSERT_SUMMARY_SQL
