@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.llm import multiset_hash
+from fxlake.llm import multiset_hash, token_counts
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document, and whether it exceeds a 512-token context."""
+    return token_counts.count_tokens(read(spark, root, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Order-independent fingerprint of every document and of its half-replaced copy."""
     return multiset_hash.edited_fingerprints(read(spark, root, "documents"))
