@@ -81,13 +81,12 @@ def with_followers(docs: DataFrame) -> DataFrame:
     """
     body = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(range_buckets(docs, "doc_id").alias("_bucket"), "doc_id", body.alias("body"))
-    firsts = rows.groupBy("_bucket").agg(F.min("doc_id").alias("_first"))
     ranges = Window.partitionBy(F.lit(0)).orderBy("_bucket")
     everywhere = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = firsts.select("_first", F.coalesce(F.lag("_bucket").over(ranges),
-                                                F.last("_bucket").over(everywhere)).alias("_host"))
-    guests = (rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("_first")))
-              .groupBy("_host", "doc_id").agg(F.min("body").alias("body")))
+    hosts = rows.select("_bucket").distinct().select(
+        "_bucket", F.coalesce(F.lag("_bucket").over(ranges), F.last("_bucket").over(everywhere)).alias("_host"))
+    firsts = rows.groupBy("_bucket").agg(F.min(F.struct("doc_id", "body")).alias("_first"))
+    guests = firsts.join(hosts, "_bucket").select("_host", "_first.*")
     both = rows.withColumn("_guest", F.lit(False)).unionByName(
         guests.select(F.col("_host").alias("_bucket"), "doc_id", "body", F.lit(True).alias("_guest")))
     order = Window.partitionBy("_bucket").orderBy("_guest", "doc_id", "body")
