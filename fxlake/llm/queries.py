@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.llm import multiset_hash, token_counts
+from fxlake.llm import multiset_hash, packing, token_counts, token_files
+from fxlake.llm.token_ids import default_path
+from fxlake.session import run_folder
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -23,3 +25,15 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Order-independent fingerprint of every document and of its half-replaced copy."""
     return multiset_hash.edited_fingerprints(read(spark, root, "documents"))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents as token files, each closed by id 2, and reads their places and checksums back."""
+    folder = run_folder(spark, "token-files")
+    token_files.write_tokens(read(spark, root, "documents"), folder, default_path(), end_id=2)
+    return token_files.read_tokens(spark, folder)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document piece in training sequences of at most 2048 tokens."""
+    return packing.pack_documents(read(spark, root, "documents"), end_id=0, capacity=2048)
