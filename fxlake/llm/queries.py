@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.llm import multiset_hash, packing, token_counts, token_files
+from fxlake.llm import mixture, multiset_hash, packing, token_counts, token_files
 from fxlake.llm.token_ids import default_path
 from fxlake.session import run_folder
 
@@ -22,6 +22,11 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.count_tokens(read(spark, root, "documents"))
 
 
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a weighted mix of the sources, half as large again as the corpus, takes of every document."""
+    return mixture.words_taken(read(spark, root, "documents"), mixture.Mix())
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Order-independent fingerprint of every document and of its half-replaced copy."""
     return multiset_hash.edited_fingerprints(read(spark, root, "documents"))
