@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.llm import mixture, multiset_hash, packing, token_counts, token_files
+from fxlake.llm import mixture, multiset_hash, packing, quality, token_counts, token_files
 from fxlake.llm.token_ids import default_path
 from fxlake.session import run_folder
 
@@ -42,3 +42,8 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document piece in training sequences of at most 2048 tokens."""
     return packing.pack_documents(read(spark, root, "documents"), end_id=0, capacity=2048)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones that are not held out."""
+    return quality.score_quality(read(spark, root, "documents"), read(spark, root, "labels"))
