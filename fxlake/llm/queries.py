@@ -7,8 +7,9 @@ document (or query vector) for the later steps of a data pipeline to join with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fxlake.llm import mixture, multiset_hash, packing, quality, token_counts, token_files
+from fxlake.llm import mixture, multiset_hash, neighbours, packing, quality, token_counts, token_files
 from fxlake.llm.token_ids import default_path
 from fxlake.session import run_folder
 
@@ -47,3 +48,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones that are not held out."""
     return quality.score_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one (by id), among all others."""
+    vectors = read(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
