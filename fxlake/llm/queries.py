@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import mixture, multiset_hash, neighbours, packing, quality, token_counts, token_files
+from fxlake.llm import mixture, multiset_hash, neighbours, packing, quality, sharding, token_counts, token_files
 from fxlake.llm.token_ids import default_path
 from fxlake.session import run_folder
 
@@ -54,3 +54,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one (by id), among all others."""
     vectors = read(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """A place for every document in 40 shards of equal row counts, equal texts side by side."""
+    return sharding.shard_documents(read(spark, root, "documents"))
