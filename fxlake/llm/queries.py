@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import mixture, multiset_hash, neighbours, packing, quality, sharding, token_counts, token_files
+from fxlake.llm import mixture, multiset_hash, neighbours, packing, parity_join, quality, sharding, token_counts, token_files
 from fxlake.llm.token_ids import default_path
 from fxlake.session import run_folder
 
@@ -59,3 +59,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """A place for every document in 40 shards of equal row counts, equal texts side by side."""
     return sharding.shard_documents(read(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return parity_join.near_duplicate_groups(read(spark, root, "documents"))
