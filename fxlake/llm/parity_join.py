@@ -5,10 +5,11 @@ is XORed into the segment that its hash names, so shingles that two documents sh
 the number of segments that differ is at most the number of shingles that only one of them has. Documents that are
 alike enough differ in at most a ninth of their joint size, and a sketch has one segment more than that: at least one
 segment must be equal. Sizes fall into bands with their own number of segments, and documents near the upper end of a
-band are sketched for the next one too. Sketches meet by equal segments, and pairs are verified on whole sets.
+band are sketched for the next one too.
 
-Copies by the thousand share most segments. They are therefore linked in a chain (each to its neighbour by size in a
-segment), which is linear, and only documents that are still apart after that are compared pair by pair.
+Documents that share a segment are chained in order of size, never paired all with all, and the chains join into
+families that hold every possible link. Within a family, equal sets are verified once; the others are compared in
+blocks of bounded size, where one matrix product gives all common counts and only a spanning set of links is returned.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,10 @@ SPARSE, DRAWS = 88, 3
 BROADCAST_IDS = 2_000_000
 #: Rows of one segment value that are sorted in one task.
 SEGMENT_ROWS = 1_000_000
+#: Documents, and shingles of them, that a block of a family holds on average at most.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 19
+#: Shingles that a matrix product takes at a time.
+MATRIX_SHINGLES = 2048
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,43 +104,85 @@ def alike_in_size(a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
 
 
-def shared_segments(docs: DataFrame) -> DataFrame:
-    """(key, part, doc_id, size, before, before_size) of documents that share a segment with another one.
+def chained(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(a, b) of neighbours by size among the documents of each key, if their sizes allow a link."""
+    order = Window.partitionBy(*keys).orderBy("size", "doc_id")
+    pairs = rows.select("size", F.col("doc_id").alias("b"), F.lag("doc_id").over(order).alias("a"),
+                        F.lag("size").over(order).alias("before"))
+    return pairs.filter(F.col("a").isNotNull() & (F.col("a") != F.col("b")) & alike_in_size(F.col("size"), F.col("before")))
 
-    ``before`` is the neighbour by size within the segment. A segment that many documents share is cut into parts by
-    hash when there are more than SEGMENT_ROWS documents, and the first ones of its parts are chained in turn.
+
+def candidate_pairs(docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a sketch segment; all documents of a segment that may link are connected by them.
+
+    With more than SEGMENT_ROWS documents, each segment is cut into parts by hash, and the smallest and the largest
+    of every part in each step of size are chained in turn.
     """
     keys = per_document(docs, "size long, keys array<long>", lambda s: (len(s), sketch_keys(s).view(np.int64)))
-    parts = max(1, -(-docs.count() // SEGMENT_ROWS))
-    rows = keys.filter("doc_id is not null").select(
-        F.explode("keys").alias("key"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", "size")
-    order = Window.partitionBy("key", "part").orderBy("size", "doc_id")
-    chained = rows.withColumns({"before": F.lag("doc_id").over(order), "before_size": F.lag("size").over(order),
-                                "after": F.lead("doc_id").over(order)})
-    if parts == 1:
-        return stage(chained.filter("before is not null or after is not null").drop("after"), "shared-segments")
-    chained = stage(chained, "sketch-segments")
-    heads = chained.filter("before is null")
-    across = Window.partitionBy("key").orderBy("size", "doc_id")
-    joined = heads.withColumns({"before": F.lag("doc_id").over(across), "before_size": F.lag("size").over(across),
-                                "after": F.coalesce("after", F.lead("doc_id").over(across))})
-    return stage(chained.filter("before is not null").unionByName(joined)
-                 .filter("before is not null or after is not null").drop("after"), "shared-segments")
-
-
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The distinct ``pairs`` (a, b) whose shingle sets are alike enough, by exact intersection."""
-    pairs = stage(pairs.distinct(), "candidate-pairs")
-    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
-    if needed.count() <= BROADCAST_IDS:
-        needed = F.broadcast(needed)
-    sets = stage(per_document(docs.join(needed, "doc_id"), "shingles array<long>", lambda s: (s.view(np.int64),)),
-                 "candidate-sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.withColumnsRenamed({"doc_id": side, "shingles": f"set_{side}"}), side)
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.filter(common * 100 >= union * SIMILARITY).select("a", "b")
+    rows = keys.filter("doc_id is not null").select(F.explode("keys").alias("key"), "doc_id", "size")
+    parts = -(-docs.count() // SEGMENT_ROWS)
+    if parts <= 1:
+        return stage(chained(rows, ["key"]).select("a", "b").distinct(), "candidate-pairs")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    ends = (rows.groupBy("key", "size", "part").agg(F.min("doc_id").alias("doc_id")).select("key", "size", "doc_id"))
+    within = chained(rows, ["key", "part"]).select("a", "b")
+    return stage(within.unionByName(chained(ends, ["key"]).select("a", "b")).distinct(), "candidate-pairs")
+
+
+def described(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """doc_id, family, size, two checksums of the shingle set and the set of every document in a family."""
+    chosen = F.broadcast(families) if families.count() <= BROADCAST_IDS else families
+
+    def describe(found: np.ndarray) -> tuple:
+        return len(found), *(int(f(found).view(np.int64)) for f in (np.bitwise_xor.reduce, np.add.reduce)), found.view(np.int64)
+    sets = per_document(docs.join(chosen.select(F.col("node").alias("doc_id")), "doc_id"),
+                        "size long, odd long, total long, shingles array<long>", describe)
+    return stage(sets.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"),
+                 "family-sets")
+
+
+def spanning_links(sizes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the first one of its component, where sets link by their exact Jaccard similarity."""
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, token, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[token] > 1
+    owner, token = owner[shared], (np.cumsum(uses > 1) - 1)[token[shared]]
+    order = np.argsort(token, kind="stable")
+    owner, token = owner[order], token[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(token[-1]) + 1 if len(token) else 0, MATRIX_SHINGLES):
+        a, b = np.searchsorted(token, (low, low + MATRIX_SHINGLES))
+        holds = np.zeros((len(sets), MATRIX_SHINGLES), np.float32)
+        holds[owner[a:b], token[a:b] - low] = 1
+        common += holds @ holds.T
+    common = common.astype(np.int64)
+    np.fill_diagonal(common, sizes)
+    linked = common * 100 >= (sizes[:, None] + sizes[None, :] - common) * SIMILARITY
+    first = np.arange(len(sets))
+    while True:
+        least = np.where(linked, first[None, :], len(sets)).min(axis=1)
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
+
+
+def links_in_blocks(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all documents of a family that are alike, from blocks compared two at a time."""
+    weight = sets.groupBy("family").agg(F.count("*").alias("documents"), F.sum("size").alias("all_shingles"))
+    blocks = F.ceil(F.greatest(F.col("documents") / BLOCK_DOCUMENTS, F.col("all_shingles") / BLOCK_SHINGLES))
+    dealt = sets.join(weight.filter("documents > 1").select("family", blocks.alias("blocks")), "family")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    dealt = dealt.select("family", "doc_id", "size", "shingles", own.alias("own"), F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+        first = spanning_links(group["size"].to_numpy(), list(group["shingles"]))
+        ids = group["doc_id"].to_numpy()
+        return pd.DataFrame({"a": ids[first], "b": ids})[first != np.arange(len(ids))]
+    return dealt.groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInPandas(
+        compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -142,28 +190,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text; other columns are left out. Two documents link when 100 times their common shingles is at
     least 80 times their joint ones. Rows without doc_id or words link with nothing; rows that repeat a doc_id with the same
-    text are one document.
+    text are one document. Comparing a family of near copies takes the square of its distinct sets, in matrix products.
     """
-    segments = shared_segments(docs)
-    chain = segments.filter(F.col("before").isNotNull() & alike_in_size(F.col("size"), F.col("before_size")))
-    links = stage(verified(chain.select(F.least("doc_id", "before").alias("a"), F.greatest("doc_id", "before").alias("b"))
-                           .filter("a <> b"), docs), "near-links")
-    known = components(links)
-    rest = verified(apart(segments, known), docs)
-    return components(links.unionByName(rest))
-
-
-def apart(segments: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs that share a segment but are in different components so far."""
-    placed = segments.select("key", "doc_id", "size").join(
-        known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = stage(placed.join(mixed.filter("low < high").select("key"), "key"), "open-segments")
-    other = open_rows.withColumnsRenamed({"doc_id": "b", "size": "size_b", "component": "component_b"})
-    pairs = open_rows.join(other, "key").filter(
-        (F.col("component") != F.col("component_b")) & (F.col("doc_id") < F.col("b")) & alike_in_size(F.col("size"), F.col("size_b")))
-    return pairs.select(F.col("doc_id").alias("a"), "b")
+    sets = described(docs, components(candidate_pairs(docs)))
+    same = ["family", "size", "odd", "total"]
+    leaders = stage(sets.groupBy(*same).agg(F.min("doc_id").alias("leader")), "distinct-sets")
+    copies = sets.select("doc_id", *same).join(leaders, same).filter("doc_id <> leader").select(
+        F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    distinct = sets.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
+    return components(copies.unionByName(links_in_blocks(distinct)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
