@@ -21,17 +21,22 @@ CHUNK_ROWS = 1000
 
 
 def link_homes(members: DataFrame, capacity: int) -> DataFrame:
-    """Per link, the shards with most of its members: ``homes``, an array of (members, shard)."""
+    """For each link and shard that holds members of it: ``homes``, the link's shards with most members.
+
+    ``homes`` is an array of (members, shard). There is a row per shard so that a join with the members spreads a link
+    that holds many of them. Links of one member are left out.
+    """
     tally = members.groupBy("link", "shard").agg(F.count("*").alias("held"))
     ranked = F.sort_array(F.collect_list(F.struct(
         -F.col("held"), F.xxhash64("link", "shard").alias("tie"), "held", "shard")))
     needed = F.ceil(F.sum("held") / F.lit(float(max(capacity, 1)))).cast("int")
-    return tally.groupBy("link").agg(F.slice(ranked, F.lit(1), needed).alias("homes"))
+    homes = tally.groupBy("link").agg(F.slice(ranked, F.lit(1), needed).alias("homes"), F.sum("held").alias("members"))
+    return tally.select("link", "shard").join(homes.filter("members > 1").drop("members"), "link")
 
 
 def ask_to_move(members: DataFrame, capacity: int) -> DataFrame:
-    """Adds ``wish``, the shard each node wants to be in, and ``counts``, true on one row of each node."""
-    known = members.join(link_homes(members, capacity), "link")
+    """Adds ``wish``, the shard each linked node wants to be in, and ``counts``, true on one row of each node."""
+    known = members.join(link_homes(members, capacity), ["link", "shard"])
     here = F.get(F.filter("homes", lambda home: home["shard"] == F.col("shard")), F.lit(0))
     away = F.element_at("homes", (F.pmod(F.xxhash64("node"), F.size("homes")) + 1).cast("int"))
     home = F.coalesce(here, away)
@@ -46,9 +51,7 @@ def propagate(links: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS
 
     A link of one node has no say. ``capacity`` is the most nodes a shard should take.
     """
-    shared = links.groupBy("link").agg(F.count("*").alias("held")).filter("held > 1").select("link")
-    members = stage(links.join(shared, "link").select(
-        "node", "link", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")), "linked-nodes")
+    members = links.select("node", "link", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
     for turn in range(rounds):
         asked = stage(ask_to_move(members, capacity), "shard-wishes")
         load, demand = [0] * shards, [0] * shards
