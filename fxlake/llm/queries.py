@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import mixture, multiset_hash, neighbours, packing, parity_join, quality, sharding, token_counts, token_files
+from fxlake.llm import language_model, mixture, multiset_hash, neighbours, packing, parity_join, quality, sharding, token_counts, token_files
 from fxlake.llm.token_ids import default_path
 from fxlake.session import run_folder
 
@@ -64,3 +64,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return parity_join.near_duplicate_groups(read(spark, root, "documents"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model of the corpus finds every document."""
+    return language_model.score_texts(read(spark, root, "documents"))

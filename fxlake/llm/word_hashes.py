@@ -50,22 +50,22 @@ def hash_joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashes, np.searchsorted(starts, texts), data, starts, stops
 
 
-def text_batches(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Neighbouring texts in UTF-8, about BATCH_BYTES together, with the index of the first; null is empty."""
-    first, held, size = 0, [], 0
-    for index, text in enumerate(texts):
-        raw = (text or "").encode()
-        if held and size + len(raw) > BATCH_BYTES:
-            yield first, held
-            first, held, size = index, [], 0
+def text_batches(texts: list[str | None], most: int = BATCH_BYTES, end: bytes = b"") -> Iterator[list[bytes]]:
+    """Neighbouring texts in UTF-8, at most about ``most`` bytes together, each with ``end`` added; null is empty."""
+    held, size = [], 0
+    for text in texts:
+        raw = (text or "").encode() + end
+        if held and size + len(raw) > most:
+            yield held
+            held, size = [], 0
         held.append(raw)
         size += len(raw)
     if held:
-        yield first, held
+        yield held
 
 
 def word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
     """The hashes of each text's words, in order."""
-    for _, encoded in text_batches(texts):
+    for encoded in text_batches(texts):
         hashes, bounds, *_ = hash_joined(encoded)
         yield from (hashes[a:b] for a, b in zip(bounds, bounds[1:]))
