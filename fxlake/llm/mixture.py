@@ -145,6 +145,26 @@ def mix_sources(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
     return placed, spans.select("shard", "slot", "source_id", "start", "doc_id", "first_word", "words", "turn")
 
 
+def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The texts of a mix, with the columns of ``docs``: a row for each turn in which a document is taken.
+
+    A document taken as a whole keeps its text; of one taken in part, the row has the parts in order, with the white space
+    before each word. ``n_chars`` is set to the new length. Rows that repeat a doc_id share one text, and rows
+    without a doc_id are left out.
+    """
+    _, spans = mix_sources(docs, mix)
+    parts = spans.groupBy("source_id", "start", "doc_id", "turn").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_parts"), F.sum("words").alias("_taken"))
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    cut = F.array_join(F.flatten(F.transform("_parts", lambda part: F.slice(
+        F.col("_words"), (part["first_word"] + 1).cast("int"), part["words"].cast("int")))), "")
+    taken = (docs.dropDuplicates(["doc_id"]).join(parts.drop("source_id", "start", "turn"), "doc_id")
+             .withColumn("_whole", F.col("_taken") == word_count(F.col("text")))
+             .withColumn("_words", F.when(~F.col("_whole"), words))
+             .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut)))
+    return taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
 def words_taken(docs: DataFrame, mix: Mix) -> DataFrame:
     """doc_id, size, source_size, target and taken, the words the mix takes of the document, for every document."""
     placed, spans = mix_sources(docs, mix)

@@ -64,6 +64,19 @@ def fit_quality(features: DataFrame, labels: DataFrame, most_rows: int) -> Addit
     return AdditiveModel().fit(sample[list(FEATURES)].to_numpy(), sample["quality"].to_numpy())
 
 
+def accepted(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``threshold`` or more.
+
+    The model is that of ``score_quality``. Texts are read twice, to learn and to score, and never shuffled.
+    """
+    model = fit_quality(stage(with_features(docs), "quality-features"), labels, most_rows)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([text_features(t or "") for t in texts]).reshape(-1, len(FEATURES))))
+    return docs.filter(score(F.col("text")) >= threshold)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most_rows: int = 20_000) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on) for every document.
 
