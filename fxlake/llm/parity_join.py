@@ -7,9 +7,11 @@ alike enough differ in at most a ninth of their joint size, and a sketch has one
 segment must be equal. Sizes fall into bands with their own number of segments, and documents near the upper end of a
 band are sketched for the next one too.
 
-Documents that share a segment are chained in order of size, never paired all with all, and the chains join into
-families that hold every possible link. Within a family, equal sets are verified once; the others are compared in
-blocks of bounded size, where one matrix product gives all common counts and only a spanning set of links is returned.
+Documents that share a segment are chained in order of size, never paired all with all. A common passage can fill a
+segment of unlike documents, so neighbours in a chain stay together only if samples of their sets agree by a third; with
+32 samples, a pair that is alike enough fails this about once in a hundred million. What stays together is a family.
+Within it, equal sets are verified once; the others are compared in blocks of bounded size, where one matrix product
+gives all common counts and only a spanning set of links is returned.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ SMALL = 13
 FIRST_BAND = 11
 #: Sparse sketches are drawn several times, since a segment without shingles says nothing.
 SPARSE, DRAWS = 88, 3
+#: From this size on, segments with a single shingle are left out: dozens of fuller ones are equal in documents alike.
+DENSE = 256
+#: The lowest hashes of a set are a sample of it; compared with those of another set, a sample of their union.
+SAMPLES = 32
 #: Ids sent to every executor at most; beyond this the texts are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 #: Rows of one segment value that are sorted in one task.
@@ -63,17 +69,18 @@ def segment_keys(hashes: np.ndarray, band: int, draw: int) -> np.ndarray:
     drawn = np.sort(scrambled(hashes + np.uint64(draw))) if draw else hashes
     numbers = ((drawn >> np.uint64(32)) * segments) >> np.uint64(32)
     starts = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]]))
-    content = np.bitwise_xor.reduceat(drawn, starts)
-    return scrambled(content + (numbers[starts] << np.uint64(16)) + np.uint64(band * DRAWS + draw + 1))
+    keys = scrambled(np.bitwise_xor.reduceat(drawn, starts) + (numbers[starts] << np.uint64(16))
+                     + np.uint64(band * DRAWS + draw + 1))
+    return keys if len(hashes) < DENSE else keys[np.diff(starts, append=len(drawn)) > 1]
 
 
 def small_keys(hashes: np.ndarray) -> np.ndarray:
-    """Keys of a small set and of the set without each of its shingles.
+    """Keys of a small set and, from five shingles on, of the set without each of them.
 
-    Two sets of at most 13 that are alike enough differ in two shingles at most, so they share a key.
+    Two sets of at most 13 that are alike enough differ in two shingles at most, and are equal below five: they share a key.
     """
     whole = np.bitwise_xor.reduce(hashes)
-    return scrambled(np.concatenate([[whole], whole ^ hashes]))
+    return scrambled(np.concatenate([[whole], whole ^ hashes[:len(hashes) * (len(hashes) > 4)]]))
 
 
 def sketch_keys(hashes: np.ndarray) -> np.ndarray:
@@ -129,14 +136,32 @@ def candidate_pairs(docs: DataFrame) -> DataFrame:
     return stage(within.unionByName(chained(ends, ["key"]).select("a", "b")).distinct(), "candidate-pairs")
 
 
+def chosen_sets(docs: DataFrame, ids: DataFrame, columns: str, describe) -> DataFrame:
+    """``per_document`` for the documents in ``ids`` (doc_id), which are broadcast up to BROADCAST_IDS."""
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return per_document(docs.join(ids, "doc_id"), columns, describe)
+
+
+def likely(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose samples have a third or more in common; sets within the sample size are exact."""
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
+    samples = stage(chosen_sets(docs, ids, "least array<long>", lambda s: (s[:SAMPLES].view(np.int64),)), "set-samples")
+    for side in ("a", "b"):
+        pairs = pairs.join(samples.withColumnsRenamed({"doc_id": side, "least": f"least_{side}"}), side)
+    # The hashes are unsigned: flipping the sign bit sorts them as such.
+    joint = F.transform(F.array_union("least_a", "least_b"), lambda h: h.bitwiseXOR(F.lit(-1 << 63)))
+    joint = F.transform(F.slice(F.array_sort(joint), 1, SAMPLES), lambda h: h.bitwiseXOR(F.lit(-1 << 63)))
+    common = F.size(F.array_intersect(F.array_intersect("least_a", "least_b"), joint))
+    return pairs.filter(common * 3 >= F.size(joint)).select("a", "b")
+
+
 def described(docs: DataFrame, families: DataFrame) -> DataFrame:
     """doc_id, family, size, two checksums of the shingle set and the set of every document in a family."""
-    chosen = F.broadcast(families) if families.count() <= BROADCAST_IDS else families
-
     def describe(found: np.ndarray) -> tuple:
         return len(found), *(int(f(found).view(np.int64)) for f in (np.bitwise_xor.reduce, np.add.reduce)), found.view(np.int64)
-    sets = per_document(docs.join(chosen.select(F.col("node").alias("doc_id")), "doc_id"),
-                        "size long, odd long, total long, shingles array<long>", describe)
+    sets = chosen_sets(docs, families.select(F.col("node").alias("doc_id")),
+                       "size long, odd long, total long, shingles array<long>", describe)
     return stage(sets.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"),
                  "family-sets")
 
@@ -192,7 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     least 80 times their joint ones. Rows without doc_id or words link with nothing; rows that repeat a doc_id with the same
     text are one document. Comparing a family of near copies takes the square of its distinct sets, in matrix products.
     """
-    sets = described(docs, components(candidate_pairs(docs)))
+    sets = described(docs, components(likely(candidate_pairs(docs), docs)))
     same = ["family", "size", "odd", "total"]
     leaders = stage(sets.groupBy(*same).agg(F.min("doc_id").alias("leader")), "distinct-sets")
     copies = sets.select("doc_id", *same).join(leaders, same).filter("doc_id <> leader").select(
