@@ -101,6 +101,12 @@ def is_late(today: dt.date, days: int = LATE_DAYS) -> Column:
 
 
 def first_per_code(items: Column) -> Column:
-    """Items whose currency code (exact text, nulls one group) has no earlier item in the array."""
-    return F.filter(items, lambda x, i: ~F.exists(
-        F.slice(items, 1, i), lambda y: y["currency_code"].eqNullSafe(x["currency_code"])))
+    """Items whose currency code (exact text, nulls one group) has no earlier item in the array.
+
+    Only the different codes are looked up, each up to its first place, so a long document costs little more than a short one.
+    """
+    codes = F.transform(items, lambda x: F.coalesce(x["currency_code"], F.lit("\0")))
+    # The one-element array names the codes, so that they are taken from the items once.
+    first = F.transform(F.array(codes), lambda known: F.array_sort(
+        F.transform(F.array_distinct(known), lambda code: F.array_position(known, code))))
+    return F.transform(F.element_at(first, 1), lambda place: F.element_at(items, place.cast("int")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.rate_math import (
@@ -202,7 +202,6 @@ def paginate(df: DataFrame, order, page: int, size: int) -> DataFrame:
         raise ValueError("page must be >= 1 and size between 1 and 100")
     rows = df.orderBy(*order).offset((page - 1) * size).limit(size)
     # The page holds at most 100 rows, so numbering it in one partition is bounded.
-    from pyspark.sql import Window
     rows = rows.withColumn("page_pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
     totals = df.agg(F.count(F.lit(1)).alias("total")).select(
         "total",
@@ -231,7 +230,6 @@ def previous_in_series(df: DataFrame, series: list[str], value: str, name: str)
     per-month summaries, so a series holding most of the table is spread over
     its months rather than one task.
     """
-    from pyspark.sql import Window
     order = ["valid_date", "rate_id"]
     df = df.withColumn("_chunk", F.trunc("valid_date", "month"))
     df = running_by_chunks(df, series, "_chunk", order, lasts={"_obs": F.struct(F.col(value).alias("v"))})
@@ -282,3 +280,36 @@ def pair_availability(rows: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("provider_code")), ",").alias("providers_list"),
         F.max("valid_date").alias("newest_date"),
         F.count(F.lit(1)).alias("rows"))
+
+
+# --- gaps ------------------------------------------------------------------------
+
+def weekday_number(day: Column) -> Column:
+    """Counts weekdays in order; Saturday and Sunday have the number of the Friday before."""
+    days = F.datediff(day, F.lit("1970-01-05").cast("date"))
+    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(4))
+
+
+def weekday_of(number: Column) -> Column:
+    """The date of a weekday number."""
+    return F.date_add(F.lit("1970-01-05").cast("date"), (F.floor(number / 5) * 7 + F.pmod(number, F.lit(5))).cast("int"))
+
+
+def rate_gaps(rows: DataFrame, series: list[str], today: dt.date) -> DataFrame:
+    """Longest runs of weekdays without a rate, from a series' first valid_date to ``today``.
+
+    Output: the series columns, gap_start, gap_end, missing_days, is_open (the gap reaches today). Rates dated on a
+    weekend fill no day. A series has a row per day at most, so its window is bounded by the calendar.
+    """
+    number = weekday_number(F.col("valid_date"))
+    until = weekday_number(F.lit(today)) + 1
+    days = rows.filter(F.col("valid_date") <= F.lit(today)).select(*series, "valid_date").distinct()
+    in_order = Window.partitionBy(*series).orderBy("valid_date")
+    # A first rate on a weekend opens the series with the Monday after.
+    known = (days.withColumns({"number": number, "first": F.row_number().over(in_order) == 1})
+             .filter(F.col("first") | (F.weekday("valid_date") < 5)))
+    following = F.coalesce(F.lead("number").over(in_order), until)
+    gaps = known.withColumn("following", following).filter("following > number + 1")
+    return gaps.select(*series, weekday_of(F.col("number") + 1).alias("gap_start"), weekday_of(F.col("following") - 1).alias("gap_end"),
+                       (F.col("following") - F.col("number") - 1).cast("int").alias("missing_days"),
+                       (F.col("following") == until).alias("is_open"))

@@ -121,10 +121,10 @@ def rebuild_provider_health(spark: SparkSession, root: str, out: str | None = No
 
 
 def group_monitoring(spark: SparkSession, root: str, as_of: str | None = None, n: int = 50) -> DataFrame:
-    """Recent fetch activity nested by provider and by status, and providers by health status."""
+    """Recent failed fetches nested by provider and by status, and providers by health status."""
     t = Tables(spark, root)
     clock = resolve_as_of(spark, as_of)
-    act = H.recent_fetch_activity(t.fetch_log, t.provider_dim, t.app_account, n)
+    act = H.recent_fetch_activity(t.fetch_log, t.provider_dim, t.app_account, n, failed_only=True)
     by_provider = act.groupBy(F.col("provider_code").alias("group_key")).agg(
         F.array_sort(F.collect_list(F.col("fetch_id").cast("string"))).alias("members"))
     by_status = act.groupBy(F.col("status").alias("group_key")).agg(

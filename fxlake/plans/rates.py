@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fxlake.functions import rate_math as RM
 from fxlake.operators import rates as R
+from fxlake.operators.upsert import by_codes
 from fxlake.operators.common import with_one_row
 from fxlake.plans.clock import resolve_as_of
 from fxlake.sources.tables import Tables
@@ -66,6 +67,14 @@ def rate_history(spark: SparkSession, root: str, source: str = "EUR", target: st
     return R.rate_history(_rows(spark, root), source, target, start, end, provider_code)
 
 
+def find_rate_gaps(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every stretch of weekdays for which an active provider's pair has no rate, for a backfill to fill."""
+    t = Tables(spark, root)
+    rows = by_codes(t.rate_fact.filter("base_currency_id <> target_currency_id"), t.provider_dim.filter("is_active"),
+                    t.currency_dim)
+    return R.rate_gaps(rows, ["provider_code", "base_code", "target_code"], resolve_as_of(spark, as_of).date())
+
+
 def search_rates(spark: SparkSession, root: str, as_of: str | None = None, target: str = "USD",
                  start: str = "2025-01-01", min_rate: str = "0.5", max_rate: str = "2",
                  page: int = 1, size: int = 100) -> DataFrame:

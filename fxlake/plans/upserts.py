@@ -7,11 +7,9 @@ Two loaders share one merge:
   its newest quote, defers batches whose (provider, date) was written in the
   last two hours, and applies the rest latest-fetched first-to-last.
 
-With ``write`` the upserted table goes to a month-partitioned copy of the
-rate table under the run folder: every month a batch touches is merged,
-staged to its own folder and then swapped in with a dynamic partition
-overwrite, so untouched months are neither read by the merge nor rewritten,
-and no path is overwritten while it is being read.
+Loads into the same folder build on one another (``fxlake.sources.store``): every month a load touches is merged
+once, staged to its own folder and then swapped in with a dynamic partition overwrite, so untouched months are
+neither read by the merge nor rewritten, and no path is overwritten while it is being read.
 """
 
 from __future__ import annotations
@@ -25,11 +23,12 @@ from pyspark.sql import functions as F
 from fxlake.operators import batches as B
 from fxlake.operators import feeds as FD
 from fxlake.operators import upsert as U
-from fxlake.functions.providers import DISABLE_STREAK, QUARANTINE_STREAK
+from fxlake.functions.providers import QUARANTINE_STREAK
 from fxlake.operators.common import top_per_group, with_one_row
 from fxlake.plans.clock import resolve_as_of
 from fxlake.plans.health import rebuild_provider_health
 from fxlake.session import run_folder
+from fxlake.sources.store import RateStore, table_exists
 from fxlake.sources.tables import Tables
 
 DEFER_HOURS = 2
@@ -69,9 +68,9 @@ def drop_late_batches(spark: SparkSession, root: str, as_of: str | None = None)
     return b.select("batch_id", "late", F.when(F.col("late"), "skip").otherwise("keep").alias("action"))
 
 
-def skipped_count(late_report: DataFrame) -> DataFrame:
-    """One row: how many batches the late check skipped."""
-    return late_report.agg(F.count(F.when(F.col("late"), 1)).alias("skipped_batches"))
+def skipped_batch_count(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One row: how many submitted batches the late check skips."""
+    return drop_late_batches(spark, root, as_of).agg(F.count_if("late").alias("skipped"))
 
 
 def _accepted_items(checked: DataFrame) -> DataFrame:
@@ -93,105 +92,80 @@ def register_currencies(spark: SparkSession, root: str, as_of: str | None = None
 
 
 class Upsert:
-    """One run of the merge over the stored table, in memory or written."""
-
-    def __init__(self, spark: SparkSession, t: Tables, items: DataFrame, codes: DataFrame,
-                 as_of: dt.datetime):
-        self.spark, self.t, self.as_of = spark, t, as_of
-        self.items = items
-        self.currency = _registered(t, codes, as_of)
-        self.writes = U.keyed_writes(items, t.provider_dim, self.currency)
-        self.stored = U.known_rows(t.rate_fact, t.provider_dim, t.currency_dim)
-        self._merged = None
-        self._written = None
-        self._counts = None
-        self._months = None
-
-    def touched_months(self) -> list[str]:
-        """Months the writes fall in, found once per run. Bounded by the calendar, so
-        collecting them to the driver is safe at any table size."""
-        if self._months is None:
-            # The items' dates are enough: a month with no surviving write only passes through.
-            rows = self.items.select(U.month_of().alias("m")).distinct().collect()
-            self._months = sorted(r["m"] for r in rows)
-        return self._months
-
-    def merged(self) -> DataFrame:
-        if self._merged is None:
-            months = self.touched_months()
-            stored = self.stored.filter(U.month_of().isin(months))
-            self._merged = U.merge(stored, self.writes, self.as_of)
-        return self._merged
+    """One load: merges accepted items into the landed rate table, or into the store of ``folder``.
+
+    Without a folder nothing is written and the merge is part of the result's plan.
+    """
+
+    def __init__(self, spark: SparkSession, t: Tables, items: DataFrame, as_of: dt.datetime, folder: str | None = None):
+        self.spark, self.t, self.as_of, self.folder = spark, t, as_of, folder
+        # The items' dates are enough: a month with no surviving write only passes through. Months are
+        # bounded by the calendar, so the driver can hold them at any table size.
+        self.months = sorted(r["m"] for r in items.select(U.month_of().alias("m")).distinct().collect())
+        self.store = RateStore(spark, t, folder) if folder else None
+        codes = items.select(F.col("currency_code").alias("code"))
+        if self.store:
+            self.store.create()
+            known, above, stored = self.store.currency(), self.store.highest_used_id(), self.store.rates()
+        else:
+            known, above = t.currency_dim, 0
+            stored = U.known_rows(t.rate_fact, t.provider_dim, t.currency_dim).withColumn("valid_month", U.month_of())
+            if self.months:
+                last = dt.date.fromisoformat(f"{self.months[-1]}-01") + dt.timedelta(days=31)
+                self.span = F.col("valid_date").between(dt.date.fromisoformat(f"{self.months[0]}-01"), last)
+        self.currency = U.register_codes(known, codes, as_of, above)
+        self.stored = stored
+        touched = stored.filter(F.col("valid_month").isin(self.months))
+        if self.months and not self.store:
+            touched = touched.filter(self.span)
+        if self.store:
+            self.add_codes()
+        self.merged = U.merge(touched, U.keyed_writes(items, t.provider_dim, self.currency), as_of)
+        if self.store:
+            self.save()
+
+    def add_codes(self) -> None:
+        """Appends new codes before any rate refers to them, and reads them back with their ids."""
+        self.currency.filter("is_new").drop("is_new").write.mode("append").parquet(self.store.codes_path)
+        self.currency = self.store.currency()
+
+    def save(self) -> None:
+        """Writes the merge once, then swaps its months in; actions and counts are read from what was written."""
+        staged = os.path.join(run_folder(self.spark, "stage"), "merged")
+        self.merged.write.parquet(staged)
+        self.merged = self.spark.read.schema(self.merged.schema).parquet(staged)
+        final = self.merged.filter("final").select(*U.STORED).withColumn("valid_month", U.month_of())
+        if self.months:
+            self.store.replace_months(final)
 
     def table(self) -> DataFrame:
         """The whole table afterwards by codes, with the action of each final row."""
-        months = self.touched_months()
-        if self._written is not None:
-            store, staged = self._written
-            untouched = self.spark.read.parquet(store).filter(~F.col("valid_month").isin(months))
-            untouched = untouched.withColumn("final_action", F.lit("none"))
-            final = self.spark.read.parquet(staged)
-        else:
-            untouched = self.stored.filter(~U.month_of().isin(months)).withColumn("final_action", F.lit("none"))
-            final = self.merged().filter("final")
+        untouched = self.stored.filter(~F.col("valid_month").isin(self.months)).withColumn("final_action", F.lit("none"))
         # Untouched months are neither merged nor rewritten; a natural key stored more than once
         # there still reads as its newest row (created, then rate_id), as merged keys do.
         untouched = top_per_group(untouched.select(*U.STORED, "final_action"), U.KEY, ["created", "rate_id"])
-        rows = untouched.unionByName(final.select(*U.STORED, "final_action"))
+        rows = untouched.unionByName(self.merged.filter("final").select(*U.STORED, "final_action"))
         out = U.by_codes(rows, self.t.provider_dim, self.currency)
         return out.select(*U.OUTPUT, F.col("final_action").alias("action"))
 
     def counts(self) -> DataFrame:
-        if self._counts is not None:
-            return self.spark.read.parquet(self._counts)
-        return U.batch_counts(self.merged())
-
-    def write(self, folder: str) -> str:
-        """Write the table as month partitions under ``folder``; only touched months are replaced.
-
-        The first run copies the stored rows in; later runs with the same
-        folder only stage and swap the months their batches touch. The
-        merged months and the per-batch counts are staged before the swap,
-        so nothing reads a partition while it is being replaced.
-        """
-        store = os.path.join(folder, "rate_fact")
-        months = self.touched_months()
-        if not os.path.exists(store):
-            (self.stored.withColumn("valid_month", U.month_of())
-             .write.mode("overwrite").partitionBy("valid_month").parquet(store))
-            self.stored = self.spark.read.parquet(store).drop("valid_month").select(*U.STORED)
-            self._merged = None
-        stage = run_folder(self.spark, "stage")
-        staged, counts = os.path.join(stage, "final"), os.path.join(stage, "counts")
-        final = self.merged().filter("final").select(*U.STORED, "final_action")
-        final.withColumn("valid_month", U.month_of()).write.mode("overwrite").partitionBy(
-            "valid_month").parquet(staged)
-        U.batch_counts(self.merged()).write.mode("overwrite").parquet(counts)
-        (self.spark.read.parquet(staged).drop("final_action").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("valid_month").parquet(store))
-        new_codes = self.currency.filter("is_new").drop("is_new")
-        new_codes.write.mode("append").parquet(os.path.join(folder, "currency_dim_added"))
-        self._written, self._counts = (store, staged), counts
-        return store
-
-
-def _batch_upsert(spark: SparkSession, root: str, as_of: str | None):
+        return U.batch_counts(self.merged)
+
+
+def _batch_upsert(spark: SparkSession, root: str, as_of: str | None, folder: str | None = None):
     t = Tables(spark, root)
     clock = resolve_as_of(spark, as_of)
     checked = checked_batches(t, clock)
     items = _accepted_items(checked).withColumn("_order", F.col("batch_id"))
-    codes = B.explode_items(checked.filter(F.col("valid") & ~F.col("late"))).select(
-        F.col("currency_code").alias("code"))
-    return t, clock, checked, Upsert(spark, t, items, codes, clock)
+    return t, clock, checked, Upsert(spark, t, items, clock, folder)
 
 
-def upsert_rates(spark: SparkSession, root: str, as_of: str | None = None, write: bool = False,
+def upsert_rates(spark: SparkSession, root: str, as_of: str | None = None, write: bool = True,
                  folder: str | None = None) -> DataFrame:
     """The whole rate table after applying every accepted batch, with the action per key."""
-    _, _, _, up = _batch_upsert(spark, root, as_of)
     if write:
-        up.write(folder or run_folder(spark, "upsert_rates"))
-    return up.table()
+        folder = folder or run_folder(spark, "upsert_rates")
+    return _batch_upsert(spark, root, as_of, folder if write else None)[3].table()
 
 
 def batch_summary(checked: DataFrame, counts: DataFrame) -> DataFrame:
@@ -202,7 +176,7 @@ def batch_summary(checked: DataFrame, counts: DataFrame) -> DataFrame:
     ok = status == "Success"
     ins = F.when(ok, F.coalesce("inserted", F.lit(0))).otherwise(0)
     upd = F.when(ok, F.coalesce("updated", F.lit(0))).otherwise(0)
-    total = F.when(ok, F.col("_total")).otherwise(0)
+    total = F.col("_total")
     return out.select("batch_id", status.alias("status"), total.cast("int").alias("total"),
                       ins.cast("int").alias("inserted"), upd.cast("int").alias("updated"),
                       (ins + upd).cast("int").alias("processed"), (total - ins - upd).cast("int").alias("skipped"),
@@ -220,20 +194,20 @@ def rejected_batch_errors(checked: DataFrame, as_of: dt.datetime) -> DataFrame:
     return checked.filter(~F.col("valid")).select(
         F.lit("Error").alias("severity"), F.lit("UpsertProcedure").alias("source"),
         F.concat(F.lit("Batch "), F.col("batch_id").cast("string"), F.lit(" rejected: "),
-                 F.array_join("fields", ", ")).alias("message"),
+                 F.array_join("fields", ",")).alias("message"),
         F.lit(as_of).cast("timestamp").alias("logged_at"), F.col("batch_id").cast("bigint").alias("ref_id"))
 
 
 def bulk_upsert_rate_batches(spark: SparkSession, root: str, as_of: str | None = None,
                              write: bool = True, folder: str | None = None) -> DataFrame:
     """Apply all submitted batches; write the table, new codes and error rows; return the summary."""
-    t, clock, checked, up = _batch_upsert(spark, root, as_of)
+    if write:
+        folder = folder or run_folder(spark, "bulk_upsert_rate_batches")
+    t, clock, checked, up = _batch_upsert(spark, root, as_of, folder if write else None)
     summary = batch_summary(checked, up.counts())
     if not write:
         return summary
-    folder = folder or run_folder(spark, "bulk_upsert_rate_batches")
-    up.write(folder)
-    new_errors = with_error_ids(rejected_batch_errors(checked, clock), t.error_log)
+    new_errors = with_error_ids(rejected_batch_errors(checked.filter(~F.col("late")), clock), t.error_log)
     new_errors.write.mode("append").parquet(os.path.join(folder, "error_log_added"))
     summary.write.mode("overwrite").parquet(os.path.join(folder, "summary"))
     return spark.read.parquet(os.path.join(folder, "summary"))
@@ -246,19 +220,25 @@ def with_error_ids(rows: DataFrame, error_log: DataFrame) -> DataFrame:
         "error_id", F.col("_top") + 1 + F.monotonically_increasing_id()).drop("_top")
 
 
-def append_errors(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """New error rows: one per rejected batch and one per provider disabled by its failure streak."""
+def append_errors(spark: SparkSession, root: str, as_of: str | None = None, folder: str | None = None) -> DataFrame:
+    """Appends an Error row per rejected batch and a Critical row per provider that its failures once disabled.
+
+    The rows go to ``error_log_added`` below ``folder`` and are returned. A provider that has recovered since it
+    reached the limit still gets its row.
+    """
     t = Tables(spark, root)
     clock = resolve_as_of(spark, as_of)
     batch_rows = rejected_batch_errors(checked_batches(t, clock), clock)
     streaks = rebuild_provider_health(spark, root, write=False)
-    disabled = streaks.filter(F.col("consecutive_failures") >= DISABLE_STREAK).join(
+    disabled = streaks.filter("disabled").join(
         t.provider_dim.select("provider_id", "code"), "provider_id")
     provider_rows = disabled.select(
         F.lit("Critical").alias("severity"), F.lit("ProviderMonitor").alias("source"),
         F.concat(F.lit("Provider "), F.col("code"), F.lit(" auto-disabled")).alias("message"),
         F.lit(clock).cast("timestamp").alias("logged_at"), F.col("provider_id").cast("bigint").alias("ref_id"))
-    return batch_rows.unionByName(provider_rows)
+    added = os.path.join(folder or run_folder(spark, "append_errors"), "error_log_added")
+    with_error_ids(batch_rows.unionByName(provider_rows), t.error_log).write.mode("append").parquet(added)
+    return spark.read.parquet(added).select(*batch_rows.columns)
 
 
 # --- landed feed documents --------------------------------------------------------
@@ -289,39 +269,33 @@ def feed_batches(t: Tables, as_of: dt.datetime, docs: DataFrame | None = None) -
     return b
 
 
-def _recently_written(t: Tables, batches: DataFrame, as_of: dt.datetime, hours: int) -> DataFrame:
-    """(provider_id, valid_date) pairs of the batches whose stored rows changed within ``hours``."""
+def _recently_written(t: Tables, batches: DataFrame, stored: DataFrame, as_of: dt.datetime, hours: int) -> DataFrame:
+    """(provider_id, valid_date) pairs of the batches whose stored rows changed later than ``hours`` before."""
     keys = batches.select("provider_id", "valid_date").distinct()
-    lo = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp")
-    hi = F.lit(as_of).cast("timestamp")
-    touched = t.rate_fact.join(keys, ["provider_id", "valid_date"], "left_semi").groupBy(
+    touched = stored.join(keys, ["provider_id", "valid_date"], "left_semi").groupBy(
         "provider_id", "valid_date").agg(F.max(F.coalesce("modified", "created")).alias("_last"))
-    return touched.filter((F.col("_last") >= lo) & (F.col("_last") <= hi)).select(
-        "provider_id", "valid_date", F.lit(True).alias("deferred"))
+    limit = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp")
+    return touched.filter(F.col("_last") > limit).select("provider_id", "valid_date", F.lit(True).alias("deferred"))
 
 
-def _feed_upsert(spark: SparkSession, root: str, as_of: str | None, defer: bool, stage: str | None = None):
-    """The checked document batches and their upsert. With ``stage``, the parsed and checked
-    batches are written there once and read back, so the writes that follow do not parse the
-    documents again (the lineage is cut at a table in the shared run folder)."""
-    t = Tables(spark, root)
-    clock = resolve_as_of(spark, as_of)
-    b = feed_batches(t, clock)
-    if defer:
-        b = b.join(_recently_written(t, b.filter("valid AND NOT late"), clock, DEFER_HOURS),
-                   ["provider_id", "valid_date"], "left")
-    else:
-        b = b.withColumn("deferred", F.lit(None).cast("boolean"))
-    b = b.withColumn("deferred", F.coalesce("deferred", F.lit(False)))
-    if stage is not None:
-        b.write.mode("overwrite").parquet(os.path.join(stage, "batches"))
-        b = spark.read.parquet(os.path.join(stage, "batches"))
+def checked_documents(t: Tables, clock: dt.datetime, defer: bool, docs: DataFrame | None = None,
+                      stored: DataFrame | None = None) -> DataFrame:
+    """One validated batch per document, with ``deferred`` set where its rates were written lately."""
+    b = feed_batches(t, clock, docs)
+    if not defer:
+        return b.withColumn("deferred", F.lit(False))
+    recent = _recently_written(t, b.filter("valid_date is not null"), t.rate_fact if stored is None else stored,
+                               clock, DEFER_HOURS)
+    return b.join(recent, ["provider_id", "valid_date"], "left").withColumn(
+        "deferred", F.coalesce("deferred", F.lit(False)))
+
+
+def _feed_upsert(spark: SparkSession, t: Tables, b: DataFrame, clock: dt.datetime, folder: str | None) -> Upsert:
+    """Merges the documents that pass; among documents of one key the latest fetched wins."""
     applied = b.filter(F.col("valid") & ~F.col("late") & ~F.col("deferred"))
     items = B.explode_items(applied.withColumn("items", B.first_per_code(F.col("items"))))
-    items = items.join(applied.select("batch_id", F.struct("fetched_at", "batch_id").alias("_order")),
-                       "batch_id")
-    codes = items.select(F.col("currency_code").alias("code"))
-    return t, clock, b, Upsert(spark, t, items, codes, clock)
+    items = items.join(applied.select("batch_id", F.struct("fetched_at", "batch_id").alias("_order")), "batch_id")
+    return Upsert(spark, t, items, clock, folder)
 
 
 def fetch_rows(batches: DataFrame, counts: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -340,46 +314,77 @@ def fetch_rows(batches: DataFrame, counts: DataFrame, as_of: dt.datetime) -> Dat
                     F.when(done, F.lit(0)).cast("int").alias("duration_ms"))
 
 
-def _run_feeds(spark: SparkSession, root: str, as_of: str | None, defer: bool, write: bool,
-               folder: str | None, job: str) -> DataFrame:
-    if write:
-        folder = folder or run_folder(spark, job)
-    t, clock, b, up = _feed_upsert(spark, root, as_of, defer, os.path.join(folder, "checked") if write else None)
-    if write:
-        up.write(folder)
-        fetch_rows(b, up.counts(), clock).write.mode("append").parquet(os.path.join(folder, "fetch_log_added"))
-        errors = b.filter(~F.col("valid")).select(
-            F.lit("Error").alias("severity"), F.lit("FeedLoader").alias("source"),
-            F.concat(F.lit("Document "), F.col("batch_id").cast("string"), F.lit(" rejected: "),
-                     F.coalesce("parse_reason", F.array_join("fields", ", "))).alias("message"),
-            F.lit(clock).cast("timestamp").alias("logged_at"), F.col("batch_id").alias("ref_id"))
-        with_error_ids(errors, t.error_log).write.mode("append").parquet(os.path.join(folder, "error_log_added"))
-        if defer:
-            b.filter("deferred").select("batch_id", "provider_id", "valid_date").write.mode("overwrite").parquet(
-                os.path.join(folder, "deferred"))
-        batch_summary(b.withColumn("late", F.col("late") | F.col("deferred")), up.counts()).write.mode(
-            "overwrite").parquet(os.path.join(folder, "summary"))
-    return up.table().drop("action")
-
-
-def ingest_latest_feeds(spark: SparkSession, root: str, as_of: str | None = None, write: bool = True,
-                        folder: str | None = None) -> DataFrame:
+def load_documents(spark: SparkSession, root: str, clock: dt.datetime, defer: bool, folder: str,
+                   docs: DataFrame | None = None) -> Upsert:
+    """One load of landed documents into the store of ``folder``, with its log, error and summary rows.
+
+    The parsed and checked batches are written once and read back, so the steps that follow don't parse again.
+    """
+    t = Tables(spark, root)
+    store = RateStore(spark, t, folder)
+    store.create()
+    checked = os.path.join(run_folder(spark, "stage"), "documents")
+    checked_documents(t, clock, defer, docs, store.rates()).write.parquet(checked)
+    b = spark.read.parquet(checked)
+    up = _feed_upsert(spark, t, b, clock, folder)
+    fetch_rows(b, up.counts(), clock).write.mode("append").parquet(os.path.join(folder, "fetch_log_added"))
+    errors = b.filter(F.col("valid_date").isNull() | ~F.col("valid")).filter("not late and not deferred").select(
+        F.lit("Error").alias("severity"), F.lit("FeedLoader").alias("source"),
+        F.concat(F.lit("Document "), F.col("batch_id").cast("string"), F.lit(" rejected: "),
+                 F.coalesce("parse_reason", F.array_join("fields", ","))).alias("message"),
+        F.lit(clock).cast("timestamp").alias("logged_at"), F.col("batch_id").alias("ref_id"))
+    with_error_ids(errors, t.error_log).write.mode("append").parquet(os.path.join(folder, "error_log_added"))
+    if defer:
+        b.filter("deferred").select(F.col("batch_id").alias("doc_id"), "provider_code", "valid_date").write.mode(
+            "overwrite").parquet(os.path.join(folder, "deferred"))
+    batch_summary(b.withColumn("late", F.col("late") | F.col("deferred")), up.counts()).write.mode(
+        "overwrite").parquet(os.path.join(folder, "summary"))
+    return up
+
+
+def logged_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fetch log rows of all loads of ``folder``; a document that was deferred counts as its retry ended."""
+    rows = spark.read.parquet(os.path.join(folder, "fetch_log_added"))
+    ended = (F.col("status") != "Running").cast("int")
+    return top_per_group(rows.withColumn("_ended", ended), ["doc_id"], ["_ended", "fetch_started"], rows.columns).select(
+        rows.columns)
+
+
+def ingest_latest_feeds(spark: SparkSession, root: str, as_of: str | None = None, folder: str | None = None) -> DataFrame:
     """The daily load: the whole rate table after applying every landed document not deferred."""
-    return _run_feeds(spark, root, as_of, True, write, folder, "ingest_latest_feeds")
+    folder = folder or run_folder(spark, "ingest_latest_feeds")
+    return load_documents(spark, root, resolve_as_of(spark, as_of), True, folder).table().drop("action")
+
 
+def deferred_feed_batches(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The documents that the daily load puts off because their provider's rates of that date were just written."""
+    deferred = checked_documents(Tables(spark, root), resolve_as_of(spark, as_of), True).filter("deferred")
+    return deferred.select(F.col("batch_id").alias("doc_id"), "provider_code", "valid_date")
 
-def retry_deferred_batches(spark: SparkSession, root: str, as_of: str | None = None, write: bool = True,
-                           folder: str | None = None) -> DataFrame:
-    """The daily load followed by the retry of its deferred documents, without the recency check.
 
-    The merge is order-independent per key (latest fetched document wins),
-    so applying the deferred documents after the others yields the table
-    of one load without deferral.
+def retry_deferred_batches(spark: SparkSession, root: str, as_of: str | None = None, folder: str | None = None) -> DataFrame:
+    """The retry run: applies exactly the documents that the daily load of ``folder`` put off, and completes their log.
+
+    Without such a load in ``folder``, it runs first. The deferral goes by provider and date, so documents that
+    write the same keys are put off together and the retry leaves the table of one load without deferral.
     """
-    return _run_feeds(spark, root, as_of, False, write, folder, "retry_deferred_batches")
+    folder = folder or run_folder(spark, "retry_deferred_batches")
+    clock = resolve_as_of(spark, as_of)
+    waiting = os.path.join(folder, "deferred")
+    if not table_exists(spark, waiting):
+        load_documents(spark, root, clock, True, folder)
+    docs = Tables(spark, root).feed_doc.join(spark.read.parquet(waiting).select("doc_id"), "doc_id", "left_semi")
+    return load_documents(spark, root, clock, False, folder, docs).table().drop("action")
 
 
-def ingest_history_feeds(spark: SparkSession, root: str, as_of: str | None = None, write: bool = True,
+def load_batches_then_feeds(spark: SparkSession, root: str, as_of: str | None = None, folder: str | None = None) -> DataFrame:
+    """Two loads in a row into one store: the submitted batches, then every landed document."""
+    folder = folder or run_folder(spark, "load_batches_then_feeds")
+    bulk_upsert_rate_batches(spark, root, as_of, folder=folder)
+    return load_documents(spark, root, resolve_as_of(spark, as_of), False, folder).table().drop("action")
+
+
+def ingest_history_feeds(spark: SparkSession, root: str, as_of: str | None = None,
                          folder: str | None = None) -> DataFrame:
     """Backfill: every quote of active providers' documents, one batch per (provider, date)."""
     t = Tables(spark, root)
@@ -402,14 +407,12 @@ def ingest_history_feeds(spark: SparkSession, root: str, as_of: str | None = Non
     applied = b.filter(F.col("valid") & ~F.col("late"))
     items = B.explode_items(applied.withColumn("items", B.first_per_code(F.col("items")))).withColumn(
         "_order", F.col("batch_id"))
-    up = Upsert(spark, t, items, items.select(F.col("currency_code").alias("code")), clock)
-    counts = up.counts()
-    if write:
-        up.write(folder or run_folder(spark, "ingest_history_feeds"))
+    folder = folder or run_folder(spark, "ingest_history_feeds")
+    counts = Upsert(spark, t, items, clock, folder).counts()
     per = b.join(counts, "batch_id", "left").withColumn(
         "_failed", ~F.col("valid")).withColumn(
-        "_msg", F.when(~F.col("valid"), F.concat(F.date_format("valid_date", "yyyy-MM-dd"), F.lit(": "),
-                                                 F.array_join("fields", ", "))))
+        "_msg", F.when(~F.col("valid"), F.concat(F.lit("Date "), F.date_format("valid_date", "yyyy-MM-dd"),
+                                                 F.lit(": "), F.array_join("fields", ","))))
     agg = per.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("batches"), F.count(F.when(F.col("_failed"), 1)).alias("failed_batches"),
         F.sum(F.coalesce("inserted", F.lit(0))).cast("bigint").alias("inserted"),
@@ -422,11 +425,20 @@ def ingest_history_feeds(spark: SparkSession, root: str, as_of: str | None = Non
     status = F.when(failed == 0, "Success").when(wrote, "PartialSuccess").otherwise("Failed")
     errs = F.when(F.size(F.coalesce("_errs", F.array())) > 0,
                   F.array_join(F.transform("_errs", lambda e: e["_msg"]), "; "))
-    return out.select("provider_code", status.alias("status"),
+    out = out.select("provider_id", "provider_code", status.alias("status"),
                       F.coalesce("batches", F.lit(0)).cast("bigint").alias("batches"),
                       failed.cast("bigint").alias("failed_batches"),
                       F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
                       F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"), errs.alias("errors"))
+    now = F.lit(clock).cast("timestamp")
+    out.select("provider_id", now.alias("fetch_started"), now.alias("fetch_completed"), "status",
+               F.col("inserted").alias("rates_imported"), F.col("updated").alias("rates_updated"),
+               F.col("errors").alias("error_message")).write.mode("append").parquet(os.path.join(folder, "backfill_log_added"))
+    failed_rows = per.filter("_failed").select(
+        F.lit("Error").alias("severity"), F.lit("HistoryLoader").alias("source"), F.col("_msg").alias("message"),
+        now.alias("logged_at"), F.col("provider_id").alias("ref_id"))
+    with_error_ids(failed_rows, t.error_log).write.mode("append").parquet(os.path.join(folder, "error_log_added"))
+    return out.drop("provider_id")
 
 
 def daily_refresh_and_notify(spark: SparkSession, root: str, as_of: str | None = None,
@@ -442,15 +454,12 @@ def daily_refresh_and_notify(spark: SparkSession, root: str, as_of: str | None =
     folder = folder or run_folder(spark, "daily_refresh_and_notify")
     clock = resolve_as_of(spark, as_of)
     t = Tables(spark, root)
-    _run_feeds(spark, root, as_of, True, True, folder, "daily_refresh_and_notify")
-    store = spark.read.parquet(os.path.join(folder, "rate_fact")).drop("valid_month")
-    added_codes = os.path.join(folder, "currency_dim_added")
-    currency = t.currency_dim.select("currency_id", "code", "created")
-    if os.path.exists(added_codes):
-        currency = currency.unionByName(spark.read.parquet(added_codes).select("currency_id", "code", "created"))
-    log_cols = t.fetch_log.columns
-    new_log = spark.read.parquet(os.path.join(folder, "fetch_log_added")).withColumnRenamed("doc_id", "fetch_id")
-    log = t.fetch_log.unionByName(new_log.select(*log_cols))
+    load_documents(spark, root, clock, True, folder)
+    loaded = RateStore(spark, t, folder)
+    store, currency = loaded.rates().drop("valid_month"), loaded.currency()
+    top = t.fetch_log.agg(F.coalesce(F.max("fetch_id"), F.lit(0)).alias("_top"))
+    new_log = with_one_row(logged_fetches(spark, folder), top).withColumn("fetch_id", F.col("_top") + F.col("doc_id") + 1)
+    log = t.fetch_log.unionByName(new_log.select(*t.fetch_log.columns))
     rebuilt = H.rebuild_provider_health(log, t.provider_dim)
     rebuilt.write.mode("overwrite").parquet(os.path.join(folder, "provider_health"))
     provider = H.apply_rebuilt_health(t.provider_dim, spark.read.parquet(os.path.join(folder, "provider_health")))
@@ -614,11 +623,11 @@ summary AS (
          b.items, coalesce(c.inserted, 0) AS inserted, coalesce(c.updated, 0) AS updated
   FROM batches b LEFT JOIN counts c USING (batch_id))
 SELECT batch_id, status,
-       CAST(CASE WHEN status = 'Success' THEN items ELSE 0 END AS INTEGER) AS total,
+       CAST(items AS INTEGER) AS total,
        CAST(CASE WHEN status = 'Success' THEN inserted ELSE 0 END AS INTEGER) AS inserted,
        CAST(CASE WHEN status = 'Success' THEN updated ELSE 0 END AS INTEGER) AS updated,
        CAST(CASE WHEN status = 'Success' THEN inserted + updated ELSE 0 END AS INTEGER) AS processed,
-       CAST(CASE WHEN status = 'Success' THEN items - inserted - updated ELSE 0 END AS INTEGER) AS skipped,
+       CAST(items - CASE WHEN status = 'Success' THEN inserted + updated ELSE 0 END AS INTEGER) AS skipped,
        0 AS unchanged
 FROM summary"""
 

@@ -32,7 +32,7 @@ def test_ingest_in_micro_batches_equals_one_batch_run(spark, odd):
     state = ingest.FeedStreamState(spark, root, folder)
     assert len(state.committed()) == 4
     got = ingest.current_table(spark, root, folder)
-    want = upserts.retry_deferred_batches(spark, odd, write=False).select(*got.columns)
+    want = upserts.retry_deferred_batches(spark, odd).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
     # A replayed micro-batch is skipped: nothing is committed twice.
