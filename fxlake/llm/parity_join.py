@@ -34,10 +34,11 @@ SIMILARITY = 80
 #: Sets up to this size are sketched by leaving out one shingle at a time; see ``small_keys``.
 SMALL = 13
 FIRST_BAND = 11
-#: Sparse sketches are drawn several times, since a segment without shingles says nothing.
-SPARSE, DRAWS = 88, 3
-#: From this size on, segments with a single shingle are left out: dozens of fuller ones are equal in documents alike.
-DENSE = 256
+#: By band, and the last for all larger ones: shingles that a segment must hold to count, since one common passage can fill
+#: a poorer one, and sketches drawn. Of two documents at the lowest similarity, no segment that counts is equal in
+#: 3 of 100,000 pairs in the first band and less in all others, by simulation.
+FULL_SEGMENT = (2, 2, 3, 3, 3, 4)
+DRAWS = (3, 3, 2, 2, 1, 1)
 #: The lowest hashes of a set are a sample of it; compared with those of another set, a sample of their union.
 SAMPLES = 32
 #: Ids sent to every executor at most; beyond this the texts are joined by shuffling.
@@ -63,15 +64,15 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 
 def segment_keys(hashes: np.ndarray, band: int, draw: int) -> np.ndarray:
-    """One key per segment of the band's sketch that holds any shingle: its content, band, draw and number."""
+    """One key per segment of the band's sketch that holds enough shingles: its content, band, draw and number."""
     largest = FIRST_BAND * 2 ** (band + 1) - 1
     segments = np.uint64(2 * largest // 9 + 1)
     drawn = np.sort(scrambled(hashes + np.uint64(draw))) if draw else hashes
     numbers = ((drawn >> np.uint64(32)) * segments) >> np.uint64(32)
     starts = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]]))
-    keys = scrambled(np.bitwise_xor.reduceat(drawn, starts) + (numbers[starts] << np.uint64(16))
-                     + np.uint64(band * DRAWS + draw + 1))
-    return keys if len(hashes) < DENSE else keys[np.diff(starts, append=len(drawn)) > 1]
+    full = np.diff(starts, append=len(drawn)) >= FULL_SEGMENT[min(band, len(FULL_SEGMENT) - 1)]
+    content = np.bitwise_xor.reduceat(drawn, starts)[full]
+    return scrambled(content + (numbers[starts[full]] << np.uint64(16)) + np.uint64(band * max(DRAWS) + draw + 1))
 
 
 def small_keys(hashes: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ def sketch_keys(hashes: np.ndarray) -> np.ndarray:
     if size >= FIRST_BAND:
         band = (size // FIRST_BAND).bit_length() - 1
         bands = [band] + [band + 1] * (5 * size >= 4 * FIRST_BAND * 2 ** (band + 1))
-        parts += [segment_keys(hashes, b, draw) for b in bands for draw in range(DRAWS if size < SPARSE else 1)]
+        parts += [segment_keys(hashes, b, draw) for b in bands for draw in range(DRAWS[min(b, len(DRAWS) - 1)])]
     return np.concatenate(parts) if parts else hashes
 
 
