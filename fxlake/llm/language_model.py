@@ -30,10 +30,10 @@ SWEEPS, SETTLING = 4, 1
 #: Words that every task holds at most.
 FREQUENT_WORDS = 200_000
 #: Words that are contexts, and dishes of their own in the restaurants of contexts; 0 stands for all others.
-COMMON_WORDS = 2048
+COMMON_WORDS = 1024
 #: Closes every text as a word of its own; the byte occurs in no UTF-8 text.
 END = b" \xff"
-WORD_BATCH_BYTES = 1 << 22
+WORD_BATCH_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -231,10 +231,12 @@ def follow_chances(texts: DataFrame, words: Lexicon) -> np.ndarray:
     chances = np.repeat(alone[None, :], COMMON_WORDS, 0)
     if len(found):
         before, after = np.divmod(found["pair"].to_numpy(np.int64), COMMON_WORDS)
-        samples = [restaurant(before, after, found["seen"].to_numpy(np.int64), alone[None, :], 0 * before, sweep)
-                   for sweep in range(SETTLING, SWEEPS)]
-        chances[samples[0][1]] = np.mean([sample[2] for sample in samples], axis=0)
-    chances = np.log10(chances)
+        contexts = np.unique(before)
+        chances[contexts] = 0
+        for sweep in range(SETTLING, SWEEPS):
+            sample = restaurant(before, after, found["seen"].to_numpy(np.int64), alone[None, :], 0 * before, sweep)[2]
+            chances[contexts] += sample / (SWEEPS - SETTLING)
+    np.log10(chances, out=chances)
     chances[:, 0] -= np.log10(alone[0])
     return chances.astype(np.float32)
 
