@@ -35,15 +35,19 @@ def link_homes(members: DataFrame, capacity: int) -> DataFrame:
 
 
 def ask_to_move(members: DataFrame, capacity: int) -> DataFrame:
-    """Adds ``wish``, the shard each linked node wants to be in, and ``counts``, true on one row of each node."""
+    """Adds ``wish``, the shard each linked node wants to be in, and ``counts``, true on one row of each node.
+
+    Nodes with equal ``turn`` are let in or turned away together: all of a link that fits one shard.
+    """
     known = members.join(link_homes(members, capacity), ["link", "shard"])
     here = F.get(F.filter("homes", lambda home: home["shard"] == F.col("shard")), F.lit(0))
     away = F.element_at("homes", (F.pmod(F.xxhash64("node"), F.size("homes")) + 1).cast("int"))
     home = F.coalesce(here, away)
-    of_node = Window.partitionBy("node")
-    return (known.select("node", "link", "shard", F.struct(home["held"], home["shard"]).alias("home"))
-            .select("node", "link", "shard", F.max("home").over(of_node)["shard"].alias("wish"),
-                    (F.col("link") == F.min("link").over(of_node)).alias("counts")))
+    turn = F.when(F.size("homes") == 1, F.xxhash64("link")).otherwise(F.xxhash64("node")).alias("turn")
+    best = F.max("home").over(Window.partitionBy("node"))
+    return (known.select("node", "link", "shard", F.struct(home["held"], home["shard"], turn).alias("home"))
+            .select("node", "link", "shard", best["shard"].alias("wish"), best["turn"].alias("turn"),
+                    (F.col("link") == F.min("link").over(Window.partitionBy("node"))).alias("counts")))
 
 
 def propagate(links: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
@@ -59,7 +63,7 @@ def propagate(links: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS
             load[shard] += nodes
             demand[wish] += nodes * (shard != wish)
         open_share = [max(0.0, min(1.0, (capacity - held) / max(wanted, 1))) for held, wanted in zip(load, demand)]
-        chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
+        chance = F.pmod(F.xxhash64("turn", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
         welcome = chance < F.element_at(F.lit(open_share), F.col("wish") + 1)
         members = asked.select("node", "link", F.when(welcome, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
         if not any(share and wanted for share, wanted in zip(open_share, demand)):
