@@ -165,10 +165,14 @@ def scaled_inverse_exact(rate="rate", multiplier="multiplier", places: int = 6)
     return _from_unscaled(q, places)
 
 
+def exact_difference(a, b) -> Column:
+    """a - b with all 12 places. Two decimals of full precision would lose the last one when subtracted."""
+    return (_col(a).cast("decimal(25,12)") - _col(b).cast("decimal(25,12)")).cast("decimal(38,12)")
+
+
 def within_pct(a, b, pct) -> Column:
     """abs(a - b) / a * 100 <= pct, asymmetric (relative to ``a``), compared without dividing."""
-    a, b = _col(a), _col(b)
-    return F.abs(a - b) * F.lit(100) <= a * F.lit(pct)
+    return F.abs(exact_difference(a, b)).cast("decimal(27,12)") * F.lit(100) <= _col(a) * F.lit(pct)
 
 
 # --- money -----------------------------------------------------------------

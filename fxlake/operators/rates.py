@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.rate_math import (
+    exact_difference,
     boundary_diff, date_literal, days_between, effective_rate, exact_div, freshness_label,
     load_age_label,
     ts_literal,
@@ -266,7 +267,7 @@ def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
     else:
         work = rows.select(*cols, F.lit(True).alias("_keep"))
     out = previous_in_series(work, series, "effective_rate", "prev_effective").filter("_keep")
-    change = (F.col("effective_rate") - F.col("prev_effective")).cast("decimal(38,12)")
+    change = exact_difference("effective_rate", "prev_effective")
     hundred = F.lit(100).cast("decimal(3,0)")
     pct = exact_div(change.cast("decimal(29,12)") * hundred, 12, "prev_effective", 26, 12, 6)
     return out.select(*RATE_COLUMNS, "prev_effective", change.alias("change"), pct.alias("change_pct"))

@@ -41,14 +41,18 @@ def best_per_pair(rates: DataFrame, provider: DataFrame, currency: DataFrame) ->
 
 
 def publishable(best: DataFrame, provider: DataFrame, currency: DataFrame) -> DataFrame:
-    """Snapshot rows from the reduced table: active providers only, with codes and effective rate."""
+    """Snapshot rows from the reduced table: active providers only, with codes and effective rate.
+
+    The table takes in both daily loads and backfills, so every row is published once under each kind.
+    """
     prov = provider.filter("is_active").select("provider_id", F.col("code").alias("provider_code"))
     base = currency.select(F.col("currency_id").alias("base_currency_id"), F.col("code").alias("base_code"))
     tgt = currency.select(F.col("currency_id").alias("target_currency_id"), F.col("code").alias("target_code"))
     rows = best.select("base_currency_id", "target_currency_id", "best.*")
     rows = rows.join(prov, "provider_id").join(base, "base_currency_id").join(tgt, "target_currency_id")
     return rows.select("provider_code", "base_code", "target_code", "valid_date", "rate", "multiplier",
-                       effective_rate().alias("effective_rate"), F.lit(LATEST).alias("kind"))
+                       effective_rate().alias("effective_rate"),
+                       F.explode(F.array(F.lit(LATEST), F.lit(HISTORICAL))).alias("kind"))
 
 
 def start_latest_snapshot(spark: SparkSession, root: str, folder: str, files_per_trigger: int | None = None):

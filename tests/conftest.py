@@ -13,6 +13,8 @@ import pytest
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, REPO)
+# The sample tables end at this time; jobs take it as their "now".
+os.environ["FXLAKE_AS_OF"] = "2025-11-06 12:00:00"
 # Python workers of pandas-backed operators import the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
 

@@ -9,7 +9,7 @@ import time
 import pandas as pd
 
 from fxlake.plans import rates, upserts
-from fxlake.streaming import ingest, provider_state, snapshot
+from fxlake.streaming import fetches, ingest, provider_state, snapshot
 from fxlake.streaming.sources import run_to_end
 
 TABLES = ["provider_dim", "currency_dim", "rate_fact", "app_account", "provider_event", "error_log", "fetch_log"]
@@ -41,7 +41,9 @@ def test_ingest_in_micro_batches_equals_one_batch_run(spark, odd):
 
 
 def test_snapshot_equals_latest_rates(spark, odd):
-    snap = snapshot.stream_latest_snapshot(spark, odd)
+    both = snapshot.stream_latest_snapshot(spark, odd)
+    snap = both.filter(both.kind == snapshot.LATEST)
+    assert both.count() == 2 * snap.count()
     want = rates.latest_rates(spark, odd)
     cols = ["provider_code", "base_code", "target_code", "valid_date", "rate", "multiplier"]
     assert snap.select(*cols).exceptAll(want.select(*cols)).count() == 0
@@ -140,3 +142,25 @@ def test_replay_with_small_chunks_equals_sequential_replay(spark, odd, monkeypat
     got = _state(provider_state.next_state(state, replayed, applied))
     want = _replay(pd.read_parquet(f"{odd}/provider_dim.parquet"), pd.read_parquet(f"{odd}/provider_event.parquet"))
     assert got == want
+
+
+def test_replayed_fetch_batch_changes_nothing(spark, odd, tmp_path):
+    """A batch that stopped before its commit marker runs again, as after a restart."""
+    from fxlake.sources.tables import Tables
+    events = Tables(spark, odd).provider_event
+    half = events.approxQuantile("event_id", [0.5], 0.0)[0]
+    parts = [events.filter(events.event_id <= half), events.filter(events.event_id > half)]
+    logs = []
+    for name, again in (("plain", False), ("replayed", True)):
+        folder = str(tmp_path / name)
+        fetches.apply_micro_batch(spark, odd, folder, parts[0], 0)
+        if again:
+            marked = fetches.FetchStreamState.committed
+            fetches.FetchStreamState.committed = lambda self: [b for b in marked(self) if b < 1]
+            fetches.apply_micro_batch(spark, odd, folder, parts[1], 1)
+            fetches.apply_micro_batch(spark, odd, folder, parts[1], 1)
+            fetches.FetchStreamState.committed = marked
+        else:
+            fetches.apply_micro_batch(spark, odd, folder, parts[1], 1)
+        logs.append(sorted(map(repr, fetches.current_log(spark, odd, folder).collect())))
+    assert logs[0] == logs[1]
