@@ -140,8 +140,9 @@ def mix_sources(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
     keyed = known.select("doc_id", "size", "source_id", "source_size", "target",
                          F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
     placed = stage(running_positions(keyed, ["source_id"], "chunk", ["doc_id", "size"], {"start": "size"}), "source-places")
-    spans = cut_blocks(placed.select("doc_id", "size", "source_id", "start"), mix).join(
-        deal_slots(sources, mix), ["source_id", "block"])
+    # The slots are listed from a few source rows, by whose size Spark would take them for small and broadcast them.
+    slots = deal_slots(sources, mix).hint("merge")
+    spans = cut_blocks(placed.select("doc_id", "size", "source_id", "start"), mix).join(slots, ["source_id", "block"])
     return placed, spans.select("shard", "slot", "source_id", "start", "doc_id", "first_word", "words", "turn")
 
 
