@@ -137,11 +137,14 @@ def candidate_pairs(docs: DataFrame) -> DataFrame:
     return stage(within.unionByName(chained(ends, ["key"]).select("a", "b")).distinct(), "candidate-pairs")
 
 
+def small(table: DataFrame) -> DataFrame:
+    """``table``, one row per document or so, to be broadcast if it has BROADCAST_IDS rows at most."""
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
+
+
 def chosen_sets(docs: DataFrame, ids: DataFrame, columns: str, describe) -> DataFrame:
-    """``per_document`` for the documents in ``ids`` (doc_id), which are broadcast up to BROADCAST_IDS."""
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return per_document(docs.join(ids, "doc_id"), columns, describe)
+    """``per_document`` for the documents in ``ids`` (doc_id)."""
+    return per_document(docs.join(small(ids), "doc_id"), columns, describe)
 
 
 def likely(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -157,14 +160,11 @@ def likely(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.filter(common * 3 >= F.size(joint)).select("a", "b")
 
 
-def described(docs: DataFrame, families: DataFrame) -> DataFrame:
-    """doc_id, family, size, two checksums of the shingle set and the set of every document in a family."""
+def described(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id, size, two checksums of the shingle set and the set of every document in ``ids``."""
     def describe(found: np.ndarray) -> tuple:
         return len(found), *(int(f(found).view(np.int64)) for f in (np.bitwise_xor.reduce, np.add.reduce)), found.view(np.int64)
-    sets = chosen_sets(docs, families.select(F.col("node").alias("doc_id")),
-                       "size long, odd long, total long, shingles array<long>", describe)
-    return stage(sets.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"),
-                 "family-sets")
+    return stage(chosen_sets(docs, ids, "size long, odd long, total long, shingles array<long>", describe), "family-sets")
 
 
 def spanning_links(sizes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -193,22 +193,30 @@ def spanning_links(sizes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
         first = least
 
 
-def links_in_blocks(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all documents of a family that are alike, from blocks compared two at a time."""
-    weight = sets.groupBy("family").agg(F.count("*").alias("documents"), F.sum("size").alias("all_shingles"))
+def block_places(members: DataFrame) -> DataFrame:
+    """(doc_id, family, low, high) for every pair of blocks that a document of ``members`` (doc_id, family, size) is in."""
+    weight = members.groupBy("family").agg(F.count("*").alias("documents"), F.sum("size").alias("all_shingles"))
     blocks = F.ceil(F.greatest(F.col("documents") / BLOCK_DOCUMENTS, F.col("all_shingles") / BLOCK_SHINGLES))
-    dealt = sets.join(weight.filter("documents > 1").select("family", blocks.alias("blocks")), "family")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = dealt.select("family", "doc_id", "size", "shingles", own.alias("own"), F.explode(
+    dealt = members.join(weight.filter("documents > 1").select("family", blocks.alias("blocks")), "family")
+    pairs = dealt.select("doc_id", "family", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("own"), F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+    return pairs.select("doc_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def links_in_blocks(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all ``members`` of a family that are alike, from blocks compared two at a time.
+
+    The sets themselves are shuffled once, to their blocks.
+    """
+    places = stage(block_places(members), "block-places")
+    dealt = sets.select("doc_id", "size", "shingles").join(small(places), "doc_id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
         first = spanning_links(group["size"].to_numpy(), list(group["shingles"]))
         ids = group["doc_id"].to_numpy()
         return pd.DataFrame({"a": ids[first], "b": ids})[first != np.arange(len(ids))]
-    return dealt.groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInPandas(
-        compare, "a long, b long")
+    return dealt.groupBy("family", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -218,13 +226,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     least 80 times their joint ones. Rows without doc_id or words link with nothing; rows that repeat a doc_id with the same
     text are one document. Comparing a family of near copies takes the square of its distinct sets, in matrix products.
     """
-    sets = described(docs, components(likely(candidate_pairs(docs), docs)))
+    families = components(likely(candidate_pairs(docs), docs)).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    sets = described(docs, families.select("doc_id"))
     same = ["family", "size", "odd", "total"]
-    leaders = stage(sets.groupBy(*same).agg(F.min("doc_id").alias("leader")), "distinct-sets")
-    copies = sets.select("doc_id", *same).join(leaders, same).filter("doc_id <> leader").select(
+    known = stage(sets.drop("shingles").join(families, "doc_id"), "family-members")
+    leaders = stage(known.groupBy(*same).agg(F.min("doc_id").alias("leader")), "distinct-sets")
+    copies = known.join(leaders, same).filter("doc_id <> leader").select(
         F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    distinct = sets.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-    return components(copies.unionByName(links_in_blocks(distinct)))
+    return components(copies.unionByName(links_in_blocks(
+        sets, leaders.select(F.col("leader").alias("doc_id"), "family", "size"))))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
