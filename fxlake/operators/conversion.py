@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.functions.rate_math import date_literal, direct_amount, effective_rate, inverse_amount
-from fxlake.operators.common import top_per_group
 
 CANDIDATE = ["rate_id", "provider_id", "provider_code", "valid_date", "rate", "multiplier", "created"]
 

@@ -6,15 +6,12 @@ tables under ``root`` and returns the report DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.functions import rate_math as RM
 from fxlake.operators import rates as R
 from fxlake.operators.upsert import by_codes
-from fxlake.operators.common import with_one_row
 from fxlake.plans.clock import resolve_as_of
 from fxlake.sources.tables import Tables
 

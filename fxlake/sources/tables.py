@@ -9,7 +9,6 @@ Catalyst can push filters and column pruning into the Parquet reader.
 from __future__ import annotations
 
 import os
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

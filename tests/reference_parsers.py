@@ -1,7 +1,6 @@
 """A plain sequential feed parser (ElementTree), the yardstick for the Spark parser."""
 import re, datetime as dt, decimal
 import xml.etree.ElementTree as ET
-import pandas as pd
 
 def local(tag): return tag.split('}',1)[-1]
 def attr(el, name):
