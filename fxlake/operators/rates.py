@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.rate_math import (
-    exact_difference,
-    boundary_diff, date_literal, days_between, effective_rate, exact_div, freshness_label,
+    boundary_diff, date_literal, days_between, effective_rate, exact_difference, exact_div, freshness_label,
     load_age_label,
     ts_literal,
 )
