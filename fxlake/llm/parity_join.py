@@ -31,12 +31,13 @@ from fxlake.llm.word_hashes import scrambled, word_hashes
 SHINGLE_WORDS = 5
 #: Documents link from this Jaccard similarity on, in hundredths.
 SIMILARITY = 80
-#: Sets up to this size are sketched by leaving out one shingle at a time; see ``small_keys``.
+#: Sets up to this size are sketched by leaving out one shingle at a time, and from PAIRS_LEFT_OUT on two; see ``small_keys``.
 SMALL = 13
+PAIRS_LEFT_OUT = 10
 FIRST_BAND = 11
 #: By band, and the last for all larger ones: shingles that a segment must hold to count, since one common passage can fill
 #: a poorer one, and sketches drawn. Of two documents at the lowest similarity, no segment that counts is equal in
-#: 3 of 100,000 pairs in the first band and less in all others, by simulation.
+#: up to 7 of 100,000 pairs in the first band and less in all others, by simulation.
 FULL_SEGMENT = (2, 2, 3, 3, 3, 4)
 DRAWS = (3, 3, 2, 2, 1, 1)
 #: The lowest hashes of a set are a sample of it; compared with those of another set, a sample of their union.
@@ -76,12 +77,14 @@ def segment_keys(hashes: np.ndarray, band: int, draw: int) -> np.ndarray:
 
 
 def small_keys(hashes: np.ndarray) -> np.ndarray:
-    """Keys of a small set and, from five shingles on, of the set without each of them.
+    """Keys of a small set, from five shingles on of the set without each of them, and from ten on without each two.
 
-    Two sets of at most 13 that are alike enough differ in two shingles at most, and are equal below five: they share a key.
+    Two sets of at most 13 that are alike enough are equal below five and differ in two shingles at most: one of each, or
+    two that only the larger set has, which then has ten or more. Either way they share a key.
     """
     whole = np.bitwise_xor.reduce(hashes)
-    return scrambled(np.concatenate([[whole], whole ^ hashes[:len(hashes) * (len(hashes) > 4)]]))
+    one, two = np.triu_indices(len(hashes) * (len(hashes) >= PAIRS_LEFT_OUT), 1)
+    return scrambled(np.concatenate([[whole], whole ^ hashes[:len(hashes) * (len(hashes) > 4)], whole ^ hashes[one] ^ hashes[two]]))
 
 
 def sketch_keys(hashes: np.ndarray) -> np.ndarray:

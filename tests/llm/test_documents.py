@@ -53,6 +53,18 @@ def test_near_copies_equal_all_pairs(spark, texts):
     assert [found[i] for i in range(len(texts))] == brute_groups(texts)
 
 
+def test_short_texts_with_words_added_at_an_end(spark):
+    """Made-up texts of 12 to 15 words, each followed by copies with one and two words more at either end."""
+    texts = []
+    for size in range(12, 16):
+        for end in range(6):
+            words = [f"w{size}x{end}x{i}" for i in range(size)]
+            more = [f"more{size}x{end}", f"yet{size}x{end}"][:1 + (end > 1)]
+            texts += [" ".join(words), " ".join(more + words if end % 2 else words + more)]
+    found = {r.doc_id: r.component_id for r in parity_join.near_duplicate_groups(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))] == [g for _, g in brute_groups(texts)]
+
+
 def test_many_parts_give_the_same_groups(spark, texts, monkeypatch):
     monkeypatch.setattr(parity_join, "SEGMENT_ROWS", 50)
     monkeypatch.setattr(parity_join, "BLOCK_DOCUMENTS", 2)
