@@ -3,12 +3,14 @@
 The words of all training texts are customers of one restaurant, each different word a dish. Its tables are customers of
 the spelling restaurants (``fxlake.llm.spelling``), which share their parents from context to context. Gibbs sweeps
 seat the customers again, given the last state of the other restaurants: a sweep is one pass over the vocabulary, whose
-table totals and spelling counts are all that the driver keeps. On top, each of the most common words is a context with
-a restaurant for the word that follows it; all of them share the restaurant of all words as their parent. The chances
-used for scoring are averages over sweeps. A word never seen in training is one event, whatever it is.
-
-Scoring meets each text with the vocabulary. The most frequent words, a bounded number, are sent to every task; only
-the rarer words of a text are joined by shuffling.
+table totals and spelling counts are all that the driver keeps. On top, every word is a context with a restaurant for
+the word that follows it; all of them share the restaurant of all words as their parent. The chances used for scoring
+are averages over sweeps. A word never seen in training is one event, whatever it is.
+
+The chance of a word after another is its own chance times a factor of the word before and, if training has the pair, a
+factor of the pair. Every word of a text is once before another, so both of its own factors are summed together.
+Scoring meets each text with the vocabulary and the pairs. The most frequent ones, a bounded number, are sent to every
+task; only the rarer words and pairs of a text are joined by shuffling.
 """
 
 from __future__ import annotations
@@ -21,16 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.spelling import (STRENGTH, SYMBOLS, Spelling, averaged, restaurant, sample_spelling, seat, spelt,
+from fxlake.llm.spelling import (DISCOUNT, STRENGTH, SYMBOLS, Spelling, averaged, sample_spelling, seat, spelt,
                                  uniform_spelling)
 from fxlake.llm.storage import stage
 from fxlake.llm.word_hashes import hash_joined, text_batches
 
 SWEEPS, SETTLING = 4, 1
-#: Words that every task holds at most.
-FREQUENT_WORDS = 200_000
-#: Words that are contexts, and dishes of their own in the restaurants of contexts; 0 stands for all others.
-COMMON_WORDS = 1024
+#: Words, and pairs of words, that every task holds at most.
+FREQUENT_WORDS, FREQUENT_PAIRS = 200_000, 500_000
+#: Words whose pairs are too many to be joined by shuffling, at most; Spark's driver holds each of them for every join.
+HOT_WORDS = 20_000
+#: Tables in the sweeps that count.
+TABLES = [f"tables_{sweep}" for sweep in range(SETTLING, SWEEPS)]
 #: Closes every text as a word of its own; the byte occurs in no UTF-8 text.
 END = b" \xff"
 WORD_BATCH_BYTES = 1 << 21
@@ -181,64 +185,103 @@ def frequent(words: DataFrame, most: int = FREQUENT_WORDS) -> Column:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words by ascending key, with the chances that tasks need to score texts."""
+    """Frequent words or pairs by ascending key, each with a row of numbers."""
 
     keys: np.ndarray
-    base: np.ndarray
-    score: np.ndarray
-    common: np.ndarray
+    values: np.ndarray
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Place in the lexicon, whether the word is there, its number among the common words, and the one before."""
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is there, and its numbers, or zeros."""
         place = np.searchsorted(self.keys[:-1], hashes)
         found = self.keys[place] == hashes
-        common = np.where(found, self.common[place], 0)
-        end = hash_joined([END])[0]
-        at = np.searchsorted(self.keys[:-1], end)
-        before = np.concatenate([np.where(self.keys[at] == end, self.common[at], 0), common[:-1]])
-        return place, found, common, before
+        return found, self.values[place] * found[:, None]
 
 
-def lexicon(scored: DataFrame, often: Column) -> Lexicon:
-    """Collects the frequent words; a last entry that no word has keeps look-ups within bounds."""
-    known = scored.filter(often).toPandas()
+def lexicon(table: DataFrame, *names: str) -> Lexicon:
+    """Collects a bounded ``table``; a last entry that no word has keeps look-ups within bounds."""
+    known = table.select("key", *names).toPandas()
     keys = known["key"].to_numpy(np.int64).view(np.uint64)
-    rank = np.lexsort([keys, -known["seen"].to_numpy(np.int64)]).argsort()
     order = np.argsort(keys)
-    common = np.where(rank < COMMON_WORDS - 1, rank + 1, 0)
-    return Lexicon(*(np.append(column[order], last).astype(kind) for column, last, kind in (
-        (keys, np.uint64(0), np.uint64), (known["base"].to_numpy(float), 0, float),
-        (known["score"].to_numpy(float), 0, float), (common, 0, np.int64))))
+    return Lexicon(np.append(keys[order], np.uint64(0)),
+                   np.vstack([known[list(names)].to_numpy(float)[order], np.zeros(len(names))]))
 
 
-def follow_chances(texts: DataFrame, words: Lexicon) -> np.ndarray:
-    """log10 of the chance of each common word, or of any other (0), after each; the start follows an end.
+def preceding(hashes: np.ndarray) -> np.ndarray:
+    """The word before each word of joined texts that are all closed by END; the start follows an end."""
+    return np.concatenate([hash_joined([END])[0], hashes[:-1]])
 
-    Pairs are counted over all training texts; there are at most COMMON_WORDS squared.
-    """
+
+def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return before ^ (after << np.uint64(1) | after >> np.uint64(63))
+
+
+def pair_key() -> Column:
+    """``pair_keys`` of the columns before and after."""
+    return F.col("before").bitwiseXOR(F.shiftleft("after", 1).bitwiseOR(F.shiftrightunsigned("after", 63)))
+
+
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """(before, after, seen) of all neighbouring words of ``texts``; counts are merged before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for encoded in text_batches(batch["text"].to_pylist(), WORD_BATCH_BYTES, END):
-                _, _, common, before = words.look_up(hash_joined(encoded)[0])
-                pairs, seen = np.unique(before * COMMON_WORDS + common, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"pair": pairs, "seen": seen})
-    found = (texts.select("text").mapInArrow(count, "pair long, seen long")
-             .groupBy("pair").agg(F.sum("seen").alias("seen")).orderBy("pair").toPandas())
-    alone = np.zeros(COMMON_WORDS)
-    alone[words.common] = 10 ** words.score * (words.common > 0)
-    alone[0] = max(1 - alone[1:].sum(), 1e-12)
-    alone[alone == 0] = 1e-300
-    chances = np.repeat(alone[None, :], COMMON_WORDS, 0)
-    if len(found):
-        before, after = np.divmod(found["pair"].to_numpy(np.int64), COMMON_WORDS)
-        contexts = np.unique(before)
-        chances[contexts] = 0
-        for sweep in range(SETTLING, SWEEPS):
-            sample = restaurant(before, after, found["seen"].to_numpy(np.int64), alone[None, :], 0 * before, sweep)[2]
-            chances[contexts] += sample / (SWEEPS - SETTLING)
-    np.log10(chances, out=chances)
-    chances[:, 0] -= np.log10(alone[0])
-    return chances.astype(np.float32)
+                after = hash_joined(encoded)[0]
+                before = preceding(after)
+                _, first, seen = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict(
+                    {"before": before[first].view(np.int64), "after": after[first].view(np.int64), "seen": seen})
+    counted = texts.select("text").mapInArrow(count, "before long, after long, seen long")
+    return stage(counted.groupBy("before", "after").agg(F.sum("seen").alias("seen")), "word-pairs")
+
+
+def with_words(pairs: DataFrame, words: DataFrame, side: str) -> DataFrame:
+    """``pairs`` with the columns of ``words`` for the word at ``side``; rows of words that are ``often`` stay in place."""
+    words = words.withColumnRenamed("key", side)
+    often, rare = F.broadcast(words.filter("often").drop("often")), words.filter("not often").drop("often")
+    return pairs.join(often, side).unionByName(pairs.join(often.select(side), side, "left_anti").join(rare, side))
+
+
+def seated_pairs(pairs: DataFrame, turn: int) -> DataFrame:
+    """The tables of each pair in every sweep that counts, given those of its whole context in the same columns."""
+    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, after = (batch[c].to_numpy().view(np.uint64) for c in ("before", "after"))
+            seen, chance, keys = batch["seen"].to_numpy(), batch["chance"].to_numpy(), pair_keys(before, after)
+            tables = [seat(seen, (STRENGTH + DISCOUNT * batch[name].to_numpy()) * chance, DISCOUNT, keys, 2 * sweep + turn)
+                      for sweep, name in enumerate(TABLES, SETTLING)]
+            yield pa.RecordBatch.from_arrays([batch[c] for c in ("before", "after", "seen", "chance")] + [
+                pa.array(t.astype(np.int64)) for t in tables], ["before", "after", "seen", "chance", *TABLES])
+    columns = ["before", "after", "seen", "chance", *TABLES]
+    return stage(pairs.select(*columns).mapInArrow(
+        seated, "before long, after long, seen long, chance double, " + ", ".join(f"{t} long" for t in TABLES)), "seated-pairs")
+
+
+def follow_factors(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """log10 of the factors of words that come before others (key, factor), and of pairs (key, seen, factor).
+
+    ``words`` has key, seen, score and often. A pair seen once has one table; only the others are seated. Totals of a
+    context are sums over the table of pairs, so a context of any size is spread over tasks.
+    """
+    pairs = word_pairs(texts)
+    chances = words.select("key", "often", F.pow(F.lit(10.0), "score").alias("chance"))
+    repeated = stage(with_words(pairs.filter("seen > 1"), chances, "after"), "repeated-pairs")
+    start = stage(pairs.groupBy(F.col("before").alias("key")).agg(
+        F.count_if(F.col("seen") == 1).alias("once"), F.count("*").alias("different")).join(
+        words.select("key", "often", "seen"), "key"), "contexts")
+    held = start.select("key", "often", *(F.col("different").alias(t) for t in TABLES))
+    for turn in range(2):
+        seated = seated_pairs(with_words(repeated, held.drop("seen"), "before"), turn)
+        sums = seated.groupBy(F.col("before").alias("key")).agg(*(F.sum(t).alias(t) for t in TABLES))
+        held = stage(start.join(sums, "key", "left").select("key", "often", "seen", *(
+            (F.col("once") + F.coalesce(t, F.lit(0))).alias(t) for t in TABLES)), "context-tables")
+    mean = sum((F.col(t) for t in TABLES), F.lit(0.0)) / len(TABLES)
+    mass = held.select("key", "often", "seen", (STRENGTH + DISCOUNT * mean).alias("mass"))
+    once = with_words(pairs.filter("seen = 1"), chances, "after").withColumn("tables", F.lit(1.0))
+    known = with_words(once.unionByName(seated.select("before", "after", "seen", "chance", mean.alias("tables"))),
+                       mass.drop("seen"), "before")
+    gain = F.log10(1 + (F.col("seen") - DISCOUNT * F.col("tables")) / (F.col("mass") * F.col("chance")))
+    return (mass.select("key", F.log10(F.col("mass") / (STRENGTH + F.col("seen"))).alias("factor")),
+            known.select(pair_key().alias("key"), "seen", gain.cast("float").alias("factor")))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -246,16 +289,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens seen in training), train_tokens,
     base_score (add-one unigram) and score, both the log10 chance of the whole text, and perplexity by the model. A null
-    text counts as empty, and repeated rows each give a row. Nothing is capped: the vocabulary grows with the corpus.
+    text counts as empty, and repeated rows each give a row. Nothing is capped: vocabulary and pairs grow with the corpus.
     Without training texts every word is new, which is certain, and scores are 0.
     """
     texts = docs.filter(~held_out(F.col("doc_id")))
     words = vocabulary(texts)
     model = learn(words)
     scored = scored_words(words, model)
-    often = frequent(scored)
-    known = lexicon(scored, often)
-    follows = follow_chances(texts, known)
+    factors, pairs = follow_factors(texts, scored.withColumn("often", frequent(scored, HOT_WORDS)))
+    scored = scored.withColumn("often", frequent(scored))
+    followed = stage(scored.join(factors, "key").withColumn("score", F.col("score") + F.col("factor")), "followed-words")
+    known = lexicon(followed.filter("often"), "base", "score")
+    often = frequent(pairs, FREQUENT_PAIRS)
+    known_pairs = lexicon(pairs.filter(often), "factor")
     never = float(model.totals.base(0))
     unseen = float(np.log10(max(1 - scored.agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "score")), F.lit(0.0))).first()[0], 1e-12)))
 
@@ -264,23 +310,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
             held = []
             for encoded in text_batches(batch["text"].to_pylist(), end=END):
                 hashes, bounds, *_ = hash_joined(encoded)
-                place, found, common, before = known.look_up(hashes)
-                own = np.where(common > 0, 0, known.score[place]) * found
+                keys = pair_keys(preceding(hashes), hashes)
+                (found, own), (paired, gain) = known.look_up(hashes), known_pairs.look_up(keys)
+                own[:, 1] += gain[:, 0]
                 sums = np.zeros((len(hashes) + 1, 3))
-                np.cumsum(np.column_stack([found, known.base[place] * found, own + follows[before, common]]), axis=0, out=sums[1:])
-                held += [(b - a, *(sums[b] - sums[a]), hashes[a:b][~found[a:b]].view(np.int64))
-                         for a, b in zip(bounds, bounds[1:])]
-            columns = list(zip(*held)) or [()] * 5
-            kinds = (pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+                np.cumsum(np.column_stack([found, own]), axis=0, out=sums[1:])
+                held += [(b - a, *(sums[b] - sums[a]), hashes[a:b][~found[a:b]].view(np.int64),
+                          keys[a:b][~paired[a:b]].view(np.int64)) for a, b in zip(bounds, bounds[1:])]
+            columns = list(zip(*held)) or [()] * 6
+            kinds = (pa.int64(), *[pa.float64()] * 3, *[pa.list_(pa.int64())] * 2)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"].cast(pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
+                ["row", "doc_id", "n_tokens", "known", "base", "score", "rare", "rare_pairs"])
     met = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        meet, "row long, doc_id long, n_tokens long, known double, base double, score double, rare array<long>"), "scored-texts")
-    table = scored.filter(~often).select("key", F.col("base").alias("word_base"), F.col("score").alias("word_score"))
-    rest = met.select("row", F.explode("rare").alias("key")).join(table, "key", "left").groupBy("row").agg(
-        F.count("word_base").alias("rare_known"), F.sum(F.coalesce("word_base", F.lit(never))).alias("rare_base"),
-        F.sum(F.coalesce("word_score", F.lit(unseen))).alias("rare_score"))
+        meet, "row long, doc_id long, n_tokens long, known double, base double, score double, rare array<long>, "
+        "rare_pairs array<long>"), "scored-texts")
+    table = followed.filter("not often").select("key", F.col("base").alias("word_base"), F.col("score").alias("word_score"))
+    rare = met.select("row", F.explode("rare").alias("key")).join(table, "key", "left").select(
+        "row", F.col("word_base").isNotNull().cast("long").alias("known"), F.coalesce("word_base", F.lit(never)).alias("base"),
+        F.coalesce("word_score", F.lit(unseen)).alias("score"))
+    rare_pairs = met.select("row", F.explode("rare_pairs").alias("key")).join(pairs.filter(~often), "key").select(
+        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("factor").cast("double").alias("score"))
+    rest = rare.unionByName(rare_pairs).groupBy("row").agg(
+        *(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")))
     none = F.lit(0.0)
     return met.join(rest, "row", "left").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",

@@ -61,6 +61,16 @@ def test_language_model_counts(spark):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_rare_words_are_learnt(spark):
+    """Made-up phrases, all equally rare and of 1,800 words together: each scores higher than with its words turned round."""
+    learnt, held = ([i for i in range(9000) if (zlib.crc32(str(i).encode()) % 7 == 2) == aside] for aside in (False, True))
+    phrases = [[f"w{i}{c}" for c in "abc"] for i in range(600)]
+    rows = [(learnt[4 * i + k], " ".join(p)) for i, p in enumerate(phrases) for k in range(4)]
+    rows += [(held[2 * i + k], " ".join(p[::1 - 2 * k])) for i, p in enumerate(phrases) for k in range(2)]
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[held[2 * i]] > found[held[2 * i + 1]] + 1 for i in range(600))
+
+
 def test_nearest_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [(int(i), [float(x) for x in draw.integers(-3, 4, 8)]) for i in range(900)]
