@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import language_model, mixture, multiset_hash, neighbours, packing, parity_join, quality, sharding, token_counts, token_files
+from fxlake.llm import (collocations, language_model, lattice, merkle, mixture, multiset_hash, neighbours, packing,
+                        parity_join, quality, sharding, token_counts, token_files)
 from fxlake.llm.token_ids import default_path
 from fxlake.session import run_folder
 
@@ -69,3 +70,18 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely a language model of the corpus finds every document."""
     return language_model.score_texts(read(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding among those of its label with a cosine of 0.98 or more."""
+    return lattice.near_copies(read(spark, root, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The proof of every document against the root of the whole dataset, and whether it holds after tampering."""
+    return merkle.audited(read(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, root, "documents"))
