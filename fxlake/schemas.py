@@ -84,6 +84,20 @@ CONVERSION_REQUEST = _s(
     ("amount", RATE_TYPE), ("provider_id", LongType()), ("on_date", DateType()),
 )
 
+PARTNER_DOC = FEED_DOC
+
+ACCOUNT_CHANGE = _s(
+    ("change_id", LongType()), ("requested_at", TimestampType()), ("kind", StringType()), ("user_id", LongType()),
+    ("email", StringType()), ("first_name", StringType()), ("last_name", StringType()), ("role", StringType()),
+)
+
+PROVIDER_CHANGE = _s(
+    ("change_id", LongType()), ("requested_at", TimestampType()), ("kind", StringType()),
+    ("provider_id", LongType()), ("code", StringType()), ("name", StringType()), ("url", StringType()),
+    ("base_currency_id", LongType()), ("requires_authentication", BooleanType()),
+    ("api_key_reference", StringType()),
+)
+
 # Common output of every feed parser: one quote with its lineage.
 QUOTE = _s(
     ("doc_id", LongType()), ("pos", IntegerType()), ("provider_code", StringType()),
@@ -104,6 +118,9 @@ TABLES = {
     "provider_event": PROVIDER_EVENT,
     "error_log": ERROR_LOG,
     "conversion_request": CONVERSION_REQUEST,
+    "partner_doc": PARTNER_DOC,
+    "account_change": ACCOUNT_CHANGE,
+    "provider_change": PROVIDER_CHANGE,
 }
 
 # The id column of each table, used by reports that name rows.
@@ -120,4 +137,7 @@ ROW_ID = {
     "provider_event": "event_id",
     "error_log": "error_id",
     "conversion_request": "request_id",
+    "partner_doc": "doc_id",
+    "account_change": "change_id",
+    "provider_change": "change_id",
 }
