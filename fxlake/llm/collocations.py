@@ -12,7 +12,7 @@ hashes that meet, lets windows grow longer, but no phrase is lost and no count c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,12 @@ MARKS = 1 << 27
 ENDS = b".,;:!?\n\x0b\x0c\r"
 READ = bytes.maketrans(bytes(range(65, 91)) + ENDS + b"\t", bytes(range(97, 123)) + b"\n" * len(ENDS) + b" ")
 #: Texts are read up to about this many bytes at a time; only a single longer piece exceeds it.
-READ_BYTES = 1 << 21
+READ_BYTES = 1 << 18
+#: Different windows that a task merges before it hands them on.
+HELD_WINDOWS = 1 << 18
 
 
-def stretches(texts: list[str | None], most: int = READ_BYTES) -> Iterator[bytes]:
+def stretches(texts: Iterable[str | None], most: int = READ_BYTES) -> Iterator[bytes]:
     """The texts in lower case with one line for each piece, in stretches of whole pieces, in any order."""
     held, size = [], 0
     for text in texts:
@@ -57,7 +59,8 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     """Stretches of the texts of each language of a batch."""
     langs = np.array(batch["lang"].to_pylist(), object)
     for lang in sorted(set(langs)):
-        yield from ((lang, part) for part in stretches(batch["text"].filter(pa.array(langs == lang)).to_pylist()))
+        texts = (batch["text"][int(row)].as_py() for row in np.flatnonzero(langs == lang))
+        yield from ((lang, part) for part in stretches(texts))
 
 
 class Words:
@@ -121,24 +124,45 @@ def is_marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
+def windows_of(words: Words, lang: str, bits: np.ndarray) -> pa.RecordBatch:
+    """(key, lang, w0 to w4, seen) of the different windows of a stretch; a shorter one ends in empty words."""
+    follows = is_marked(bits, pair_hash(words.hashes, words.next_hashes(1))) & (words.left > 0)
+    length = is_marked(bits, pair_hash(words.hashes, np.zeros_like(words.hashes))).astype(int)
+    keys, goes_on = words.hashes * length.astype(np.uint64), length > 0
+    for by in range(1, LONGEST):
+        goes_on = goes_on & np.append(follows[by - 1:], np.zeros(by - 1, bool))[:len(follows)]
+        length += goes_on
+        keys = np.where(goes_on, pair_hash(keys, words.next_hashes(by)), keys)
+    keys, first, seen = np.unique(keys, return_index=True, return_counts=True)
+    real = length[first] > 0
+    keys, first, seen = keys[real], first[real], seen[real]
+    columns = [words.spelt(np.where(length[first] > by, first + by, -1)) for by in range(LONGEST)]
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array([lang] * len(seen), pa.string()), *columns, pa.array(seen)],
+                                      ["key", "lang", *WORDS, "seen"])
+
+
+def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each different key, with the sum of what was seen."""
+    table = pa.Table.from_batches(parts)
+    _, first, place = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
+    seen = np.bincount(place, table["seen"].to_numpy(), len(first)).astype(np.int64)
+    kept = table.drop_columns("seen").take(first).append_column("seen", pa.array(seen)).combine_chunks()
+    return pa.RecordBatch.from_arrays([c.combine_chunks() if c.num_chunks != 1 else c.chunk(0) for c in kept.columns], kept.column_names)
+
+
 def counted_windows(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """(lang, w0 to w4, seen): how often each window occurs; a shorter one ends in empty words."""
+    """(lang, w0 to w4, seen): how often each window occurs; every task merges equal ones as far as it can hold them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for lang, stretch in by_language(batch):
-                words = Words(lang, stretch)
-                follows = is_marked(bits, pair_hash(words.hashes, words.next_hashes(1))) & (words.left > 0)
-                length = is_marked(bits, pair_hash(words.hashes, np.zeros_like(words.hashes))).astype(int)
-                keys, goes_on = words.hashes * length.astype(np.uint64), length > 0
-                for by in range(1, LONGEST):
-                    goes_on = goes_on & np.append(follows[by - 1:], np.zeros(by - 1, bool))[:len(follows)]
-                    length += goes_on
-                    keys = np.where(goes_on, pair_hash(keys, words.next_hashes(by)), keys)
-                _, first, seen = np.unique(keys, return_index=True, return_counts=True)
-                first, seen = first[length[first] > 0], seen[length[first] > 0]
-                columns = [words.spelt(np.where(length[first] > by, first + by, -1)) for by in range(LONGEST)]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), *columns, pa.array(seen)],
-                                                 ["lang", *WORDS, "seen"])
+                held.append(windows_of(Words(lang, stretch), lang, bits))
+                if sum(part.num_rows for part in held) > HELD_WINDOWS:
+                    held = [merged(held)]
+                    if held[0].num_rows > HELD_WINDOWS // 2:
+                        yield held.pop().drop_columns("key")
+        if held:
+            yield merged(held).drop_columns("key")
     return docs.mapInArrow(count, "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", seen long")
 
 
