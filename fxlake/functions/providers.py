@@ -95,7 +95,7 @@ def diagnosis_advice(as_of: dt.datetime, stale_hours: int = 24) -> Column:
 
 
 def may_recover(as_of: dt.datetime, cooldown: dt.timedelta = dt.timedelta(hours=1)) -> Column:
-    """Quarantined, and the last failure (if any) is at least ``cooldown`` before ``as_of``."""
+    """Quarantined, and the last failure is known and at least ``cooldown`` before ``as_of``."""
     last = F.col("last_failed_fetch")
     waited = elapsed_micros(last, ts_literal(as_of)) >= F.lit(int(cooldown.total_seconds() * 1e6))
-    return (F.col("consecutive_failures") >= QUARANTINE_STREAK) & (last.isNull() | waited)
+    return (F.col("consecutive_failures") >= QUARANTINE_STREAK) & F.coalesce(waited, F.lit(False))

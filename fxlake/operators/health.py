@@ -80,9 +80,11 @@ def rebuild_provider_health(log: DataFrame, provider: DataFrame,
 
     One row per provider: final streak, highest streak, last success (Success
     or PartialSuccess), last failure, and ``disabled`` once the streak reached
-    ``disable_at`` at any point (a later success does not undo it). Providers
+    ``disable_at`` at any point (a later success does not undo it). A fetch without
+    a completion time counts at its start. Providers
     without completed fetches get streak 0, null times and disabled false.
     """
+    log = log.withColumn("fetch_completed", F.coalesce("fetch_completed", "fetch_started"))
     rows = failure_streaks(log).withColumn("_k", order_key("fetch_completed"))
 
     def last_of(df: DataFrame, name: str, value: str) -> DataFrame:

@@ -267,8 +267,8 @@ SELECT provider_id, {_LEVEL_SQL.strip()} AS level,
          CASE WHEN NOT is_active AND consecutive_failures < 5 THEN 'inactive' END,
          CASE WHEN last_successful_fetch IS NULL AND requires_authentication THEN 'needs_key' END],
          lambda x: x IS NOT NULL)) AS advice,
-       consecutive_failures >= 5 AND (last_failed_fetch IS NULL
-         OR timezone('UTC', last_failed_fetch) <= {_AS_OF_SQL} - INTERVAL 1 HOUR) AS may_recover
+       consecutive_failures >= 5 AND coalesce(
+         timezone('UTC', last_failed_fetch) <= {_AS_OF_SQL} - INTERVAL 1 HOUR, false) AS may_recover
 FROM provider_dim"""
 
 FLEET_HEALTH_SQL = f"""
@@ -319,26 +319,29 @@ FROM s"""
 # in day chunks). Completed rows without a completion time apply last, so the last success
 # or failure is that of the last row in order, even when its time is null.
 REBUILD_PROVIDER_HEALTH_SQL = """
-WITH done AS (
-  SELECT provider_id, fetch_id, fetch_completed, status,
+WITH ended AS (
+  SELECT provider_id, fetch_id, status, coalesce(fetch_completed, fetch_started) AS ended_at
+  FROM fetch_log WHERE status IN ('Success', 'PartialSuccess', 'Failed')),
+done AS (
+  SELECT *,
          sum(CASE WHEN status = 'Failed' THEN 1 ELSE 0 END) OVER w AS cum_failed,
          max(CASE WHEN status = 'Success' THEN 1 END) OVER w AS any_success
-  FROM fetch_log WHERE status IN ('Success', 'PartialSuccess', 'Failed')
-  WINDOW w AS (PARTITION BY provider_id ORDER BY fetch_completed NULLS LAST, fetch_id
+  FROM ended
+  WINDOW w AS (PARTITION BY provider_id ORDER BY ended_at NULLS LAST, fetch_id
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 marked AS (
   SELECT *, max(CASE WHEN status = 'Success' THEN cum_failed END) OVER (
-              PARTITION BY provider_id ORDER BY fetch_completed NULLS LAST, fetch_id
+              PARTITION BY provider_id ORDER BY ended_at NULLS LAST, fetch_id
               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS failed_at_success
   FROM done),
 streaks AS (SELECT *, cum_failed - coalesce(failed_at_success, 0) AS streak FROM marked),
 per_provider AS (
   SELECT provider_id,
-         arg_max(streak, (coalesce(fetch_completed, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id)) AS streak,
+         arg_max(streak, (coalesce(ended_at, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id)) AS streak,
          max(streak) AS max_streak,
-         arg_max_null(fetch_completed, (coalesce(fetch_completed, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id))
+         arg_max_null(ended_at, (coalesce(ended_at, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id))
            FILTER (WHERE status IN ('Success', 'PartialSuccess')) AS last_ok,
-         arg_max_null(fetch_completed, (coalesce(fetch_completed, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id))
+         arg_max_null(ended_at, (coalesce(ended_at, TIMESTAMPTZ '9999-12-31 00:00:00+00'), fetch_id))
            FILTER (WHERE status = 'Failed') AS last_bad
   FROM streaks GROUP BY provider_id)
 SELECT p.provider_id, CAST(coalesce(s.streak, 0) AS INTEGER) AS consecutive_failures,
