@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators import batches as B
+from fxlake.operators import custom
 from fxlake.operators import feeds as FD
 from fxlake.operators import upsert as U
 from fxlake.functions.providers import QUARANTINE_STREAK
@@ -243,6 +244,12 @@ def append_errors(spark: SparkSession, root: str, as_of: str | None = None, fold
 
 # --- landed feed documents --------------------------------------------------------
 
+def of_fetching_providers(docs: DataFrame, provider: DataFrame) -> DataFrame:
+    """The documents of active providers that are not quarantined, with provider_id."""
+    fetching = provider.filter(F.col("is_active") & (F.col("consecutive_failures") < QUARANTINE_STREAK))
+    return docs.join(fetching.select(F.col("code").alias("provider_code"), "provider_id"), "provider_code")
+
+
 def feed_batches(t: Tables, as_of: dt.datetime, docs: DataFrame | None = None) -> DataFrame:
     """One batch per document of a provider that may fetch, validated like a submitted batch.
 
@@ -254,10 +261,7 @@ def feed_batches(t: Tables, as_of: dt.datetime, docs: DataFrame | None = None) -
     ok = FD.failure_reason().isNull()
     kept = F.filter("items", lambda i: i["keep"])
     newest = F.array_max(F.transform(kept, lambda i: i["valid_date"]))
-    prov = t.provider_dim.select(F.col("code").alias("provider_code"), "provider_id", "is_active",
-                                 "consecutive_failures")
-    docs = parsed.join(prov, "provider_code", "left").filter(
-        F.coalesce(F.col("is_active") & (F.col("consecutive_failures") < QUARANTINE_STREAK), F.lit(False)))
+    docs = of_fetching_providers(parsed, t.provider_dim)
     items = F.when(ok, F.transform(kept, lambda i, n: F.struct(
         n.cast("int").alias("pos"), i["target_code"].alias("currency_code"),
         i["rate"].cast("decimal(19,6)").alias("rate"), i["multiplier"].cast("int").alias("multiplier"))))
@@ -315,16 +319,19 @@ def fetch_rows(batches: DataFrame, counts: DataFrame, as_of: dt.datetime) -> Dat
 
 
 def load_documents(spark: SparkSession, root: str, clock: dt.datetime, defer: bool, folder: str,
-                   docs: DataFrame | None = None) -> Upsert:
+                   docs: DataFrame | None = None, batches: DataFrame | None = None) -> Upsert:
     """One load of landed documents into the store of ``folder``, with its log, error and summary rows.
 
-    The parsed and checked batches are written once and read back, so the steps that follow don't parse again.
+    The parsed and checked batches are written once and read back, so the steps that follow don't parse again. ``batches``
+    are documents that another parser has made into checked batches.
     """
     t = Tables(spark, root)
     store = RateStore(spark, t, folder)
     store.create()
     checked = os.path.join(run_folder(spark, "stage"), "documents")
-    checked_documents(t, clock, defer, docs, store.rates()).write.parquet(checked)
+    if batches is None:
+        batches = checked_documents(t, clock, defer, docs, store.rates())
+    batches.write.parquet(checked)
     b = spark.read.parquet(checked)
     up = _feed_upsert(spark, t, b, clock, folder)
     fetch_rows(b, up.counts(), clock).write.mode("append").parquet(os.path.join(folder, "fetch_log_added"))
@@ -384,61 +391,113 @@ def load_batches_then_feeds(spark: SparkSession, root: str, as_of: str | None =
     return load_documents(spark, root, resolve_as_of(spark, as_of), False, folder).table().drop("action")
 
 
-def ingest_history_feeds(spark: SparkSession, root: str, as_of: str | None = None,
-                         folder: str | None = None) -> DataFrame:
-    """Backfill: every quote of active providers' documents, one batch per (provider, date)."""
+def ingest_partner_sheets(spark: SparkSession, root: str, converters: dict | None = None, as_of: str | None = None,
+                          folder: str | None = None) -> DataFrame:
+    """Daily load of documents in layouts of the partners' own: the whole rate table afterwards.
+
+    ``converters`` maps a provider code, or ``*`` for all others, to a function from a document's text to its date and
+    quotes; rate sheets are read unless given. Every document is one batch and goes through the checks of the other
+    loads. A document that its converter can't read, or whose quotes fail the checks, gets a Failed row in the fetch log
+    and an Error row.
+    """
     t = Tables(spark, root)
     clock = resolve_as_of(spark, as_of)
     today = clock.date()
+    read = of_fetching_providers(custom.convert_to_batches(t.partner_doc, converters or {"*": custom.rate_sheet}), t.provider_dim)
+    b = B.validate(read.withColumnRenamed("doc_id", "batch_id"), t.provider_dim, today).withColumns(
+        {"late": B.is_late(today), "deferred": F.lit(False)})
+    folder = folder or run_folder(spark, "ingest_partner_sheets")
+    return load_documents(spark, root, clock, False, folder, batches=b).table().drop("action")
+
+
+def history_batches(quotes: DataFrame, today: dt.date) -> tuple[DataFrame, DataFrame]:
+    """One batch per provider and date of ``quotes``, checked like a submitted one, and its first quote per code.
+
+    A date may be delivered any number of times: quotes are cut down to one per code before they are shuffled.
+    """
+    key = ["provider_id", "valid_date"]
+    first = quotes.groupBy(*key, "target_code").agg(
+        F.min_by(F.struct("pos", "rate", "multiplier"), F.struct("pos", "doc_id")).alias("quote"),
+        F.bool_or(~F.coalesce(F.col("target_code").rlike(B.CURRENCY_CODE), F.lit(False))).alias("CurrencyCode"),
+        F.bool_or(~F.coalesce(F.col("rate") > 0, F.lit(False))).alias("Rate"),
+        F.bool_or(F.coalesce(F.col("multiplier") <= 0, F.lit(False))).alias("Multiplier"))
+    checks = ["CurrencyCode", "Multiplier", "Rate"]
+    batches = first.groupBy(*key).agg(*(F.bool_or(c).alias(c) for c in checks)).withColumn(
+        "ValidDate", F.col("valid_date") > F.lit(today))
+    fields = F.array_compact(F.array(*(F.when(F.col(c), F.lit(c)) for c in [*checks, "ValidDate"])))
+    batches = batches.select(F.xxhash64(*key).alias("batch_id"), *key, fields.alias("fields"), B.is_late(today).alias("late"))
+    return batches, first.select(*key, F.col("target_code").alias("currency_code"), "quote.pos", "quote.rate", "quote.multiplier")
+
+
+def backfill(spark: SparkSession, root: str, as_of: str | None, folder: str) -> DataFrame:
+    """Loads every quote of active providers' documents into ``folder``; one row per provider that has documents."""
+    t = Tables(spark, root)
+    clock = resolve_as_of(spark, as_of)
     parsed = FD.with_provider_base(FD.parse_documents(t.feed_doc), t.provider_dim, t.currency_dim)
-    prov = t.provider_dim.select(F.col("code").alias("provider_code"), "provider_id", "is_active")
-    active = parsed.join(prov, "provider_code").filter("is_active")
-    quotes = FD.quotes(active.drop("provider_id", "is_active")).join(
-        prov.select("provider_code", "provider_id"), "provider_code")
-    grouped = quotes.groupBy("provider_id", "valid_date").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("pos").alias("_p"), F.col("doc_id").alias("_d"), F.col("target_code").alias("currency_code"),
-        F.col("rate").alias("rate"), F.col("multiplier").alias("multiplier")))).alias("_q"))
-    b = grouped.select(
-        F.xxhash64("provider_id", "valid_date").alias("batch_id"), "provider_id", "valid_date",
-        F.transform("_q", lambda q, n: F.struct(n.cast("int").alias("pos"), q["currency_code"].alias("currency_code"),
-                                                q["rate"].alias("rate"), q["multiplier"].alias("multiplier")))
-        .cast(B.ITEM_TYPE).alias("items"))
-    b = B.validate(b, t.provider_dim, today).withColumn("late", B.is_late(today))
-    applied = b.filter(F.col("valid") & ~F.col("late"))
-    items = B.explode_items(applied.withColumn("items", B.first_per_code(F.col("items")))).withColumn(
-        "_order", F.col("batch_id"))
-    folder = folder or run_folder(spark, "ingest_history_feeds")
+    active = t.provider_dim.filter("is_active").select(F.col("code").alias("provider_code"), "provider_id")
+    parsed = parsed.join(active.select("provider_code"), "provider_code", "left_semi")
+    b, first = history_batches(FD.quotes(parsed).join(active, "provider_code"), clock.date())
+    failed = F.size("fields") > 0
+    accepted = b.filter(~failed & ~F.col("late")).select("batch_id", "provider_id", "valid_date")
+    items = first.join(accepted, ["provider_id", "valid_date"]).withColumn("_order", F.col("batch_id"))
     counts = Upsert(spark, t, items, clock, folder).counts()
-    per = b.join(counts, "batch_id", "left").withColumn(
-        "_failed", ~F.col("valid")).withColumn(
-        "_msg", F.when(~F.col("valid"), F.concat(F.lit("Date "), F.date_format("valid_date", "yyyy-MM-dd"),
-                                                 F.lit(": "), F.array_join("fields", ","))))
-    agg = per.groupBy("provider_id").agg(
-        F.count(F.lit(1)).alias("batches"), F.count(F.when(F.col("_failed"), 1)).alias("failed_batches"),
-        F.sum(F.coalesce("inserted", F.lit(0))).cast("bigint").alias("inserted"),
-        F.sum(F.coalesce("updated", F.lit(0))).cast("bigint").alias("updated"),
-        F.array_sort(F.collect_list(F.when(F.col("_failed"), F.struct("valid_date", "_msg")))).alias("_errs"))
-    with_docs = active.select("provider_id").distinct()
-    out = with_docs.join(agg, "provider_id", "left").join(prov.select("provider_id", "provider_code"), "provider_id")
-    wrote = (F.col("inserted") + F.col("updated")) > 0
-    failed = F.coalesce("failed_batches", F.lit(0))
-    status = F.when(failed == 0, "Success").when(wrote, "PartialSuccess").otherwise("Failed")
-    errs = F.when(F.size(F.coalesce("_errs", F.array())) > 0,
-                  F.array_join(F.transform("_errs", lambda e: e["_msg"]), "; "))
+    message = F.when(failed, F.concat(F.lit("Date "), F.date_format("valid_date", "yyyy-MM-dd"), F.lit(": "), F.array_join("fields", ",")))
+    per = b.join(counts, "batch_id", "left").withColumns({"failed": failed, "message": message})
+    zero = F.lit(0).cast("bigint")
+    total = per.groupBy("provider_id").agg(
+        F.count("*").alias("batches"), F.count_if("failed").alias("failed_batches"),
+        F.sum(F.coalesce("inserted", zero)).alias("inserted"), F.sum(F.coalesce("updated", zero)).alias("updated"),
+        F.array_sort(F.collect_list(F.when(F.col("failed"), F.struct("valid_date", "message")))).alias("failures"))
+    out = parsed.select("provider_code").distinct().join(active, "provider_code").join(total, "provider_id", "left")
+    wrote = F.col("inserted") + F.col("updated") > 0
+    status = F.when(F.col("failed_batches") == 0, "Success").when(F.col("batches").isNull() | ~wrote, "Failed").otherwise("PartialSuccess")
     out = out.select("provider_id", "provider_code", status.alias("status"),
-                      F.coalesce("batches", F.lit(0)).cast("bigint").alias("batches"),
-                      failed.cast("bigint").alias("failed_batches"),
-                      F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-                      F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"), errs.alias("errors"))
+                     *(F.coalesce(c, zero).alias(c) for c in ("batches", "failed_batches", "inserted", "updated")),
+                     F.when(F.size("failures") > 0, F.array_join("failures.message", "; ")).alias("errors"))
     now = F.lit(clock).cast("timestamp")
-    out.select("provider_id", now.alias("fetch_started"), now.alias("fetch_completed"), "status",
-               F.col("inserted").alias("rates_imported"), F.col("updated").alias("rates_updated"),
-               F.col("errors").alias("error_message")).write.mode("append").parquet(os.path.join(folder, "backfill_log_added"))
-    failed_rows = per.filter("_failed").select(
-        F.lit("Error").alias("severity"), F.lit("HistoryLoader").alias("source"), F.col("_msg").alias("message"),
+    errors = per.filter("failed").select(
+        F.lit("Error").alias("severity"), F.lit("HistoryLoader").alias("source"), "message",
         now.alias("logged_at"), F.col("provider_id").alias("ref_id"))
-    with_error_ids(failed_rows, t.error_log).write.mode("append").parquet(os.path.join(folder, "error_log_added"))
-    return out.drop("provider_id")
+    with_error_ids(errors, t.error_log).write.mode("append").parquet(os.path.join(folder, "error_log_added"))
+    path = os.path.join(folder, "backfill_outcomes")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
+def ingest_history_feeds(spark: SparkSession, root: str, as_of: str | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """Backfill: every quote of active providers' documents, one batch per (provider, date).
+
+    The outcome per provider is returned, and logged as in ``backfill_load_log``.
+    """
+    folder = folder or run_folder(spark, "ingest_history_feeds")
+    backfill_load_log(spark, root, as_of, folder)
+    return spark.read.parquet(os.path.join(folder, "backfill_outcomes")).drop("provider_id")
+
+
+def backfill_load_log(spark: SparkSession, root: str, as_of: str | None = None, folder: str | None = None) -> DataFrame:
+    """Runs the backfill and returns the fetch log rows it adds, one per provider that has documents.
+
+    They are appended to ``backfill_log_added`` below ``folder`` under ids that the fetch log doesn't use yet.
+    """
+    folder = folder or run_folder(spark, "ingest_history_feeds")
+    added, log = os.path.join(folder, "backfill_log_added"), Tables(spark, root).fetch_log
+    outcomes = backfill(spark, root, as_of, folder)
+    used = log.agg(F.coalesce(F.max("fetch_id"), F.lit(0)).alias("top"))
+    if table_exists(spark, added):
+        used = used.unionByName(spark.read.parquet(added).agg(F.max("fetch_id").alias("top"))).agg(F.max("top").alias("top"))
+    now = F.lit(resolve_as_of(spark, as_of)).cast("timestamp")
+    nothing = F.when(F.col("status") == "Failed", F.lit("No document gives a quote"))
+    rows = with_one_row(outcomes, used).select(
+        (F.col("top") + 1 + F.monotonically_increasing_id()).alias("fetch_id"), "provider_id", now.alias("fetch_started"),
+        now.alias("fetch_completed"), "status", F.col("inserted").cast("int").alias("rates_imported"),
+        F.col("updated").cast("int").alias("rates_updated"), F.coalesce("errors", nothing).alias("error_message"),
+        F.lit(None).cast("bigint").alias("requested_by"), F.lit(0).alias("duration_ms"))
+    new = os.path.join(run_folder(spark, "stage"), "backfill-log")
+    rows.write.parquet(new)
+    written = spark.read.schema(rows.schema).parquet(new)
+    written.write.mode("append").parquet(added)
+    return written
 
 
 def daily_refresh_and_notify(spark: SparkSession, root: str, as_of: str | None = None,
