@@ -8,8 +8,8 @@ subtracts its vector. Since the entries are random signs, the squared distance o
 fingerprints estimates how many paragraphs the texts do not share.
 
 Everything is a DataFrame expression. The positive entries are counted in packed
-sums (three entries of 21 bits in one bigint), which holds for up to two million
-paragraphs in a text.
+sums (two entries of 32 bits in one bigint), which hold more paragraphs than fit in a
+string.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from fxlake.llm.ordering import range_buckets
 
 PARAGRAPH_BREAK = r"[\r\n]+|(?<=[.!?]) +"
 SEEDS = (11, 23)
-SHIFTS = 21
-LANES = len(SEEDS) * SHIFTS * 3
-ENTRY_MASK = 1 | 1 << SHIFTS | 1 << 2 * SHIFTS
+SHIFTS, FIELDS = 32, 2
+LANES = len(SEEDS) * SHIFTS * FIELDS
+ENTRY_MASK = 1 | 1 << SHIFTS
 FIELD_MASK = (1 << SHIFTS) - 1
 MODULUS = 1 << 16
 
@@ -43,10 +43,18 @@ def vector() -> Column:
     """The signed entries of the fingerprint from the packed sums."""
     packed = F.array(*[F.col(f"_sum_{seed}_{shift}") for seed in SEEDS for shift in range(SHIFTS)])
     entries = F.flatten(F.transform(packed, lambda long: F.array(*[
-        F.shiftright(long, field * SHIFTS).bitwiseAND(F.lit(FIELD_MASK)) for field in range(3)])))
+        F.shiftright(long, field * SHIFTS).bitwiseAND(F.lit(FIELD_MASK)) for field in range(FIELDS)])))
     return F.transform(entries, lambda positive: positive * 2 - F.col("_paragraphs"))
 
 
+def with_paragraph(entries: Column, paragraph: Column, times: int = 1) -> Column:
+    """The fingerprint's vector after a paragraph was added so many times, or taken away if ``times`` is negative."""
+    hashes = F.array(*[F.xxhash64(F.lit(seed), paragraph) for seed in SEEDS])
+    bits = F.flatten(F.transform(hashes, lambda h: F.flatten(F.array(*[F.array(*[
+        F.shiftrightunsigned(h, shift + field * SHIFTS).bitwiseAND(F.lit(1)) for field in range(FIELDS)]) for shift in range(SHIFTS)]))))
+    return F.when(paragraph != "", F.zip_with(entries, bits, lambda entry, bit: entry + (bit * 2 - 1) * times)).otherwise(entries)
+
+
 def as_text(entries: Column) -> Column:
     """Four hexadecimal digits per entry, modulo 2**16."""
     return F.array_join(F.transform(entries, lambda e: F.lpad(F.hex(F.pmod(e, F.lit(MODULUS))), 4, "0")), "")
