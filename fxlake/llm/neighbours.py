@@ -69,11 +69,19 @@ def nearest_in_block(queries: pd.DataFrame, candidates: pd.DataFrame, count: int
     return pd.DataFrame(found, columns=columns)
 
 
+def once_each(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per vec_id; of different vectors under one id, the smallest by its numbers."""
+    if rows["vec_id"].is_unique:
+        return rows
+    order = sorted(range(len(rows)), key=lambda i: (rows["vec_id"].iloc[i], tuple(rows["vector"].iloc[i])))
+    return rows.iloc[order].drop_duplicates("vec_id")
+
+
 def nearest(vectors: DataFrame, is_query: Column, count: int = 10) -> DataFrame:
     """query_id, rank (from 1), vec_id and score, the Euclidean distance, for each query row against all other rows.
 
     ``vectors`` has vec_id and vector, an array of numbers; vectors are compared with those of their own length. Unusable
-    vectors take no part, other columns are left out. Ties go to the smaller vec_id. With fewer candidates than ``count`` all are returned. Blocks are
+    vectors take no part, other columns are left out. Ties go to the smaller vec_id. Rows that repeat a vec_id count as one. With fewer candidates than ``count`` all are returned. Blocks are
     bounded in size; the work is that of queries times candidates.
     """
     usable_rows = vectors.filter(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select(
@@ -89,7 +97,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10) -> DataFrame:
     candidates = dealt(usable_rows, "block", candidate_blocks, "query_block", query_blocks)
     keys = ["length", "query_block", "block"]
     close = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
-        lambda q, c: nearest_in_block(q, c, count), "query_id long, vec_id long, score double")
+        lambda q, c: nearest_in_block(once_each(q), once_each(c), count), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = close.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")
