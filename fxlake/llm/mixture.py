@@ -97,15 +97,16 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
             .select("source", "source_id", "source_size", "target", "blocks", "draws", "first_draw", "slots"))
 
 
-def deal_slots(sources: DataFrame, mix: Mix, stretch: int = 1 << 14) -> DataFrame:
+def deal_slots(sources: DataFrame, mix: Mix, stretch: int = 1 << 14, task_slots: int = 1 << 17) -> DataFrame:
     """Every slot of the mix: slot, shard, source_id, block, and ``turn``, how often the source was used up before.
 
-    The slots of a source are listed in stretches that Spark spreads, so none is listed by one task alone.
+    The slots of a source are listed in stretches, which are dealt to one task for about ``task_slots`` slots.
     """
+    tasks = -(-(sources.agg(F.sum("draws")).first()[0] or 0) // task_slots) or 1
     stretches = sources.filter("draws > 0").select(
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("draws") - 1, F.lit(stretch).cast("bigint"))).alias("low"))
     high = F.least(F.col("low") + stretch, F.col("draws")) - 1
-    draws = stretches.repartition("source_id", "low").select("*", F.explode(F.sequence("low", high)).alias("draw"))
+    draws = stretches.repartition(tasks, "source_id", "low").select("*", F.explode(F.sequence("low", high)).alias("draw"))
     turn, seed = F.floor(F.col("draw") / F.col("blocks")), F.lit(mix.seed)
     slot = permuted(F.col("first_draw") + F.col("draw"), F.col("slots"), seed)
     block = permuted(F.pmod("draw", "blocks"), F.col("blocks"), seed, F.col("source_id"), turn)
@@ -150,16 +151,17 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The texts of a mix, with the columns of ``docs``: a row for each turn in which a document is taken.
 
     A document taken as a whole keeps its text; of one taken in part, the row has the parts in order, with the white space
-    before each word. ``n_chars`` is set to the new length. Rows that repeat a doc_id share one text, and rows
-    without a doc_id are left out.
+    before each word. ``n_chars`` is set to the new length. Rows are told apart by all their values, so those without a
+    doc_id and different texts under one doc_id are mixed like any other; equal rows are taken as often as each would be.
     """
-    _, spans = mix_sources(docs, mix)
+    keyed = docs.withColumn("_row", F.struct(F.xxhash64(*docs.columns), F.xxhash64(F.lit(mix.seed), *docs.columns)))
+    _, spans = mix_sources(keyed.select(F.col("_row").alias("doc_id"), "source", "text"), mix)
     parts = spans.groupBy("source_id", "start", "doc_id", "turn").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_parts"), F.sum("words").alias("_taken"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("_parts", lambda part: F.slice(
         F.col("_words"), (part["first_word"] + 1).cast("int"), part["words"].cast("int")))), "")
-    taken = (docs.dropDuplicates(["doc_id"]).join(parts.drop("source_id", "start", "turn"), "doc_id")
+    taken = (keyed.dropDuplicates(["_row"]).join(parts.select(F.col("doc_id").alias("_row"), "_parts", "_taken"), "_row")
              .withColumn("_whole", F.col("_taken") == word_count(F.col("text")))
              .withColumn("_words", F.when(~F.col("_whole"), words))
              .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut)))
