@@ -24,8 +24,8 @@ from fxlake.llm.word_hashes import hash_joined, scrambled
 
 LONGEST = 5
 WORDS = [f"w{i}" for i in range(LONGEST)]
-#: Bits that mark frequent words and pairs: 16 MB.
-MARKS = 1 << 27
+#: Bits that mark frequent words and pairs: 4 MB, which every task holds.
+MARKS = 1 << 25
 #: What parts pieces of text, and how letters and white space are read.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 READ = bytes.maketrans(bytes(range(65, 91)) + ENDS + b"\t", bytes(range(97, 123)) + b"\n" * len(ENDS) + b" ")
