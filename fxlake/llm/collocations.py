@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.llm.storage import stage
+from fxlake.llm.storage import small_batches, stage
 from fxlake.llm.word_hashes import hash_joined, scrambled
 
 LONGEST = 5
@@ -168,14 +168,16 @@ def counted_windows(docs: DataFrame, bits: np.ndarray) -> DataFrame:
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, n), the words of each language, and (lang, words, seen) of phrases that occur ``least`` times or more."""
-    pairs = stage(counted_pairs(docs).filter(F.col("word").isNull() | (F.col("seen") >= least)), "frequent-pairs")
+    with small_batches(docs.sparkSession):
+        pairs = stage(counted_pairs(docs).filter(F.col("word").isNull() | (F.col("seen") >= least)), "frequent-pairs")
     sizes = pairs.filter("word IS NULL").select("lang", F.col("seen").alias("n"))
     bits = marked(pairs.filter("word IS NOT NULL").select(F.coalesce("pair", "word").alias("key")))
     phrases = counted_windows(docs, bits).rollup("lang", *WORDS).agg(F.sum("seen").alias("seen"))
     words = F.array_compact(F.array(*WORDS))
     whole = F.coalesce(F.element_at(words, -1) != "", F.lit(False))
     held = phrases.filter(F.col("w0").isNotNull() & (F.col("seen") >= least)).withColumn("words", words)
-    return sizes, stage(held.filter(whole).select("lang", "words", "seen"), "phrases")
+    with small_batches(docs.sparkSession):
+        return sizes, stage(held.filter(whole).select("lang", "words", "seen"), "phrases")
 
 
 def score(a: str, n: str, left: str, right: str) -> Column:
