@@ -33,6 +33,8 @@ READ = bytes.maketrans(bytes(range(65, 91)) + ENDS + b"\t", bytes(range(97, 123)
 READ_BYTES = 1 << 18
 #: Different windows that a task merges before it hands them on.
 HELD_WINDOWS = 1 << 18
+#: Parts of a language whose phrases are ranked apart at first.
+RANKED_PARTS = 32
 
 
 def stretches(texts: Iterable[str | None], most: int = READ_BYTES) -> Iterator[bytes]:
@@ -207,7 +209,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
         cuts = cuts.withColumn("part", F.slice("words", start, size)).join(part, ["lang", "part"]).drop("part")
     scored = cuts.join(sizes, "lang").withColumn("score", score("a", "n", "l", "r"))
     best = scored.groupBy("lang", "words", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return best.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score").withColumn(
-        "rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = best.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
+    # The first of each part of a language come before the first of all, so that no task ranks a whole language.
+    for parts in (F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)), F.lit(0)):
+        order = Window.partitionBy("lang", "part").orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("part", parts).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
