@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fxlake.llm.spelling import (DISCOUNT, STRENGTH, SYMBOLS, Spelling, averaged, sample_spelling, seat, spelt,
                                  uniform_spelling)
-from fxlake.llm.storage import stage
+from fxlake.llm.storage import brief_shuffles, stage
 from fxlake.llm.word_hashes import hash_joined, text_batches
 
 SWEEPS, SETTLING = 4, 1
@@ -33,6 +33,8 @@ SWEEPS, SETTLING = 4, 1
 FREQUENT_WORDS, FREQUENT_PAIRS = 200_000, 500_000
 #: Words whose pairs are too many to be joined by shuffling, at most; Spark's driver holds each of them for every join.
 HOT_WORDS = 20_000
+#: Texts meet the rarer pairs in so many parts, one after another, so that only a part is in shuffle files at a time.
+PARTS = 4
 #: Tables in the sweeps that count.
 TABLES = [f"tables_{sweep}" for sweep in range(SETTLING, SWEEPS)]
 #: Closes every text as a word of its own; the byte occurs in no UTF-8 text.
@@ -119,8 +121,8 @@ def sweep_words(words: DataFrame, totals: Totals, held: float, spelling: Spellin
             yield pa.RecordBatch.from_pydict({"event": np.append(events, -1),
                                               "customers": np.append(customers, int(tables.sum()))})
     found = (words.select("key", "word", "seen").mapInArrow(seated, "event long, customers long")
-             .groupBy("event").agg(F.sum("customers").alias("customers")).orderBy("event").toPandas())
-    events, customers = found["event"].to_numpy(np.int64), found["customers"].to_numpy(np.int64)
+             .groupBy("event").agg(F.sum("customers").alias("customers")).orderBy("event").toArrow())
+    events, customers = found["event"].to_numpy(), found["customers"].to_numpy()
     real = events >= 0
     return float(customers[~real].sum()), events[real], customers[real]
 
@@ -199,11 +201,11 @@ class Lexicon:
 
 def lexicon(table: DataFrame, *names: str) -> Lexicon:
     """Collects a bounded ``table``; a last entry that no word has keeps look-ups within bounds."""
-    known = table.select("key", *names).toPandas()
-    keys = known["key"].to_numpy(np.int64).view(np.uint64)
+    known = table.select("key", *names).toArrow()
+    keys = known["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return Lexicon(np.append(keys[order], np.uint64(0)),
-                   np.vstack([known[list(names)].to_numpy(float)[order], np.zeros(len(names))]))
+                   np.vstack([np.column_stack([known[n].to_numpy() for n in names]).astype(float)[order], np.zeros(len(names))]))
 
 
 def preceding(hashes: np.ndarray) -> np.ndarray:
@@ -231,7 +233,8 @@ def word_pairs(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {"before": before[first].view(np.int64), "after": after[first].view(np.int64), "seen": seen})
     counted = texts.select("text").mapInArrow(count, "before long, after long, seen long")
-    return stage(counted.groupBy("before", "after").agg(F.sum("seen").alias("seen")), "word-pairs")
+    # In order of the first word, files hold hardly more than the second.
+    return stage(counted.groupBy("before", "after").agg(F.sum("seen").alias("seen")).sortWithinPartitions("before"), "word-pairs")
 
 
 def with_words(pairs: DataFrame, words: DataFrame, side: str) -> DataFrame:
@@ -251,34 +254,35 @@ def seated_pairs(pairs: DataFrame, turn: int) -> DataFrame:
                       for sweep, name in enumerate(TABLES, SETTLING)]
             yield pa.RecordBatch.from_arrays([batch[c] for c in ("before", "after", "seen", "chance")] + [
                 pa.array(t.astype(np.int64)) for t in tables], ["before", "after", "seen", "chance", *TABLES])
-    columns = ["before", "after", "seen", "chance", *TABLES]
-    return stage(pairs.select(*columns).mapInArrow(
-        seated, "before long, after long, seen long, chance double, " + ", ".join(f"{t} long" for t in TABLES)), "seated-pairs")
+    return pairs.select("before", "after", "seen", "chance", *TABLES).mapInArrow(
+        seated, "before long, after long, seen long, chance double, " + ", ".join(f"{t} long" for t in TABLES))
 
 
-def follow_factors(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+def follow_factors(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """log10 of the factors of words that come before others (key, factor), and of pairs (key, seen, factor).
 
-    ``words`` has key, seen, score and often. A pair seen once has one table; only the others are seated. Totals of a
-    context are sums over the table of pairs, so a context of any size is spread over tasks.
+    ``pairs`` are those of ``word_pairs``; ``words`` has key, seen, score and often. A pair seen once has one table; only
+    the others are seated. Totals of a context are sums over the table of pairs, so a context of any size is spread over tasks.
     """
-    pairs = word_pairs(texts)
     chances = words.select("key", "often", F.pow(F.lit(10.0), "score").alias("chance"))
     repeated = stage(with_words(pairs.filter("seen > 1"), chances, "after"), "repeated-pairs")
     start = stage(pairs.groupBy(F.col("before").alias("key")).agg(
         F.count_if(F.col("seen") == 1).alias("once"), F.count("*").alias("different")).join(
         words.select("key", "often", "seen"), "key"), "contexts")
     held = start.select("key", "often", *(F.col("different").alias(t) for t in TABLES))
-    for turn in range(2):
-        seated = seated_pairs(with_words(repeated, held.drop("seen"), "before"), turn)
-        sums = seated.groupBy(F.col("before").alias("key")).agg(*(F.sum(t).alias(t) for t in TABLES))
-        held = stage(start.join(sums, "key", "left").select("key", "often", "seen", *(
-            (F.col("once") + F.coalesce(t, F.lit(0))).alias(t) for t in TABLES)), "context-tables")
+    sums = seated_pairs(with_words(repeated, held, "before"), 0).groupBy(F.col("before").alias("key")).agg(
+        *(F.sum(t).alias(t) for t in TABLES))
+    held = stage(start.join(sums, "key", "left").select(
+        "key", "often", *((F.col("once") + F.coalesce(t, F.lit(0))).alias(t) for t in TABLES)), "context-tables")
     mean = sum((F.col(t) for t in TABLES), F.lit(0.0)) / len(TABLES)
-    mass = held.select("key", "often", "seen", (STRENGTH + DISCOUNT * mean).alias("mass"))
+    seated = stage(seated_pairs(with_words(repeated, held, "before"), 1).select(
+        "before", "after", "seen", "chance", mean.alias("tables")), "seated-pairs")
+    sums = seated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("tables"))
+    tables = F.col("once") + F.coalesce("tables", F.lit(0.0))
+    mass = stage(start.join(sums, "key", "left").select(
+        "key", "often", "seen", (STRENGTH + DISCOUNT * tables).alias("mass")), "context-mass")
     once = with_words(pairs.filter("seen = 1"), chances, "after").withColumn("tables", F.lit(1.0))
-    known = with_words(once.unionByName(seated.select("before", "after", "seen", "chance", mean.alias("tables"))),
-                       mass.drop("seen"), "before")
+    known = with_words(once.unionByName(seated), mass.drop("seen"), "before")
     gain = F.log10(1 + (F.col("seen") - DISCOUNT * F.col("tables")) / (F.col("mass") * F.col("chance")))
     return (mass.select("key", F.log10(F.col("mass") / (STRENGTH + F.col("seen"))).alias("factor")),
             known.select(pair_key().alias("key"), "seen", gain.cast("float").alias("factor")))
@@ -292,15 +296,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     text counts as empty, and repeated rows each give a row. Nothing is capped: vocabulary and pairs grow with the corpus.
     Without training texts every word is new, which is certain, and scores are 0.
     """
+    with brief_shuffles(docs.sparkSession):
+        return scored_texts(docs)
+
+
+def scored_texts(docs: DataFrame) -> DataFrame:
+    """The work of ``score_texts``; all but the last, small join is done when it returns."""
     texts = docs.filter(~held_out(F.col("doc_id")))
     words = vocabulary(texts)
     model = learn(words)
     scored = scored_words(words, model)
-    factors, pairs = follow_factors(texts, scored.withColumn("often", frequent(scored, HOT_WORDS)))
+    counted = word_pairs(texts)
+    factors, pairs = follow_factors(counted, scored.withColumn("often", frequent(scored, HOT_WORDS)))
     scored = scored.withColumn("often", frequent(scored))
     followed = stage(scored.join(factors, "key").withColumn("score", F.col("score") + F.col("factor")), "followed-words")
     known = lexicon(followed.filter("often"), "base", "score")
-    often = frequent(pairs, FREQUENT_PAIRS)
+    often = frequent(counted, FREQUENT_PAIRS)
     known_pairs = lexicon(pairs.filter(often), "factor")
     never = float(model.totals.base(0))
     unseen = float(np.log10(max(1 - scored.agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "score")), F.lit(0.0))).first()[0], 1e-12)))
@@ -329,9 +340,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rare = met.select("row", F.explode("rare").alias("key")).join(table, "key", "left").select(
         "row", F.col("word_base").isNotNull().cast("long").alias("known"), F.coalesce("word_base", F.lit(never)).alias("base"),
         F.coalesce("word_score", F.lit(unseen)).alias("score"))
-    rare_pairs = met.select("row", F.explode("rare_pairs").alias("key")).join(pairs.filter(~often), "key").select(
-        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("factor").cast("double").alias("score"))
-    rest = rare.unionByName(rare_pairs).groupBy("row").agg(
+    rest = rare
+    for part in range(PARTS):
+        here = F.pmod("key", F.lit(PARTS)) == part
+        met_pairs = met.select("row", F.explode("rare_pairs").alias("key")).filter(here)
+        gains = stage(met_pairs.join(pairs.filter(~often & here), "key").groupBy("row").agg(F.sum("factor").alias("score")), "pair-scores")
+        rest = rest.unionByName(gains.select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "score"))
+    rest = rest.groupBy("row").agg(
         *(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")))
     none = F.lit(0.0)
     return met.join(rest, "row", "left").select(

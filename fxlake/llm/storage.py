@@ -22,12 +22,24 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Hands texts to Python in batches of so many rows while it lasts; a batch takes several times its size in memory."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, rows)
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Holds a session option at ``value`` while it lasts."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def small_batches(spark: SparkSession, rows: int = 1000):
+    """Hands texts to Python in batches of so many rows while it lasts; a batch takes several times its size in memory."""
+    return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
+def brief_shuffles(spark: SparkSession):
+    """Removes the shuffle files of each job as it ends while this lasts; for chains of stages that are each written once."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
