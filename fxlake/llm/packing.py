@@ -1,9 +1,9 @@
 """Packing documents into token sequences of a fixed length, by best fit and swap-based local search.
 
 Pieces are dealt to groups of a few thousand by hash, and each group is packed on its own: pieces go, longest first, to
-the fullest sequence that still takes them. Then the emptiest sequence is emptied step by step: a piece moves
-to another sequence, or is exchanged for one or two shorter ones there. Every step raises the sum of squared fills,
-so the search ends; it stops early when the group has as few sequences as its tokens need.
+the fullest sequence that still takes them. Then underfull sequences are emptied step by step, the emptiest first: a piece
+moves to another sequence or is exchanged for one or two there, or two pieces for one. Every step raises the sum of squared
+fills, so the search ends; it stops early when the group has as few sequences as its lengths allow.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from fxlake.llm.storage import stage
 from fxlake.llm.token_ids import ID_TYPE, default_path, encoder
 
 GROUP_PIECES = 4096
+#: Restarts of the search in a group that takes more sequences than the least possible, and sequences that each one fills anew.
+RESTARTS, RESTART_BINS = 100, 6
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -44,14 +46,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_COLUMNS)
 
 
-def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each size, placed longest first into the fullest bin with room for it.
+def best_fit(sizes: np.ndarray, capacity: int, in_order: bool = False) -> np.ndarray:
+    """The bin of each size, placed longest first, or as they come, into the fullest bin with room for it.
 
     ``room`` has a bit for every free length some bin has, so the tightest fit is its lowest bit from the size up.
     """
     bins = np.empty(len(sizes), np.int64)
     room, free, count = 0, [[] for _ in range(capacity + 1)], 0
-    for item in np.argsort(-sizes, kind="stable").tolist():
+    for item in range(len(sizes)) if in_order else np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[item])
         fitting = room >> size
         if fitting:
@@ -69,62 +71,107 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def least_bins(sizes: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing can go below.
+
+    For any limit up to half a bin: sizes over half a bin never share one, and sizes from the limit up to half a bin fill
+    what the former leave free, unless these leave less than the limit.
+    """
+    large, small = sizes[2 * sizes > capacity], sizes[2 * sizes <= capacity]
+    most = 0
+    for limit in np.unique(np.append(small, 0)):
+        open_bins = large[large <= capacity - limit]
+        over = small[small >= limit].sum() - (len(open_bins) * capacity - open_bins.sum())
+        most = max(most, len(large) + max(0, -(-int(over) // capacity)))
+    return most
+
+
 def pairs_within_bins(bins: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring items of the same bin, after sorting ``items`` by bin."""
+    """All pairs of ``items`` that share a bin."""
     order = items[np.argsort(bins[items], kind="stable")]
-    same = bins[order[:-1]] == bins[order[1:]]
-    return order[:-1][same], order[1:][same]
+    firsts, seconds = [order[:0]], [order[:0]]
+    for apart in range(1, len(order)):
+        same = bins[order[:-apart]] == bins[order[apart:]]
+        if not same.any():
+            break
+        firsts.append(order[:-apart][same])
+        seconds.append(order[apart:][same])
+    return np.concatenate(firsts), np.concatenate(seconds)
 
 
 def exchange(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int, capacity: int) -> bool:
-    """One step that takes tokens out of ``source``: the largest gain over moves and exchanges, or False."""
-    others = np.flatnonzero((bins != source) & (fill[bins] < capacity))
+    """Takes tokens out of ``source`` by the move or exchange that raises the sum of squared fills most, if one does.
+
+    One item goes to another underfull bin for none, one or two items there, or two items for one.
+    """
+    own, others = np.flatnonzero(bins == source), np.flatnonzero((bins != source) & (fill[bins] < capacity))
     if not len(others):
         return False
+    targets = np.unique(bins[others])
     first, second = pairs_within_bins(bins, others)
-    best = (0, None, None, ())
-    for item in np.flatnonzero(bins == source):
-        size = sizes[item]
-        slack = capacity - fill
-        slack[source] = -1
-        open_bin = int(np.argmin(np.where(slack >= size, slack, capacity + 1)))
-        if slack[open_bin] >= size and fill[open_bin] > 0:
-            return apply(sizes, bins, fill, source, open_bin, item, ())
-        for back, given in ((sizes[others], (others,)), (sizes[first] + sizes[second], (first, second))):
-            if not len(back):
-                continue
-            to = bins[given[0]]
-            moved = size - back
-            usable = (moved > 0) & (moved <= slack[to]) & (fill[to] + moved > fill[source])
-            at = int(np.argmax(np.where(usable, moved, 0)))
-            if usable[at] and moved[at] > best[0]:
-                best = (moved[at], item, to[at], tuple(g[at] for g in given))
-    return bool(best[0]) and apply(sizes, bins, fill, source, best[2], best[1], best[3])
-
-
-def apply(sizes, bins, fill, source, target, item, back) -> bool:
-    """Moves ``item`` to ``target`` and the items ``back`` from there to ``source``."""
-    moved = sizes[item] - sum(sizes[b] for b in back)
-    bins[item] = target
-    for other in back:
-        bins[other] = source
+    singles = (sizes[others], bins[others], lambda at: (others[at],))
+    back_for_one = [(np.zeros(len(targets), np.int64), targets, lambda at: ()), singles,
+                    (sizes[first] + sizes[second], bins[first], lambda at: (first[at], second[at]))]
+    gives = [((item,), back_for_one) for item in own] + [(pair, [singles]) for pair in zip(*pairs_within_bins(bins, own))]
+    best, chosen, tried = 0, None, set()
+    for given, backs in gives:
+        size = int(sizes[list(given)].sum())
+        if (size, len(given)) in tried:
+            continue
+        tried.add((size, len(given)))
+        for back, to, items in backs:
+            if len(back):
+                moved = size - back
+                gain = np.where((moved > 0) & (moved <= capacity - fill[to]), moved * (fill[to] - fill[source] + moved), 0)
+                at = int(np.argmax(gain))
+                if gain[at] > best:
+                    best, chosen = gain[at], (given, items(at), to[at], moved[at])
+    if chosen is None:
+        return False
+    given, taken, target, moved = chosen
+    bins[list(given)] = target
+    bins[list(taken)] = source
     fill[target] += moved
     fill[source] -= moved
     return True
 
 
+def search(sizes: np.ndarray, bins: np.ndarray, capacity: int, needed: int) -> np.ndarray:
+    """Empties bins by exchanges, emptiest first; one that is stuck is set aside until the next pass over all of them."""
+    bins = bins.copy()
+    fill = np.bincount(bins, sizes, minlength=1).astype(np.int64)
+    before = None
+    while needed < np.count_nonzero(fill) != before:
+        before = np.count_nonzero(fill)
+        for source in np.argsort(fill, kind="stable"):
+            while 0 < fill[source] < capacity and exchange(sizes, bins, fill, source, capacity):
+                pass
+            if np.count_nonzero(fill) <= needed:
+                break
+    return bins
+
+
 def pack_sizes(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """A bin for each size between 1 and ``capacity``, in as few bins as the search finds."""
+    """A bin for each size between 1 and ``capacity``, in as few bins as the search finds.
+
+    Where the exchanges end above the least number, a few bins at a time are filled anew in a random order and searched
+    again; the result is kept if it takes no more bins.
+    """
     sizes = np.asarray(sizes, np.int64)
-    bins = best_fit(sizes, capacity)
-    fill = np.bincount(bins, sizes, minlength=1).astype(np.int64)
-    needed = -(-int(sizes.sum()) // capacity)
-    while np.count_nonzero(fill) > needed:
-        source = int(np.argmin(np.where(fill > 0, fill, capacity + 1)))
-        while fill[source] and exchange(sizes, bins, fill, source, capacity):
-            pass
-        if fill[source]:
+    needed = least_bins(sizes, capacity)
+    bins = np.unique(search(sizes, best_fit(sizes, capacity), capacity, needed), return_inverse=True)[1]
+    draw = np.random.default_rng(len(sizes))
+    for _ in range(RESTARTS):
+        number = len(np.unique(bins))
+        if number <= needed:
             break
+        some = draw.choice(number, min(number, RESTART_BINS), replace=False)
+        items = draw.permutation(np.flatnonzero(np.isin(bins, some)))
+        least = least_bins(sizes[items], capacity)
+        again = search(sizes[items], best_fit(sizes[items], capacity, in_order=True), capacity, least)
+        if len(np.unique(again)) <= len(some):
+            bins[items] = number + again
+            bins = np.unique(bins, return_inverse=True)[1]
     return bins
 
 

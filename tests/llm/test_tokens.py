@@ -85,6 +85,34 @@ def test_search_never_uses_more_bins_than_best_fit(sizes):
     assert len(np.unique(packed)) <= len(np.unique(plain))
 
 
+def fewest_bins(sizes, capacity):
+    """By trying every bin for every size."""
+    def place(left, free):
+        if not left:
+            return len(free)
+        fits = {f: i for i, f in enumerate(free) if f >= left[0]}
+        ways = [free[:i] + [f - left[0]] + free[i + 1:] for f, i in fits.items()] + [free + [capacity - left[0]]]
+        return min(place(left[1:], way) for way in ways)
+    return place(sorted(sizes, reverse=True), [])
+
+
+def test_search_finds_the_fewest_bins():
+    draw = np.random.default_rng(3)
+    for _ in range(150):
+        sizes = draw.integers(1, 21, draw.integers(1, 9))
+        fewest = fewest_bins(sizes.tolist(), 20)
+        assert packing.least_bins(sizes, 20) <= fewest == len(np.unique(packing.pack_sizes(sizes, 20)))
+
+
+def test_search_beats_best_fit():
+    exact = np.array([1048, 498, 502, 72, 224, 1752, 511, 1430, 107, 867, 912, 269])
+    assert (len(np.unique(packing.best_fit(exact, 2048))), len(np.unique(packing.pack_sizes(exact, 2048)))) == (5, 4)
+    many = np.random.default_rng(4).integers(500, 900, 600)
+    packed, plain = packing.pack_sizes(many, 2048), packing.best_fit(many, 2048)
+    assert np.bincount(packed, many).max() <= 2048
+    assert len(np.unique(packed)) < len(np.unique(plain)) - 5
+
+
 def test_empty_table(spark, docs, tmp_path):
     none = docs.limit(0)
     assert token_counts.count_tokens(none, BYTES).count() == 0
