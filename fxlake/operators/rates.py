@@ -20,7 +20,8 @@ from fxlake.functions.rate_math import (
     load_age_label,
     ts_literal,
 )
-from fxlake.operators.common import running_by_chunks, top_per_group, with_one_row
+from fxlake.operators.common import running_by_chunks, top_per_group
+from fxlake.operators.paging import paginate
 
 RATE_COLUMNS = ["rate_id", "provider_code", "base_code", "target_code", "valid_date", "rate",
                 "multiplier", "effective_rate"]
@@ -190,36 +191,15 @@ def newest_first() -> list[Column]:
     return [F.col("valid_date").desc(), F.col("created").desc(), F.col("rate_id").desc()]
 
 
-def paginate(df: DataFrame, order, page: int, size: int) -> DataFrame:
-    """One page of ``df`` in ``order`` with totals on every row.
-
-    Pages are 1-based and hold 1 to 100 rows. The page is an ordered
-    offset/limit, planned by Spark as a bounded top-k; the totals come from a
-    separate one-row count. Adds page_pos (1-based), total, total_pages,
-    has_previous and has_next. A page past the end is empty.
-    """
-    if page < 1 or not 1 <= size <= 100:
-        raise ValueError("page must be >= 1 and size between 1 and 100")
-    rows = df.orderBy(*order).offset((page - 1) * size).limit(size)
-    # The page holds at most 100 rows, so numbering it in one partition is bounded.
-    rows = rows.withColumn("page_pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    totals = df.agg(F.count(F.lit(1)).alias("total")).select(
-        "total",
-        F.ceil(F.col("total") / F.lit(size)).cast("bigint").alias("total_pages"))
-    totals = totals.select("total", "total_pages", F.lit(page > 1).alias("has_previous"),
-                           (F.lit(page) < F.col("total_pages")).alias("has_next"))
-    return with_one_row(rows, totals)
-
-
 def search_rates(rows: DataFrame, as_of, page: int = 1, size: int = 100, **filters) -> DataFrame:
     """Filtered rates, newest first (valid_date, created, rate_id), one page plus the match total."""
     found = search_filter(rows, as_of, **filters)
-    return paginate(found.select(*RATE_COLUMNS, "created"), newest_first(), page, size)
+    return paginate(found.select(*RATE_COLUMNS, "created"), newest_first(), page, size, F.col("valid_date"), descending=True)
 
 
 def page_of_all(rows: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
     """One page of every rate row, newest first, with totals; no date bound, future rows included."""
-    return paginate(_eff(rows).select(*RATE_COLUMNS, "created"), newest_first(), page, size)
+    return paginate(_eff(rows).select(*RATE_COLUMNS, "created"), newest_first(), page, size, F.col("valid_date"), descending=True)
 
 
 def previous_in_series(df: DataFrame, series: list[str], value: str, name: str) -> DataFrame:
@@ -313,3 +293,19 @@ def rate_gaps(rows: DataFrame, series: list[str], today: dt.date) -> DataFrame:
     return gaps.select(*series, weekday_of(F.col("number") + 1).alias("gap_start"), weekday_of(F.col("following") - 1).alias("gap_end"),
                        (F.col("following") - F.col("number") - 1).cast("int").alias("missing_days"),
                        (F.col("following") == until).alias("is_open"))
+
+
+def daily_rates(rows: DataFrame, series: list[str], today: dt.date) -> DataFrame:
+    """The rate in force on every calendar day, from a series' first valid_date to ``today``, weekends included.
+
+    Output: rate_day, the series columns, rate, multiplier, valid_date (of the rate in force) and days_carried. Of several
+    rates for one day the newest created counts, then the highest rate_id. Each rate is repeated up to the day before the
+    next one, so nothing is joined; a series has a row per day at most, so its window is bounded by the calendar.
+    """
+    stored = rows.filter(F.col("valid_date") <= F.lit(today)).select(*series, "valid_date", "created", "rate_id", "rate", "multiplier")
+    stored = top_per_group(stored, [*series, "valid_date"], ["created", "rate_id"])
+    following = F.lead("valid_date").over(Window.partitionBy(*series).orderBy("valid_date"))
+    stored = stored.withColumn("until", F.coalesce(F.date_sub(following, 1), F.lit(today)))
+    days = stored.withColumn("rate_day", F.explode(F.sequence("valid_date", "until")))
+    return days.select("rate_day", *series, "rate", "multiplier", "valid_date",
+                       F.datediff("rate_day", "valid_date").alias("days_carried"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fxlake.operators import dimensions as D
 from fxlake.operators.common import union_all, with_one_row
+from fxlake.operators.paging import search_directory
 from fxlake.plans.clock import resolve_as_of
 from fxlake.plans.health import _PROVIDER_STATUS_SQL
 from fxlake.session import run_folder
@@ -33,6 +34,12 @@ def search_users(spark: SparkSession, root: str, term: str | None = "NOV",
     return D.search_users(Tables(spark, root).app_account, term, role)
 
 
+def page_directory_search(spark: SparkSession, root: str, term: str = "r", page: int = 2, size: int = 3) -> DataFrame:
+    """The second page, of three rows each, of the currencies, providers and users that match 'r'."""
+    t = Tables(spark, root)
+    return search_directory(t.currency_dim, t.provider_dim, t.app_account, term, page, size)
+
+
 def provider_details(spark: SparkSession, root: str) -> DataFrame:
     """Every provider with base code, status and its settings as a sorted list and a map."""
     t = Tables(spark, root)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fxlake.functions import providers as P
 from fxlake.operators import health as H
+from fxlake.operators.outages import provider_outages as find_outages
 from fxlake.plans.clock import resolve_as_of
 from fxlake.session import run_folder
 from fxlake.sources.tables import Tables
@@ -51,6 +52,12 @@ def provider_reliability_report(spark: SparkSession, root: str, as_of: str | Non
     return H.provider_reliability(t.provider_dim, t.fetch_log, stats)
 
 
+def provider_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every outage of every provider in the fetch log: its length, failures, last error and when it blocked the provider."""
+    t = Tables(spark, root)
+    return find_outages(t.fetch_log, t.provider_dim)
+
+
 def fleet_health(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Healthy, unhealthy, quarantined and stale provider counts with a fleet score."""
     return H.fleet_health(Tables(spark, root).provider_dim, resolve_as_of(spark, as_of))

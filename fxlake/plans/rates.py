@@ -6,6 +6,8 @@ tables under ``root`` and returns the report DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from fxlake.functions import rate_math as RM
 from fxlake.operators import rates as R
 from fxlake.operators.upsert import by_codes
 from fxlake.plans.clock import resolve_as_of
+from fxlake.session import run_folder
 from fxlake.sources.tables import Tables
 
 
@@ -72,6 +75,15 @@ def find_rate_gaps(spark: SparkSession, root: str, as_of: str | None = None) ->
     return R.rate_gaps(rows, ["provider_code", "base_code", "target_code"], resolve_as_of(spark, as_of).date())
 
 
+def fill_daily_rates(spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None) -> DataFrame:
+    """Writes a rate table without holes, for dated tables to be joined to: a row per series and calendar day."""
+    t = Tables(spark, root)
+    rows = by_codes(t.rate_fact.filter("base_currency_id <> target_currency_id"), t.provider_dim, t.currency_dim)
+    path = out or os.path.join(run_folder(spark, "fill_daily_rates"), "daily_rates")
+    R.daily_rates(rows, ["provider_code", "base_code", "target_code"], resolve_as_of(spark, as_of).date()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def search_rates(spark: SparkSession, root: str, as_of: str | None = None, target: str = "USD",
                  start: str = "2025-01-01", min_rate: str = "0.5", max_rate: str = "2",
                  page: int = 1, size: int = 100) -> DataFrame:
