@@ -77,6 +77,19 @@ def _from_unscaled(q: Column, scale: int) -> Column:
     return (q.cast("decimal(38,0)") / factor).cast(f"decimal(38,{scale})")
 
 
+def ratio_amount(amount, up: tuple[Column, Column], down: tuple[Column, Column]) -> Column:
+    """amount * up / down, rounded once, half up to 6 places; both are a rate times a multiplier, above zero.
+
+    Null where the exact product takes more than 38 digits.
+    """
+    def whole(rate: Column, multiplier: Column) -> Column:
+        return (_unscaled(rate, 6) * multiplier.cast("decimal(10,0)")).cast("decimal(38,0)")
+    two = F.lit(2).cast("decimal(38,0)")
+    num = F.try_add(F.try_multiply(two, F.try_multiply(_unscaled(amount, 6), whole(*up))), whole(*down))
+    den = (two * whole(*down)).cast("decimal(38,0)")
+    return _from_unscaled(F.try_divide(num - F.pmod(num, den), den), 6)
+
+
 def inverse_amount(amount, rate="rate", multiplier="multiplier", scale: int = 6) -> Column:
     """amount * multiplier / rate: multiply first, round once, half up."""
     product = _col(amount).cast("decimal(19,6)") * _col(multiplier).cast("decimal(10,0)")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxlake.operators import conversion as C
+from fxlake.operators import cross_rates
+from fxlake.operators.feeds import parse_documents
 from fxlake.operators.rates import rate_rows
 from fxlake.plans.clock import resolve_as_of
 from fxlake.plans.rates import _EFF_SQL, _RATE_UNITS_SQL
@@ -62,6 +65,18 @@ def convert_inverted_providers(spark: SparkSession, root: str, as_of: str | None
     return _write_converted(spark, df, "convert_inverted_providers", out) if write else df
 
 
+def convert_by_cross_rate(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The requests for which no provider quotes the pair either way, converted through a third currency."""
+    t, rows = _inputs(spark, root)
+    clock = resolve_as_of(spark, as_of)
+    left = C.convert(t.conversion_request, rows, t.currency_dim, clock).filter("status = 'NotFound'").select("request_id")
+    # Envelope documents quote target units for one base unit, the other layouts the reverse.
+    layouts = parse_documents(t.feed_doc).filter("not malformed and layout is not null").groupBy("provider_code").agg(
+        (F.max("layout") == "ecb").alias("per_base"))
+    return cross_rates.convert_by_cross_rate(t.conversion_request.join(left, "request_id", "left_semi"), rows, t.currency_dim,
+                                             layouts, clock)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating what the
 # conversions return, with today fixed to 2025-11-06. Amounts are rounded half up in integer
 # micro-units so the SQL is as exact as the decimal arithmetic of the jobs.
