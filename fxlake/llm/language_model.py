@@ -16,6 +16,7 @@ task; only the rarer words and pairs of a text are joined by shuffling.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fxlake.llm.spelling import (DISCOUNT, STRENGTH, SYMBOLS, Spelling, averaged, sample_spelling, seat, spelt,
                                  uniform_spelling)
-from fxlake.llm.storage import brief_shuffles, stage
+from fxlake.llm.storage import brief_shuffles, passing, stage
 from fxlake.llm.word_hashes import hash_joined, text_batches
 
 SWEEPS, SETTLING = 4, 1
@@ -234,7 +235,7 @@ def word_pairs(texts: DataFrame) -> DataFrame:
                     {"before": before[first].view(np.int64), "after": after[first].view(np.int64), "seen": seen})
     counted = texts.select("text").mapInArrow(count, "before long, after long, seen long")
     # In order of the first word, files hold hardly more than the second.
-    return stage(counted.groupBy("before", "after").agg(F.sum("seen").alias("seen")).sortWithinPartitions("before"), "word-pairs")
+    return counted.groupBy("before", "after").agg(F.sum("seen").alias("seen")).sortWithinPartitions("before")
 
 
 def with_words(pairs: DataFrame, words: DataFrame, side: str) -> DataFrame:
@@ -265,27 +266,33 @@ def follow_factors(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataF
     the others are seated. Totals of a context are sums over the table of pairs, so a context of any size is spread over tasks.
     """
     chances = words.select("key", "often", F.pow(F.lit(10.0), "score").alias("chance"))
-    repeated = stage(with_words(pairs.filter("seen > 1"), chances, "after"), "repeated-pairs")
-    start = stage(pairs.groupBy(F.col("before").alias("key")).agg(
-        F.count_if(F.col("seen") == 1).alias("once"), F.count("*").alias("different")).join(
-        words.select("key", "often", "seen"), "key"), "contexts")
-    held = start.select("key", "often", *(F.col("different").alias(t) for t in TABLES))
-    sums = seated_pairs(with_words(repeated, held, "before"), 0).groupBy(F.col("before").alias("key")).agg(
-        *(F.sum(t).alias(t) for t in TABLES))
-    held = stage(start.join(sums, "key", "left").select(
-        "key", "often", *((F.col("once") + F.coalesce(t, F.lit(0))).alias(t) for t in TABLES)), "context-tables")
-    mean = sum((F.col(t) for t in TABLES), F.lit(0.0)) / len(TABLES)
-    seated = stage(seated_pairs(with_words(repeated, held, "before"), 1).select(
-        "before", "after", "seen", "chance", mean.alias("tables")), "seated-pairs")
-    sums = seated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("tables"))
-    tables = F.col("once") + F.coalesce("tables", F.lit(0.0))
-    mass = stage(start.join(sums, "key", "left").select(
-        "key", "often", "seen", (STRENGTH + DISCOUNT * tables).alias("mass")), "context-mass")
-    once = with_words(pairs.filter("seen = 1"), chances, "after").withColumn("tables", F.lit(1.0))
-    known = with_words(once.unionByName(seated), mass.drop("seen"), "before")
-    gain = F.log10(1 + (F.col("seen") - DISCOUNT * F.col("tables")) / (F.col("mass") * F.col("chance")))
-    return (mass.select("key", F.log10(F.col("mass") / (STRENGTH + F.col("seen"))).alias("factor")),
-            known.select(pair_key().alias("key"), "seen", gain.cast("float").alias("factor")))
+    with ExitStack() as tables_in_use:
+        def held_for_now(df: DataFrame, name: str) -> DataFrame:
+            return tables_in_use.enter_context(passing(df, name))
+
+        pairs = held_for_now(pairs, "word-pairs")
+        start = held_for_now(pairs.groupBy(F.col("before").alias("key")).agg(
+            F.count_if(F.col("seen") == 1).alias("once"), F.count("*").alias("different")).join(
+            words.select("key", "often", "seen"), "key"), "contexts")
+        with passing(with_words(pairs.filter("seen > 1"), chances, "after"), "repeated-pairs") as repeated:
+            held = start.select("key", "often", *(F.col("different").alias(t) for t in TABLES))
+            sums = seated_pairs(with_words(repeated, held, "before"), 0).groupBy(F.col("before").alias("key")).agg(
+                *(F.sum(t).alias(t) for t in TABLES))
+            held = held_for_now(start.join(sums, "key", "left").select(
+                "key", "often", *((F.col("once") + F.coalesce(t, F.lit(0))).alias(t) for t in TABLES)), "context-tables")
+            mean = sum((F.col(t) for t in TABLES), F.lit(0.0)) / len(TABLES)
+            seated = held_for_now(seated_pairs(with_words(repeated, held, "before"), 1).select(
+                "before", "after", "seen", "chance", mean.alias("tables")), "seated-pairs")
+        sums = seated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("tables"))
+        tables = F.col("once") + F.coalesce("tables", F.lit(0.0))
+        mass = stage(start.join(sums, "key", "left").select(
+            "key", "often", "seen", (STRENGTH + DISCOUNT * tables).alias("mass")), "context-mass")
+        once = with_words(pairs.filter("seen = 1"), chances, "after").withColumn("tables", F.lit(1.0))
+        known = with_words(once.unionByName(seated), mass.drop("seen"), "before")
+        gain = F.log10(1 + (F.col("seen") - DISCOUNT * F.col("tables")) / (F.col("mass") * F.col("chance")))
+        # Written once: every text meets these pairs several times.
+        factors = stage(known.select(pair_key().alias("key"), "seen", gain.cast("float").alias("factor")), "pair-factors")
+    return mass.select("key", F.log10(F.col("mass") / (STRENGTH + F.col("seen"))).alias("factor")), factors
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -306,12 +313,11 @@ def scored_texts(docs: DataFrame) -> DataFrame:
     words = vocabulary(texts)
     model = learn(words)
     scored = scored_words(words, model)
-    counted = word_pairs(texts)
-    factors, pairs = follow_factors(counted, scored.withColumn("often", frequent(scored, HOT_WORDS)))
+    factors, pairs = follow_factors(word_pairs(texts), scored.withColumn("often", frequent(scored, HOT_WORDS)))
     scored = scored.withColumn("often", frequent(scored))
     followed = stage(scored.join(factors, "key").withColumn("score", F.col("score") + F.col("factor")), "followed-words")
     known = lexicon(followed.filter("often"), "base", "score")
-    often = frequent(counted, FREQUENT_PAIRS)
+    often = frequent(pairs, FREQUENT_PAIRS)
     known_pairs = lexicon(pairs.filter(often), "factor")
     never = float(model.totals.base(0))
     unseen = float(np.log10(max(1 - scored.agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "score")), F.lit(0.0))).first()[0], 1e-12)))

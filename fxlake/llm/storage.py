@@ -16,11 +16,25 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     The result has no lineage before the write: a lost executor costs a re-read of
     its files, and nothing that came before runs twice.
     """
-    path = run_folder(df.sparkSession, name)
+    return written(df, run_folder(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stage`` for a table that is read only while this lasts; its files, made here, go at the end."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    try:
+        yield written(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Holds a session option at ``value`` while it lasts."""
