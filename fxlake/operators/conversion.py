@@ -5,9 +5,10 @@ per lookup key (pair; pair and provider; pair and date; pair, date and
 provider), so each request matches at most one candidate row and keeps its
 own row: the output always has exactly one row per request. The latest-rate
 candidate tables are bounded by the number of pairs times providers and are
-broadcast by Spark's size check; the dated tables are as large as the rate
-table and are joined by key, where adaptive skew handling splits a hot
-(pair, date) on the request side.
+broadcast by Spark's size check. Dated requests are reduced to the different
+questions they ask, and only rates that answer one are kept: few requests
+leave the rate table unshuffled, and a popular day is looked up once. Adaptive
+skew handling splits a hot key where the answers return to the requests.
 
 A direct (source -> target) rate wins; only requests without one try the
 reversed pair, so the second lookup touches just the leftovers.
@@ -44,13 +45,11 @@ def _cand(df: DataFrame) -> Column:
 
 
 class RateCandidates:
-    """The reduced candidate tables of one rate table, built from two shared aggregates.
+    """The newest rows of every pair, reduced from one shared aggregate.
 
     One pass per (pair, provider) finds the newest row up to today and the
-    newest row inside the lookback window; one pass per (pair, date, provider)
-    finds the newest-loaded row of each day. The per-pair tables are then
-    reductions of those small results, so the rate rows are scanned and
-    shuffled once per aggregate however many lookups use them.
+    newest row inside the lookback window; it is merged within each task before
+    the shuffle. The per-pair table is a reduction of that small result.
     """
 
     def __init__(self, rows: DataFrame, as_of: dt.datetime, lookback_days: int = 90):
@@ -58,7 +57,6 @@ class RateCandidates:
         self.today = as_of.date()
         self.lookback = lookback_days
         self._pp = None
-        self._dpp = None
 
     def _by_provider(self) -> DataFrame:
         if self._pp is None:
@@ -85,71 +83,49 @@ class RateCandidates:
     def latest_pair_provider(self) -> DataFrame:
         """Newest row per (pair, provider) with valid_date in [today - lookback, today]."""
         keys = ["base_currency_id", "target_currency_id"]
-        out = self._unpack(self._by_provider(), keys, "recent")
-        return out
-
-    def on_day_provider(self) -> DataFrame:
-        """Newest-loaded row per (pair, valid_date, provider): created, then rate_id."""
-        if self._dpp is None:
-            ranked = F.struct(F.col("created").alias("_o1"), F.col("rate_id").alias("_o2"), *CANDIDATE)
-            self._dpp = self.rows.groupBy(
-                "base_currency_id", "target_currency_id", "valid_date", "provider_id").agg(
-                F.max(ranked).alias("best"))
-        keys = ["base_currency_id", "target_currency_id"]
-        return self._unpack(self._dpp, keys, "best")
-
-    def on_day(self) -> DataFrame:
-        """Newest-loaded row per (pair, valid_date) over all providers."""
-        if self._dpp is None:
-            self.on_day_provider()
-        keys = ["base_currency_id", "target_currency_id", "valid_date"]
-        best = self._dpp.groupBy(*keys).agg(F.max("best").alias("best"))
-        return self._unpack(best, ["base_currency_id", "target_currency_id"], "best")
-
+        return self._unpack(self._by_provider(), keys, "recent")
 
 LOOKUP_KEYS = ["_kb", "_kt", "_kd", "_kp"]
 
 
-def lookup_table(cands: RateCandidates, dated: bool | None = None) -> DataFrame:
-    """Every lookup a request can make, one candidate per key (base, target, date, pinned provider).
+def latest_table(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every lookup an undated request can make, one candidate per key (base, target, null date, pinned provider).
 
-    Date and provider are null for undated and unpinned lookups, so one
-    null-safe equi-join on the four keys serves all four kinds of request:
+    * (pair, -): the pair's newest row up to today;
+    * (pair, provider): that row if it is the provider's, else the provider's newest row within the
+      lookback window (only for pairs that have a newest row at all).
 
-    * (pair, -, -): the pair's newest row up to today;
-    * (pair, -, provider): that row if it is the provider's, else the
-      provider's newest row within the lookback window (only for pairs that
-      have a newest row at all);
-    * (pair, day, -): the newest-loaded row of that day over all providers;
-    * (pair, day, provider): the newest-loaded row of that day from the provider.
-
-    The undated part is bounded by pairs times providers; the dated part by
-    the rate table. Requests keep their own rows: each key has one candidate.
-    ``dated`` False keeps only the undated keys and True only the dated ones,
-    so a job that makes one kind of lookup neither builds nor shuffles the other.
+    The table is bounded by pairs times providers.
     """
-    bt = ["base_currency_id", "target_currency_id"]
-    no_date, no_pin = F.lit(None).cast("date"), F.lit(None).cast("bigint")
+    cands = RateCandidates(rows, as_of)
 
-    def keyed(df: DataFrame, day: Column, pin: Column) -> DataFrame:
+    def keyed(df: DataFrame, pin: Column) -> DataFrame:
         return df.select(F.col("base_currency_id").alias("_kb"), F.col("target_currency_id").alias("_kt"),
-                         day.alias("_kd"), pin.alias("_kp"), _cand(df).alias("_c"))
-
-    parts = []
-    if dated is not True:
-        pair = cands.latest_pair()
-        own = keyed(pair, no_date, F.col("provider_id"))
-        others = cands.latest_pair_provider().join(
-            pair.select(*bt, F.col("provider_id").alias("_lp")), bt).filter(
-            F.col("provider_id") != F.col("_lp"))
-        parts += [keyed(pair, no_date, no_pin), own, keyed(others, no_date, F.col("provider_id"))]
-    if dated is not False:
-        parts += [keyed(cands.on_day(), F.col("valid_date"), no_pin),
-                  keyed(cands.on_day_provider(), F.col("valid_date"), F.col("provider_id"))]
-    table = parts[0]
-    for part in parts[1:]:
-        table = table.unionByName(part)
-    return table
+                         F.lit(None).cast("date").alias("_kd"), pin.alias("_kp"), _cand(df).alias("_c"))
+
+    pair = cands.latest_pair()
+    others = cands.latest_pair_provider().join(
+        pair.select("base_currency_id", "target_currency_id", F.col("provider_id").alias("_lp")),
+        ["base_currency_id", "target_currency_id"]).filter(F.col("provider_id") != F.col("_lp"))
+    return keyed(pair, F.lit(None).cast("bigint")).unionByName(keyed(pair, F.col("provider_id"))).unionByName(
+        keyed(others, F.col("provider_id")))
+
+
+def dated_table(rows: DataFrame, requests: DataFrame, ways: list[tuple[str, str]]) -> DataFrame:
+    """The newest-loaded row of each (base, target, day, pinned provider) that a dated request asks for.
+
+    ``ways`` names the pairs of request columns that are looked up as base and target. Rates meet only the different
+    questions, so Spark broadcasts those when they are few and the rate rows stay where they are.
+    """
+    asked = requests.filter("on_date is not null").select(
+        F.explode(F.array(*[F.struct(F.col(b).alias("_kb"), F.col(t).alias("_kt")) for b, t in ways])).alias("_pair"),
+        F.col("on_date").alias("_kd"), F.col("provider_id").alias("_kp")).select("_pair.*", "_kd", "_kp").filter(
+        "_kb is not null and _kt is not null").distinct()
+    met = rows.select("base_currency_id", "target_currency_id", *CANDIDATE).join(
+        asked, (F.col("base_currency_id") == F.col("_kb")) & (F.col("target_currency_id") == F.col("_kt"))
+        & (F.col("valid_date") == F.col("_kd")) & (F.col("_kp").isNull() | (F.col("_kp") == F.col("provider_id"))))
+    newest = F.max(F.struct(F.col("created").alias("_o1"), F.col("rate_id").alias("_o2"), _cand(met).alias("_c")))
+    return met.groupBy(*LOOKUP_KEYS).agg(newest.alias("_best")).select(*LOOKUP_KEYS, "_best._c")
 
 
 def attach(req: DataFrame, table: DataFrame, b: str, t: str, name: str, day: Column | None = None) -> DataFrame:
@@ -177,7 +153,7 @@ def request_validity(today: dt.date) -> Column:
 def lookup_latest_rate(requests: DataFrame, rows: DataFrame, currency: DataFrame,
                        as_of: dt.datetime) -> DataFrame:
     """For every request, the newest direct rate of its pair, optionally of its pinned provider."""
-    table = lookup_table(RateCandidates(rows, as_of), dated=False)
+    table = latest_table(rows, as_of)
     req = resolve_codes(requests.select("request_id", "source_code", "target_code", "provider_id"),
                         currency)
     chosen = attach(req, table, "src_id", "tgt_id", "c", F.lit(None).cast("date"))
@@ -196,11 +172,11 @@ def _status_and_amount(found: Column, amount: Column) -> list[Column]:
 def convert_direct(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime,
                    dated: bool) -> DataFrame:
     """Direct-only conversion of dated requests (exact date) or undated ones (latest rate)."""
-    table = lookup_table(RateCandidates(rows, as_of), dated=dated)
     req = resolve_codes(requests, currency)
     req = req.filter(F.col("on_date").isNotNull() if dated else F.col("on_date").isNull())
     req = req.withColumn("_invalid", request_validity(as_of.date()))
     req = req.withColumn("_pb", F.when(F.col("_invalid").isNull(), F.col("src_id")))
+    table = dated_table(rows, req, [("_pb", "tgt_id")]) if dated else latest_table(rows, as_of)
     allr = attach(req, table, "_pb", "tgt_id", "c")
     amount = F.when(F.col("c").isNotNull(), direct_amount("amount", "c.rate", "c.multiplier"))
     return allr.select(
@@ -220,14 +196,14 @@ def convert(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt
     half up to 6 places; the reported rate is the stored one; is_inverse
     marks a reversed-pair rate. Source equal to target finds nothing.
 
-    The request table is read once and joined twice to the same lookup
-    table (direct and reversed keys), which Spark shuffles once and reuses.
+    The requests are joined twice to the same lookup table (direct and
+    reversed keys), which Spark shuffles once and reuses.
     """
-    table = lookup_table(RateCandidates(rows, as_of))
     req = resolve_codes(requests, currency).withColumn("_invalid", request_validity(as_of.date()))
     searchable = F.col("_invalid").isNull() & (F.col("src_id") != F.col("tgt_id"))
     req = (req.withColumn("_pb", F.when(searchable, F.col("src_id")))
            .withColumn("_pt", F.when(searchable, F.col("tgt_id"))))
+    table = latest_table(rows, as_of).unionByName(dated_table(rows, req, [("_pb", "_pt"), ("_pt", "_pb")]))
     allr = attach(attach(req, table, "_pb", "_pt", "_cd"), table, "_pt", "_pb", "_ci")
     allr = allr.withColumn("c", F.coalesce("_cd", "_ci")).withColumn(
         "is_inverse", F.col("_cd").isNull() & F.col("_ci").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators import conversion as C
-from fxlake.operators import cross_rates
+from fxlake.operators import arbitrage, cross_rates
 from fxlake.operators.feeds import parse_documents
 from fxlake.operators.rates import rate_rows
 from fxlake.plans.clock import resolve_as_of
@@ -22,6 +22,12 @@ def _inputs(spark: SparkSession, root: str):
     return t, rate_rows(t.rate_fact, t.provider_dim, t.currency_dim)
 
 
+def _layouts(t: Tables) -> DataFrame:
+    """Whether each provider quotes target units for one base unit, as Envelope documents do, or the reverse."""
+    return parse_documents(t.feed_doc).filter("not malformed and layout is not null").groupBy("provider_code").agg(
+        (F.max("layout") == "ecb").alias("per_base"))
+
+
 def lookup_latest_rate(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The latest direct rate for every request's pair (pinned provider honoured)."""
     t, rows = _inputs(spark, root)
@@ -70,11 +76,14 @@ def convert_by_cross_rate(spark: SparkSession, root: str, as_of: str | None = No
     t, rows = _inputs(spark, root)
     clock = resolve_as_of(spark, as_of)
     left = C.convert(t.conversion_request, rows, t.currency_dim, clock).filter("status = 'NotFound'").select("request_id")
-    # Envelope documents quote target units for one base unit, the other layouts the reverse.
-    layouts = parse_documents(t.feed_doc).filter("not malformed and layout is not null").groupBy("provider_code").agg(
-        (F.max("layout") == "ecb").alias("per_base"))
     return cross_rates.convert_by_cross_rate(t.conversion_request.join(left, "request_id", "left_semi"), rows, t.currency_dim,
-                                             layouts, clock)
+                                             _layouts(t), clock)
+
+
+def detect_arbitrage(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """For every day, the three-currency round trip that gains most across all providers' quotes."""
+    t, rows = _inputs(spark, root)
+    return arbitrage.detect_arbitrage(rows, _layouts(t), resolve_as_of(spark, as_of))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating what the
