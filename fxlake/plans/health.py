@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from fxlake.functions import providers as P
 from fxlake.operators import health as H
+from fxlake.operators import streaks
 from fxlake.operators.outages import provider_outages as find_outages
 from fxlake.plans.clock import resolve_as_of
 from fxlake.session import run_folder
+from fxlake.sources.store import table_exists
 from fxlake.sources.tables import Tables
 
 
@@ -127,6 +129,24 @@ def rebuild_provider_health(spark: SparkSession, root: str, out: str | None = No
     return saved
 
 
+def refresh_provider_health(spark: SparkSession, root: str, folder: str | None = None,
+                            redo_from: dt.date | None = None) -> DataFrame:
+    """Provider health after reading only the days of the fetch log that no earlier run with the same ``folder`` has read.
+
+    ``fetch_days`` below ``folder`` keeps one summary per provider and day. The newest day is read again, as it may
+    have grown. Pass ``redo_from`` when older fetches were changed or added late. A run that was cut off can be repeated.
+    """
+    t = Tables(spark, root)
+    path = os.path.join(folder or run_folder(spark, "refresh_provider_health"), "fetch_days")
+    days = spark.read.schema(streaks.summarise_days(t.fetch_log).schema)
+    start = days.parquet(path).agg(F.max("day")).first()[0] if table_exists(spark, path) else None
+    if start and redo_from:
+        start = min(start, redo_from)
+    (streaks.summarise_days(streaks.since(t.fetch_log, start)).repartition("day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return streaks.merge_days(days.parquet(path), t.provider_dim)
+
+
 def group_monitoring(spark: SparkSession, root: str, as_of: str | None = None, n: int = 50) -> DataFrame:
     """Recent failed fetches nested by provider and by status, and providers by health status."""
     t = Tables(spark, root)
