@@ -1,11 +1,13 @@
 """Rows that repeat, lack an id or are very long. All inputs are made up."""
 
+import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from fxlake.llm import mixture, multiset_hash, neighbours
+from fxlake.llm import language_model, mixture, multiset_hash, neighbours
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -45,3 +47,26 @@ def test_paragraphs_can_be_added_and_taken_away(spark):
         added.alias("added"), multiset_hash.with_paragraph(added, F.lit("x"), -1).alias("swapped"),
         multiset_hash.with_paragraph(F.col("entries"), F.lit("")).alias("same")).first()
     assert (changed["added"], changed["swapped"], changed["same"]) == (more, less, first)
+
+
+def test_odd_texts_have_scores(spark):
+    words = "word " * 200_000
+    rows = [(1, None, "a", 1), (1, "", None, None), (None, "a b A b", "x", 2), (None, "a b A b", "x", 2), (7, words, "k", 1), (9, "Ünï b \n\t x", "q", 0)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, key string, seen long")).collect()
+    # Only id 1 is held out. Each text ends with a token of its own.
+    texts = [text.lower().split() + [None] for _, text, *_ in rows[2:]]
+    seen = Counter(token for text in texts for token in text)
+    tokens = seen.total()
+
+    def base(text):
+        return sum(math.log10((seen[t] + 1) / (tokens + len(seen) + 1)) for t in text)
+    expected = [(1, True, 1, base([None]))] * 2 + [(doc_id, False, len(text), base(text)) for (doc_id, *_), text in zip(rows[2:], texts)]
+
+    def by_id(found):
+        return sorted(found, key=lambda r: r[0] or 0)
+    found = by_id((r.doc_id, r.held_out, r.n_tokens, r.base_score) for r in scored)
+    assert [r[:3] for r in found] == [r[:3] for r in by_id(expected)]
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in by_id(expected)])
+    assert all(r.train_tokens == tokens and r.n_known == r.n_tokens and r.score < 0 for r in scored)
+    # Repeated rows score alike.
+    assert len({r.score for r in scored if r.doc_id is None}) == 1
