@@ -85,6 +85,8 @@ class RateCandidates:
         keys = ["base_currency_id", "target_currency_id"]
         return self._unpack(self._by_provider(), keys, "recent")
 
+#: Dated requests whose questions every task can hold.
+FEW_REQUESTS = 100_000
 LOOKUP_KEYS = ["_kb", "_kt", "_kd", "_kp"]
 
 
@@ -115,12 +117,14 @@ def dated_table(rows: DataFrame, requests: DataFrame, ways: list[tuple[str, str]
     """The newest-loaded row of each (base, target, day, pinned provider) that a dated request asks for.
 
     ``ways`` names the pairs of request columns that are looked up as base and target. Rates meet only the different
-    questions, so Spark broadcasts those when they are few and the rate rows stay where they are.
+    questions. Those of at most FEW_REQUESTS requests are broadcast, so the rate rows that answer none are never shuffled.
     """
     asked = requests.filter("on_date is not null").select(
         F.explode(F.array(*[F.struct(F.col(b).alias("_kb"), F.col(t).alias("_kt")) for b, t in ways])).alias("_pair"),
         F.col("on_date").alias("_kd"), F.col("provider_id").alias("_kp")).select("_pair.*", "_kd", "_kp").filter(
         "_kb is not null and _kt is not null").distinct()
+    if requests.filter("on_date is not null").limit(FEW_REQUESTS + 1).count() <= FEW_REQUESTS:
+        asked = F.broadcast(asked)
     met = rows.select("base_currency_id", "target_currency_id", *CANDIDATE).join(
         asked, (F.col("base_currency_id") == F.col("_kb")) & (F.col("target_currency_id") == F.col("_kt"))
         & (F.col("valid_date") == F.col("_kd")) & (F.col("_kp").isNull() | (F.col("_kp") == F.col("provider_id"))))
