@@ -190,6 +190,26 @@ def convert_direct(requests: DataFrame, rows: DataFrame, currency: DataFrame, as
         F.col("c.valid_date").alias("valid_date"), F.col("c.provider_code").alias("provider_code"))
 
 
+def looked_up(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every request with ``_invalid`` (why it cannot be converted) and its direct and reversed rate, ``_cd`` and ``_ci``.
+
+    The requests are joined twice to the same lookup table (direct and
+    reversed keys), which Spark shuffles once and reuses.
+    """
+    req = resolve_codes(requests, currency).withColumn("_invalid", request_validity(as_of.date()))
+    searchable = F.col("_invalid").isNull() & (F.col("src_id") != F.col("tgt_id"))
+    req = (req.withColumn("_pb", F.when(searchable, F.col("src_id")))
+           .withColumn("_pt", F.when(searchable, F.col("tgt_id"))))
+    table = latest_table(rows, as_of).unionByName(dated_table(rows, req, [("_pb", "_pt"), ("_pt", "_pb")]))
+    return attach(attach(req, table, "_pb", "_pt", "_cd"), table, "_pt", "_pb", "_ci")
+
+
+def not_found(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The valid requests that ``convert`` finds no rate for, with the columns they came with."""
+    return looked_up(requests, rows, currency, as_of).filter("_invalid is null and _cd is null and _ci is null").select(
+        *requests.columns)
+
+
 def convert(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime,
             inverted_providers: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Convert every request: direct rate first, else the reversed pair, with a status per row.
@@ -199,16 +219,8 @@ def convert(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt
     per target: their chosen rows divide where others multiply. Results are
     half up to 6 places; the reported rate is the stored one; is_inverse
     marks a reversed-pair rate. Source equal to target finds nothing.
-
-    The requests are joined twice to the same lookup table (direct and
-    reversed keys), which Spark shuffles once and reuses.
     """
-    req = resolve_codes(requests, currency).withColumn("_invalid", request_validity(as_of.date()))
-    searchable = F.col("_invalid").isNull() & (F.col("src_id") != F.col("tgt_id"))
-    req = (req.withColumn("_pb", F.when(searchable, F.col("src_id")))
-           .withColumn("_pt", F.when(searchable, F.col("tgt_id"))))
-    table = latest_table(rows, as_of).unionByName(dated_table(rows, req, [("_pb", "_pt"), ("_pt", "_pb")]))
-    allr = attach(attach(req, table, "_pb", "_pt", "_cd"), table, "_pt", "_pb", "_ci")
+    allr = looked_up(requests, rows, currency, as_of)
     allr = allr.withColumn("c", F.coalesce("_cd", "_ci")).withColumn(
         "is_inverse", F.col("_cd").isNull() & F.col("_ci").isNotNull())
     flipped = F.col("c.provider_code").isin(list(inverted_providers)) if inverted_providers else F.lit(False)

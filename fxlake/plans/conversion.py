@@ -75,9 +75,13 @@ def convert_by_cross_rate(spark: SparkSession, root: str, as_of: str | None = No
     """The requests for which no provider quotes the pair either way, converted through a third currency."""
     t, rows = _inputs(spark, root)
     clock = resolve_as_of(spark, as_of)
-    left = C.convert(t.conversion_request, rows, t.currency_dim, clock).filter("status = 'NotFound'").select("request_id")
-    return cross_rates.convert_by_cross_rate(t.conversion_request.join(left, "request_id", "left_semi"), rows, t.currency_dim,
-                                             _layouts(t), clock)
+    folder = run_folder(spark, "convert_by_cross_rate")
+    # Both are read several times and written once: the requests for the questions they ask and for their amounts.
+    kept = {"not_found": C.not_found(t.conversion_request, rows, t.currency_dim, clock), "layouts": _layouts(t)}
+    for name, df in kept.items():
+        df.write.parquet(os.path.join(folder, name))
+    requests, layouts = (spark.read.parquet(os.path.join(folder, name)) for name in kept)
+    return cross_rates.convert_by_cross_rate(requests, rows, t.currency_dim, layouts, clock)
 
 
 def detect_arbitrage(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from fractions import Fraction
 from math import floor
 
-from fxlake.operators.cross_rates import convert_by_cross_rate
+from fxlake.operators.cross_rates import SPAN, convert_by_cross_rate, cross_rates, crossing_days
 from fxlake.operators.feeds import parse_documents
 from fxlake.plans import conversion
 
@@ -57,6 +57,25 @@ def test_built_quotes(spark):
                      6: (Decimal(14), "CZK", "B", before)}
 
 
+def test_long_history_is_met_by_spans(spark):
+    """A pair has a row for each span of its history, not for each day, and the right provider on every day."""
+    length, first = 1000, dt.date(2023, 1, 2)
+    # A quotes both currencies on every third day, B on all days but the last, where only one is quoted.
+    quotes = spark.range(length).selectExpr(f"date_add(DATE'{first}', CAST(id AS INT)) AS valid_date", "id AS n").selectExpr(
+        "valid_date", "n", "explode(array(named_struct('p', 'A', 't', 2), named_struct('p', 'A', 't', 3), "
+        "named_struct('p', 'B', 't', 2), named_struct('p', 'B', 't', 3))) AS q").filter(
+        f"q.t = 2 OR (q.p = 'A' AND n % 3 = 0 AND n < {length - 1}) OR (q.p = 'B' AND n < {length - 1})").selectExpr(
+        "CAST(ascii(q.p) AS LONG) AS provider_id", "q.p AS provider_code", "true AS per_base", "1 AS base_currency_id", "'EUR' AS base_code",
+        "q.t AS target_currency_id", "valid_date", "TIMESTAMP'2025-11-06' AS created", "n * 10 + q.t AS rate_id",
+        "CAST(n + q.t AS DECIMAL(19,6)) AS rate", "1 AS multiplier")
+    days = [first + dt.timedelta(n) for n in range(length)]
+    asks = spark.createDataFrame([(2, 3, None, day) for day in [None, *days]], "src_id int, tgt_id int, pinned long, on_date date")
+    assert crossing_days(asks, quotes).count() <= 2 * (length // SPAN + 2)
+    found = {r.on_date: (r.provider_code, r.valid_date, r.src.rate, r.tgt.rate) for r in cross_rates(asks, quotes).collect()}
+    expected = {day: ("B" if n % 3 else "A", day, n + 2, n + 3) for n, day in enumerate(days[:-1])}
+    assert found == expected | {None: expected[days[-2]]}
+
+
 def test_stored_requests(spark, odd):
     root = odd
     rate_fact, provider, currency, request, feed = (spark.read.parquet(f"{root}/{t}.parquet") for t in (
