@@ -205,9 +205,9 @@ def looked_up(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of:
 
 
 def not_found(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The valid requests that ``convert`` finds no rate for, with the columns they came with."""
+    """The valid requests that ``convert`` finds no rate for, with src_id and tgt_id."""
     return looked_up(requests, rows, currency, as_of).filter("_invalid is null and _cd is null and _ci is null").select(
-        *requests.columns)
+        *requests.columns, "src_id", "tgt_id")
 
 
 def convert(requests: DataFrame, rows: DataFrame, currency: DataFrame, as_of: dt.datetime,

@@ -84,12 +84,17 @@ def cross_rates(asks: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def convert_by_cross_rate(requests: DataFrame, rows: DataFrame, currency: DataFrame, layouts: DataFrame,
                           as_of: dt.datetime) -> DataFrame:
-    """Every request with its amount converted through a third currency; nulls where no cross rate exists.
+    """Every request with its amount converted through a third currency; see ``convert_resolved``."""
+    return convert_resolved(resolve_codes(requests, currency), rows, layouts, as_of)
+
+
+def convert_resolved(requests: DataFrame, rows: DataFrame, layouts: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every request (with src_id and tgt_id) with its amount converted through a third currency; nulls without a cross rate.
 
     Requests are first reduced to the different questions they ask, so popular pairs are looked up once. Amounts are rounded
     once, half up to 6 places. Output: request_id, converted_amount, via_code, provider_code, valid_date.
     """
-    asked = resolve_codes(requests, currency).withColumnRenamed("provider_id", "pinned")
+    asked = requests.withColumnRenamed("provider_id", "pinned")
     asks = asked.filter("src_id <> tgt_id").select(*ASK).distinct()
     chosen = cross_rates(asks, usable_quotes(rows, layouts, as_of.date())).withColumnsRenamed({c: f"_{c}" for c in ASK})
     same = F.col("src_id") == F.col("_src_id")

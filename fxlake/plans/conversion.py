@@ -81,7 +81,7 @@ def convert_by_cross_rate(spark: SparkSession, root: str, as_of: str | None = No
     for name, df in kept.items():
         df.write.parquet(os.path.join(folder, name))
     requests, layouts = (spark.read.parquet(os.path.join(folder, name)) for name in kept)
-    return cross_rates.convert_by_cross_rate(requests, rows, t.currency_dim, layouts, clock)
+    return cross_rates.convert_resolved(requests, rows, layouts, clock)
 
 
 def detect_arbitrage(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
