@@ -20,7 +20,7 @@ from fxlake.functions.rate_math import (
     load_age_label,
     ts_literal,
 )
-from fxlake.operators.common import running_by_chunks, top_per_group
+from fxlake.operators.common import top_per_group
 from fxlake.operators.paging import paginate
 
 RATE_COLUMNS = ["rate_id", "provider_code", "base_code", "target_code", "valid_date", "rate",
@@ -205,17 +205,21 @@ def page_of_all(rows: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
 def previous_in_series(df: DataFrame, series: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the previous row of the series in (valid_date, rate_id) order.
 
-    The series is cut into months: lag runs per (series, month), and a
-    month's first row takes the last row of the months before it from the
-    per-month summaries, so a series holding most of the table is spread over
-    its months rather than one task.
+    The series is cut into months. The last row of each month is also handed
+    to the next month of the series, where it comes first, so a series holding
+    most of the table is spread over its months rather than one task. Months
+    are summed up by numbers of fixed size, which Spark merges without sorting,
+    and all rows are then sorted once. Rows without a series or date are left out.
     """
-    order = ["valid_date", "rate_id"]
-    df = df.withColumn("_chunk", F.trunc("valid_date", "month"))
-    df = running_by_chunks(df, series, "_chunk", order, lasts={"_obs": F.struct(F.col(value).alias("v"))})
-    w = Window.partitionBy(*series, "_chunk").orderBy(*order)
-    prev = F.when(F.row_number().over(w) == 1, F.col("_before__obs.v")).otherwise(F.lag(value).over(w))
-    return df.withColumn(name, prev).drop("_chunk", "_obs", "_before__obs")
+    df = df.withColumn("_month", F.trunc("valid_date", "month")).dropna(subset=[*series, "_month"])
+    # Orders the rows of a month by valid_date, then by rate_id, which has 19 digits at most.
+    place = F.expr("day(valid_date) * 100000000000000000000BD + rate_id")
+    following = F.lead("_month").over(Window.partitionBy(*series).orderBy("_month"))
+    handed = df.groupBy(*series, "_month").agg(F.max_by(value, place).alias(value)).withColumn(
+        "_month", following).filter("_month is not null").withColumn("_own", F.lit(False))
+    both = df.withColumn("_own", F.lit(True)).unionByName(handed, allowMissingColumns=True)
+    order = Window.partitionBy(*series, "_month").orderBy("_own", "valid_date", "rate_id")
+    return both.withColumn(name, F.lag(value).over(order)).filter("_own").drop("_month", "_own")
 
 
 def rate_changes(rows: DataFrame, start=None, end=None) -> DataFrame:
