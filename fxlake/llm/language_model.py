@@ -11,6 +11,10 @@ The chance of a word after another is its own chance times a factor of the word
 factor of the pair. Every word of a text is once before another, so both of its own factors are summed together.
 Scoring meets each text with the vocabulary and the pairs. The most frequent ones, a bounded number, are sent to every
 task; only the rarer words and pairs of a text are joined by shuffling.
+
+Most pairs are seen once, and their factor depends on their two words alone. A training text has seen its own pairs, so it
+takes each for one seen once, and the table of pairs says what the others have beyond that. Pairs seen once are in the
+table only if a text that is held out has them, or if both of their words are rare.
 """
 
 from __future__ import annotations
@@ -18,16 +22,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.llm.collocations import is_marked, marked
 from fxlake.llm.spelling import (DISCOUNT, STRENGTH, SYMBOLS, Spelling, averaged, sample_spelling, seat, spelt,
                                  uniform_spelling)
-from fxlake.llm.storage import brief_shuffles, passing, stage
-from fxlake.llm.word_hashes import hash_joined, text_batches
+from fxlake.llm.storage import brief_shuffles, passing, small_batches, stage
+from fxlake.llm.word_hashes import hash_joined, scrambled, text_batches
 
 SWEEPS, SETTLING = 4, 1
 #: Words, and pairs of words, that every task holds at most.
@@ -41,6 +47,14 @@ TABLES = [f"tables_{sweep}" for sweep in range(SETTLING, SWEEPS)]
 #: Closes every text as a word of its own; the byte occurs in no UTF-8 text.
 END = b" \xff"
 WORD_BATCH_BYTES = 1 << 21
+#: Pairs that are seated together; they take turns, so few at a time take as many steps as these.
+SEATED_PAIRS = 1 << 16
+#: Above the key of every word and pair.
+NO_KEY = np.uint64(2**64 - 1)
+#: Bits of a key by which it is looked up.
+BEGINNING = 20
+#: Pairs are counted in parts of about so many tokens.
+PART_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -77,18 +91,27 @@ def spelt_out(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Arr
         None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(SYMBOLS[data[places]].tobytes())])
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, a place of each, and the number of each key among them."""
+    found, number = np.unique(keys, return_inverse=True)
+    place = np.empty(len(found), np.int64)
+    place[number] = np.arange(len(keys))
+    return found, place, number
+
+
 def vocabulary(texts: DataFrame) -> DataFrame:
     """(key, word, seen) of every word of ``texts``, closing words included; counts are merged before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for encoded in text_batches(batch["text"].to_pylist(), WORD_BATCH_BYTES, END):
                 hashes, _, data, starts, stops = hash_joined(encoded)
-                keys, first, seen = np.unique(hashes, return_index=True, return_counts=True)
+                keys, place, number = distinct(hashes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), spelt_out(data, starts[first], stops[first]), pa.array(seen)],
+                    [pa.array(keys.view(np.int64)), spelt_out(data, starts[place], stops[place]), pa.array(np.bincount(number))],
                     ["key", "word", "seen"])
     counted = texts.select("text").mapInArrow(count, "key long, word binary, seen long")
-    return stage(counted.groupBy("key", "word").agg(F.sum("seen").alias("seen")), "vocabulary")
+    with small_batches(texts.sparkSession):
+        return stage(counted.groupBy("key", "word").agg(F.sum("seen").alias("seen")), "vocabulary")
 
 
 def joined_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -188,16 +211,25 @@ def frequent(words: DataFrame, most: int = FREQUENT_WORDS) -> Column:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Frequent words or pairs by ascending key, each with a row of numbers."""
+    """Frequent words or pairs by ascending key, each with a row of numbers; the last row, of zeros, is for all others."""
 
     keys: np.ndarray
     values: np.ndarray
 
+    @cached_property
+    def first(self) -> np.ndarray:
+        """The first place of every beginning of a key. Keys are hashes, so hardly any share one."""
+        return np.searchsorted(self.keys, np.arange(1 << BEGINNING, dtype=np.uint64) << np.uint64(64 - BEGINNING)).astype(np.int32)
+
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is there, and its numbers, or zeros."""
-        place = np.searchsorted(self.keys[:-1], hashes)
+        place = self.first[hashes >> np.uint64(64 - BEGINNING)]
+        before = np.flatnonzero(self.keys[place] < hashes)
+        while len(before):
+            place[before] += 1
+            before = before[self.keys[place[before]] < hashes[before]]
         found = self.keys[place] == hashes
-        return found, self.values[place] * found[:, None]
+        return found, self.values[np.where(found, place, len(self.keys) - 1)]
 
 
 def lexicon(table: DataFrame, *names: str) -> Lexicon:
@@ -205,7 +237,7 @@ def lexicon(table: DataFrame, *names: str) -> Lexicon:
     known = table.select("key", *names).toArrow()
     keys = known["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Lexicon(np.append(keys[order], np.uint64(0)),
+    return Lexicon(np.append(keys[order], NO_KEY),
                    np.vstack([np.column_stack([known[n].to_numpy() for n in names]).astype(float)[order], np.zeros(len(names))]))
 
 
@@ -223,19 +255,62 @@ def pair_key() -> Column:
     return F.col("before").bitwiseXOR(F.shiftleft("after", 1).bitwiseOR(F.shiftrightunsigned("after", 63)))
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """(before, after, seen) of all neighbouring words of ``texts``; counts are merged before the shuffle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_blocks(encoded: list[bytes], common: np.ndarray, parts: int, learnt: bool) -> Iterator[pa.RecordBatch]:
+    """The different pairs of joined texts as (part, short, asked, before, after, seen), the last three as bytes of numbers.
+
+    Pairs of two words in ``common`` are short: they have the places of the words there, and others the keys. Those of
+    texts that are not learnt from were seen 0 times; these, and pairs of two other words, are asked for.
+    """
+    end = hash_joined([END])[0]
+    words, order = np.unique(np.append(end, hash_joined(encoded)[0]), return_inverse=True)
+    pairs, seen = np.unique(order[:-1] * len(words) + order[1:], return_counts=True)
+    before, after = np.divmod(pairs, len(words))
+    place = np.searchsorted(common[:-1], words)
+    is_common = common[place] == words
+    part = (scrambled(pair_keys(words[before], words[after])) % np.uint64(parts)).astype(np.int64)
+    number = is_common[before].astype(np.int8) + is_common[after]
+    for both in range(3):
+        here = np.flatnonzero(number == both)
+        here = here[np.argsort(part[here] * len(part) + here)]
+        edges = np.append(np.flatnonzero(np.diff(part[here], prepend=-1)), len(here))
+        names = place.astype(np.uint32) if both == 2 else words
+        numbers = names[before[here]], names[after[here]], (seen[here] * learnt).astype(np.uint32)
+        rows = len(edges) - 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part[here[edges[:-1]]]), pa.array([both == 2] * rows, pa.bool_()), pa.array([both == 0 or not learnt] * rows, pa.bool_()),
+             *(pa.BinaryArray.from_buffers(pa.binary(), rows, [None, pa.py_buffer((edges * n.itemsize).astype(np.int32).tobytes()),
+                                                               pa.py_buffer(n.tobytes())]) for n in numbers)],
+            ["part", "short", "asked", "before", "after", "seen"])
+
+
+def word_pairs(docs: DataFrame, common: np.ndarray, tokens: int) -> DataFrame:
+    """(before, after, seen) of neighbouring words that training texts have more than once, or once if they are asked for.
+
+    ``common`` has the ascending keys of frequent words, and a last entry that no word has. The number of parts follows
+    that of the training ``tokens``, so a part has the same size in any corpus.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for encoded in text_batches(batch["text"].to_pylist(), WORD_BATCH_BYTES, END):
-                after = hash_joined(encoded)[0]
-                before = preceding(after)
-                _, first, seen = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_pydict(
-                    {"before": before[first].view(np.int64), "after": after[first].view(np.int64), "seen": seen})
-    counted = texts.select("text").mapInArrow(count, "before long, after long, seen long")
-    # In order of the first word, files hold hardly more than the second.
-    return counted.groupBy("before", "after").agg(F.sum("seen").alias("seen")).sortWithinPartitions("before")
+            for learnt in (True, False):
+                texts = batch.filter(pa.array([held != learnt for held in batch["held_out"].to_pylist()], pa.bool_()))["text"]
+                for encoded in text_batches(texts.to_pylist(), WORD_BATCH_BYTES, END):
+                    yield from pair_blocks(encoded, common, tokens // PART_TOKENS + 1, learnt)
+
+    def count(part: pa.Table) -> pa.Table:
+        short = part["short"].to_pylist()
+        before, after = (np.concatenate([common[np.frombuffer(raw, np.uint32)] if s else np.frombuffer(raw, np.uint64)
+                                         for s, raw in zip(short, part[side].to_pylist())]) for side in ("before", "after"))
+        counts = [np.frombuffer(raw, np.uint32) for raw in part["seen"].to_pylist()]
+        asked = np.repeat(part["asked"].to_numpy(), [len(c) for c in counts])
+        _, place, number = distinct(pair_keys(before, after))
+        seen = np.bincount(number, np.concatenate(counts)).astype(np.int64)
+        kept = np.flatnonzero((seen > 1) | (seen == 1) & (np.bincount(number, asked) > 0))
+        # In order of the first word, files hold hardly more than the second.
+        kept = kept[np.argsort(before[place[kept]])]
+        return pa.table({"before": before[place[kept]].view(np.int64), "after": after[place[kept]].view(np.int64), "seen": seen[kept]})
+    blocks = docs.select("text", held_out(F.col("doc_id")).alias("held_out")).mapInArrow(
+        cut, "part long, short boolean, asked boolean, before binary, after binary, seen binary")
+    return blocks.groupBy("part").applyInArrow(count, "before long, after long, seen long")
 
 
 def with_words(pairs: DataFrame, words: DataFrame, side: str) -> DataFrame:
@@ -260,21 +335,27 @@ def seated_pairs(pairs: DataFrame, turn: int) -> DataFrame:
 
 
 def follow_factors(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """log10 of the factors of words that come before others (key, factor), and of pairs (key, seen, factor).
+    """log10 of the factors of words that come before others (key, mass, factor), and of pairs (key, seen, factor, beyond).
 
     ``pairs`` are those of ``word_pairs``; ``words`` has key, seen, score and often. A pair seen once has one table; only
-    the others are seated. Totals of a context are sums over the table of pairs, so a context of any size is spread over tasks.
+    the others are seated. Every word comes before another as often as it is seen, which gives the number of its pairs
+    seen once. ``beyond`` is the factor of a pair without that of one seen once. Totals of a context are sums over the
+    table of pairs, so a context of any size is spread over tasks.
     """
     chances = words.select("key", "often", F.pow(F.lit(10.0), "score").alias("chance"))
     with ExitStack() as tables_in_use:
         def held_for_now(df: DataFrame, name: str) -> DataFrame:
             return tables_in_use.enter_context(passing(df, name))
 
-        pairs = held_for_now(pairs, "word-pairs")
-        start = held_for_now(pairs.groupBy(F.col("before").alias("key")).agg(
-            F.count_if(F.col("seen") == 1).alias("once"), F.count("*").alias("different")).join(
-            words.select("key", "often", "seen"), "key"), "contexts")
-        with passing(with_words(pairs.filter("seen > 1"), chances, "after"), "repeated-pairs") as repeated:
+        with small_batches(pairs.sparkSession):
+            pairs = held_for_now(pairs, "word-pairs")
+        again = pairs.filter("seen > 1").groupBy(F.col("before").alias("key")).agg(
+            F.sum("seen").alias("places"), F.count("*").alias("repeated"))
+        once = F.col("seen") - F.coalesce("places", F.lit(0))
+        start = held_for_now(words.join(again, "key", "left").select(
+            "key", "often", "seen", once.alias("once"), (once + F.coalesce("repeated", F.lit(0))).alias("different")), "contexts")
+        with passing(with_words(pairs.filter("seen > 1"), chances, "after"), "repeated-pairs") as repeated, \
+                small_batches(pairs.sparkSession, SEATED_PAIRS):
             held = start.select("key", "often", *(F.col("different").alias(t) for t in TABLES))
             sums = seated_pairs(with_words(repeated, held, "before"), 0).groupBy(F.col("before").alias("key")).agg(
                 *(F.sum(t).alias(t) for t in TABLES))
@@ -291,8 +372,19 @@ def follow_factors(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataF
         known = with_words(once.unionByName(seated), mass.drop("seen"), "before")
         gain = F.log10(1 + (F.col("seen") - DISCOUNT * F.col("tables")) / (F.col("mass") * F.col("chance")))
         # Written once: every text meets these pairs several times.
-        factors = stage(known.select(pair_key().alias("key"), "seen", gain.cast("float").alias("factor")), "pair-factors")
-    return mass.select("key", F.log10(F.col("mass") / (STRENGTH + F.col("seen"))).alias("factor")), factors
+        factors = stage(known.select(pair_key().alias("key"), "seen", gain.cast("float").alias("factor"), (
+            gain.cast("float") - gain_once(F.col("mass"), F.col("chance"))).alias("beyond")), "pair-factors")
+    return mass.select("key", "mass", F.log10(F.col("mass") / (STRENGTH + F.col("seen"))).alias("factor")), factors
+
+
+def gain_once(mass: Column, chance: Column) -> Column:
+    """log10 of the factor of a pair seen once, by the mass of its first word and the chance of its second; 0 if one is infinite."""
+    return F.log10(1 + (1 - DISCOUNT) / (mass * chance)).cast("float")
+
+
+def lists(chosen: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """The chosen values of each text, whose first places are ``bounds``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, chosen.cumsum())[bounds].astype(np.int32)), pa.array(values[chosen]))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -313,44 +405,61 @@ def scored_texts(docs: DataFrame) -> DataFrame:
     words = vocabulary(texts)
     model = learn(words)
     scored = scored_words(words, model)
-    factors, pairs = follow_factors(word_pairs(texts), scored.withColumn("often", frequent(scored, HOT_WORDS)))
-    scored = scored.withColumn("often", frequent(scored))
-    followed = stage(scored.join(factors, "key").withColumn("score", F.col("score") + F.col("factor")), "followed-words")
-    known = lexicon(followed.filter("often"), "base", "score")
+    # The end of a text is always among the frequent words, so that a rarer one has its neighbour in the same text.
+    end = hash_joined([END])[0]
+    often = frequent(scored) | (F.col("key") == int(end.view(np.int64)[0]))
+    common = lexicon(scored.filter(often), "base").keys
+    factors, pairs = follow_factors(word_pairs(docs, common, model.totals.tokens), scored.withColumn("often", frequent(scored, HOT_WORDS)))
+    followed = stage(scored.withColumn("often", often).join(factors, "key").select(
+        "key", "often", "base", (F.col("score") + F.col("factor")).alias("score"), F.pow(F.lit(10.0), "score").alias("chance"),
+        "mass"), "followed-words")
+    known = lexicon(followed.filter("often"), "base", "score", "chance", "mass")
     often = frequent(pairs, FREQUENT_PAIRS)
     known_pairs = lexicon(pairs.filter(often), "factor")
+    # Most pairs seen once are not looked up, as a bitmap of fixed size lacks them. A full one only lets more be looked up.
+    repeated = marked(pairs.filter("seen > 1"))
     never = float(model.totals.base(0))
     unseen = float(np.log10(max(1 - scored.agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "score")), F.lit(0.0))).first()[0], 1e-12)))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = []
+            done = 0
             for encoded in text_batches(batch["text"].to_pylist(), end=END):
+                rows = batch.slice(done, len(encoded))
+                done += len(encoded)
                 hashes, bounds, *_ = hash_joined(encoded)
                 keys = pair_keys(preceding(hashes), hashes)
-                (found, own), (paired, gain) = known.look_up(hashes), known_pairs.look_up(keys)
-                own[:, 1] += gain[:, 0]
-                sums = np.zeros((len(hashes) + 1, 3))
-                np.cumsum(np.column_stack([found, own]), axis=0, out=sums[1:])
-                held += [(b - a, *(sums[b] - sums[a]), hashes[a:b][~found[a:b]].view(np.int64),
-                          keys[a:b][~paired[a:b]].view(np.int64)) for a, b in zip(bounds, bounds[1:])]
-            columns = list(zip(*held)) or [()] * 6
-            kinds = (pa.int64(), *[pa.float64()] * 3, *[pa.list_(pa.int64())] * 2)
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"].cast(pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["row", "doc_id", "n_tokens", "known", "base", "score", "rare", "rare_pairs"])
-    met = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        meet, "row long, doc_id long, n_tokens long, known double, base double, score double, rare array<long>, "
-        "rare_pairs array<long>"), "scored-texts")
-    table = followed.filter("not often").select("key", F.col("base").alias("word_base"), F.col("score").alias("word_score"))
-    rare = met.select("row", F.explode("rare").alias("key")).join(table, "key", "left").select(
+                (found, own), (paired, gain) = known.look_up(np.append(end, hashes)), known_pairs.look_up(keys)
+                # What a pair seen once needs to know of its words; infinite where it has no part in a text.
+                learnt = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds)) & ~paired
+                mass, chance = np.where(learnt & found[:-1], own[:-1, 3], np.inf), np.where(learnt & found[1:], own[1:, 2], np.inf)
+                apart = ~paired & ~(learnt & (found[:-1] | found[1:]))
+                found, own = found[1:], own[1:, :2]
+                own[:, 1] += gain[:, 0] + np.log10(1 + (1 - DISCOUNT) / (mass * chance)).astype(np.float32)
+                sums = [np.add.reduceat(numbers, bounds[:-1]) for numbers in (found.astype(float), own[:, 0], own[:, 1])]
+                yield pa.RecordBatch.from_arrays(
+                    [rows["row"], rows["doc_id"].cast(pa.int64()), pa.array(np.diff(bounds)), *map(pa.array, sums),
+                     lists(~found, bounds, hashes.view(np.int64)), lists(~found, bounds, mass),
+                     lists(~found, bounds, np.append(chance[1:], np.inf)),
+                     lists(apart, bounds, keys.view(np.int64)), lists(~paired & ~apart & is_marked(repeated, keys), bounds, keys.view(np.int64))],
+                    ["row", "doc_id", "n_tokens", "known", "base", "score", "rare", "mass_before", "chance_after", "pairs", "pairs_beyond"])
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    with small_batches(docs.sparkSession):
+        met = stage(rows.mapInArrow(
+            meet, "row long, doc_id long, n_tokens long, known double, base double, score double, rare array<long>, "
+            "mass_before array<double>, chance_after array<double>, pairs array<long>, pairs_beyond array<long>"), "scored-texts")
+    table = followed.filter("not often").select("key", F.col("base").alias("word_base"), F.col("score").alias("word_score"), "chance", "mass")
+    word_score = F.col("word_score") + gain_once(F.col("mass_before"), F.col("chance")) + gain_once(F.col("mass"), F.col("chance_after"))
+    rare = met.select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), "mass_before", "chance_after"))).join(table, "key", "left").select(
         "row", F.col("word_base").isNotNull().cast("long").alias("known"), F.coalesce("word_base", F.lit(never)).alias("base"),
-        F.coalesce("word_score", F.lit(unseen)).alias("score"))
+        F.coalesce(word_score, F.lit(unseen)).alias("score"))
     rest = rare
     for part in range(PARTS):
         here = F.pmod("key", F.lit(PARTS)) == part
-        met_pairs = met.select("row", F.explode("rare_pairs").alias("key")).filter(here)
-        gains = stage(met_pairs.join(pairs.filter(~often & here), "key").groupBy("row").agg(F.sum("factor").alias("score")), "pair-scores")
+        met_pairs = met.select("row", F.explode("pairs").alias("key"), F.lit(False).alias("once")).unionByName(
+            met.select("row", F.explode("pairs_beyond").alias("key"), F.lit(True).alias("once"))).filter(here)
+        gains = stage(met_pairs.join(pairs.filter(~often & here).hint("shuffle_hash"), "key").groupBy("row").agg(
+            F.sum(F.when(F.col("once"), F.col("beyond")).otherwise(F.col("factor"))).alias("score")), "pair-scores")
         rest = rest.unionByName(gains.select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "score"))
     rest = rest.groupBy("row").agg(
         *(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from fxlake.llm import language_model, neighbours, quality
+from fxlake.llm.word_hashes import hash_joined
 from fxlake.llm.additive_model import AdditiveModel
 
 
@@ -71,6 +72,31 @@ def test_phrases_of_rare_words_are_learnt(spark):
     assert all(found[held[2 * i]] > found[held[2 * i + 1]] + 1 for i in range(600))
 
 
+def test_pairs_seen_once_are_left_out_unless_asked_for(spark):
+    learnt, held = ([i for i in range(99) if (zlib.crc32(str(i).encode()) % 7 == 2) == aside] for aside in (False, True))
+    rows = [(learnt[0], "a b c d e"), (learnt[1], "A b"), (learnt[2], None), (held[0], "c d d e"), (held[1], "x a")]
+    keys = {word: hash_joined([word])[0][0] for word in (b"a", b"b", b"c", b"d", b"e", b"\xff")}
+    # Only d and e are rare.
+    common = np.append(np.sort([keys[word] for word in (b"a", b"b", b"c", b"\xff")]), language_model.NO_KEY)
+    found = language_model.word_pairs(spark.createDataFrame(rows, "doc_id long, text string"), common, 5 << 20).collect()
+    names = {int(key.view(np.int64)): word.decode("latin-1") for word, key in keys.items()}
+    # Of the pairs seen once, texts held out have c d and e with the end, and d e has two rare words.
+    assert sorted((names[r.before], names[r.after], r.seen) for r in found) == [
+        ("a", "b", 2), ("c", "d", 1), ("d", "e", 1), ("e", "\xff", 1), ("\xff", "a", 2)]
+
+
+def test_scores_do_not_depend_on_what_every_task_holds(spark, monkeypatch):
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(draw.choices(words, range(1, 61), k=draw.randrange(30)))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    monkeypatch.setattr(language_model.frequent, "__defaults__", (20,))
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 30)
+    monkeypatch.setattr(language_model, "HOT_WORDS", 5)
+    assert {r.doc_id: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(whole, rel=1e-6)
+
+
 def test_nearest_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [(int(i), [float(x) for x in draw.integers(-3, 4, 8)]) for i in range(900)]
